@@ -1,0 +1,35 @@
+"""Joins between the payroll tables.
+
+All are inner equi-joins; Spark picks broadcast or sort-merge from the sizes it
+sees at run time (AQE), so no side is forced into a broadcast here.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+EMPLOYEE_KEY = ["company_no", "employee_no"]
+
+
+def join_history_master(history: DataFrame, master: DataFrame) -> DataFrame:
+    """Pay history lines with their master record (many to one on company and
+    employee number)."""
+    return history.join(master, EMPLOYEE_KEY, "inner")
+
+
+def join_deductions(rows: DataFrame, deductions: DataFrame) -> DataFrame:
+    """Attach deduction lines by employee number and check date *without* the
+    company, as the weekly feed does: every history line pairs with every
+    deduction line of that employee number and date, in any company."""
+    return rows.join(deductions.drop("company_no"), ["employee_no", "check_date"], "inner")
+
+
+def join_hours_totals(rows: DataFrame, ytd: DataFrame, annual: DataFrame) -> DataFrame:
+    """Join rows to their per-employee year-to-date and trailing-year hour totals."""
+    return rows.join(ytd, EMPLOYEE_KEY, "inner").join(annual, EMPLOYEE_KEY, "inner")
+
+
+def join_deduction_totals(rows: DataFrame, contributions: DataFrame, loans: DataFrame) -> DataFrame:
+    """Join rows to every contribution group and every loan group of the same
+    company and employee (no date or code condition), one row per combination."""
+    return rows.join(contributions, EMPLOYEE_KEY, "inner").join(loans, EMPLOYEE_KEY, "inner")
