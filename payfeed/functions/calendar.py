@@ -109,19 +109,23 @@ def weeks_elapsed(run: Column, lag_days: int = 2) -> Column:
 _DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 
-def reporting_run(check_date: Column, lag_days: int = 2, window_days: int = 5) -> Column:
+def reporting_run(check_date: Column, lag_days: int = 2, window_days: int = 5,
+                  same_year: bool = True) -> Column:
     """The Monday run that reports a check date, or NULL when no run does.
 
     With the default calendar a date is reported by the next Monday when it falls
     Tuesday to Saturday and that Monday lies in the same calendar year (the
-    year-to-date range starts on 1 January of the run year).
+    year-to-date range starts on 1 January of the run year). With
+    `same_year=False` the year rule is dropped: the run whose window holds the date.
     """
     if not 1 <= window_days <= 7:
         raise ValueError("weekly runs need a window of 1 to 7 days")
     # First Monday on or after check_date + lag_days.
     run = F.next_day(F.date_add(check_date, lag_days - 1), "Mon")
     in_window = F.datediff(run, check_date) <= lag_days + window_days - 1
-    return F.when(in_window & (F.year(run) == F.year(check_date)), run)
+    if same_year:
+        in_window = in_window & (F.year(run) == F.year(check_date))
+    return F.when(in_window, run)
 
 
 def week_ending(check_date: Column, lag_days: int = 2) -> Column:

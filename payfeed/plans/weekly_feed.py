@@ -41,6 +41,8 @@ from payfeed.plans.header import header_with_keys
 from payfeed.settings import FeedSettings
 
 KEY = ["company_no", "employee_no"]
+# Columns `feed_rows` carries after the layout, for reports built on the feed.
+INTERNAL_COLUMNS = ["history_lines", "matched_lines", "foreign_lines", "pay_type"]
 
 
 def _range(first_run, last_run, settings: FeedSettings):
@@ -79,16 +81,19 @@ def checks_as_written(history: DataFrame, deductions: DataFrame, settings: FeedS
            .where(F.col("ded_no").isin(list(codes)) & F.col("check_date").between(F.lit(lo), F.lit(hi)))
            .select("employee_no", "check_date",
                    *[F.when(F.col("ded_no") == k, F.lit(1)).alias(f"n_{k}") for k in codes],
-                   *[F.when(F.col("ded_no") == k, F.col("ded_amount")).alias(f"d_{k}") for k in codes]))
+                   *[F.when(F.col("ded_no") == k, F.col("ded_amount")).alias(f"d_{k}") for k in codes],
+                   *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"own_{c}") for c in comps]))
     per_date = (hist.unionByName(ded, allowMissingColumns=True)
                 .groupBy("employee_no", "check_date")
                 .agg(*[F.count(f"h_{c}").alias(f"h_{c}") for c in comps],
                      *[F.coalesce(F.sum(f"hh_{c}"), F.lit(0)).alias(f"hh_{c}") for c in comps],
                      *[F.count(f"n_{k}").alias(f"n_{k}") for k in codes],
-                     *[F.coalesce(F.sum(f"d_{k}"), F.lit(0)).alias(f"d_{k}") for k in codes]))
+                     *[F.coalesce(F.sum(f"d_{k}"), F.lit(0)).alias(f"d_{k}") for k in codes],
+                     *[F.count(f"own_{c}").alias(f"own_{c}") for c in comps]))
     per_company = F.inline(F.array(*[
         F.struct(F.lit(c).alias("company_no"), F.col(f"h_{c}").alias("history_lines"),
-                 F.col(f"hh_{c}").alias("check_hours")) for c in comps]))
+                 F.col(f"hh_{c}").alias("check_hours"), F.col(f"own_{c}").alias("own_lines"))
+        for c in comps]))
     matched = sum((F.col(f"n_{k}") for k in codes), F.lit(0)).cast("long")
     return (per_date
             .select("employee_no", "check_date", *[f"n_{k}" for k in codes], *[f"d_{k}" for k in codes],
@@ -140,6 +145,7 @@ def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSetti
         period = F.nullif(F.col("check_hours"), F.lit(0))
         money = F.lit(1)
         keep = F.col("matched_lines") > 0
+        own = F.col("matched_lines")
     else:
         checks = checks_as_written(history, deductions, settings, lo, hi)
         ytd_term = F.col("check_hours") * F.col("matched_lines")
@@ -147,12 +153,14 @@ def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSetti
                                        for k in settings.feed_codes]), F.lit(0))
         money = F.col("history_lines")
         keep = F.lit(True)
+        own = F.col("own_lines")
     rows = (_with_run(checks, settings)
             .repartition(*KEY)
             .withColumn("ytd_hours", F.sum(ytd_term).over(_ytd_window(settings)))
             .where(F.col("run_date").between(F.lit(first.run_date), F.lit(last.run_date)) & keep))
     return rows.select(
         *KEY, "check_date", "run_date", "history_lines", "matched_lines",
+        (F.col("matched_lines") - own).alias("foreign_lines"),
         period.alias("period_hours"), "ytd_hours",
         (money * _sum_codes("d", cont)).alias("cont_amount"),
         (money * _sum_codes("d", loan)).alias("loan_pmt"))
@@ -178,12 +186,12 @@ def feed_rows(master: DataFrame, history: DataFrame, deductions: DataFrame, sett
         date_key(F.col("check_date")).alias("Period"),
         ytd.alias("YTDHours"), F.col("period_hours").alias("PeriodHours"),
         F.col("cont_amount").alias("ContAmount1"), F.col("loan_pmt").alias("LoanPmt1"),
-        "history_lines", "matched_lines")
+        *INTERNAL_COLUMNS)
     out = project_constants(out, weekly_constants(settings.source_code))
     layout = corrected_layout() if corrected else WEEKLY_LAYOUT
     return out.select(F.col("RunDate"), F.col("master_id"),
                       *[F.col(n).cast(t).alias(n) for n, t in layout],
-                      F.col("history_lines"), F.col("matched_lines"))
+                      *INTERNAL_COLUMNS)
 
 
 def corrected_layout():
@@ -204,7 +212,7 @@ def feed_weekly_keyed(master: DataFrame, history: DataFrame, deductions: DataFra
     """The weekly feed with its internal master_id kept (for comparisons)."""
     run = as_date(run_date)
     rows = feed_rows(master, history, deductions, settings, run, run, corrected)
-    return rows.drop("RunDate")
+    return rows.drop("RunDate", *INTERNAL_COLUMNS)
 
 
 def feed_backfill(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
