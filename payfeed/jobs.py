@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payfeed.plans import (deductions as ded_plans, feed_text, header, hours, identity, quality, reporting,
                            weekly_feed, ytd_detail)
-from payfeed.sources.readers import read_payroll, read_table
+from payfeed.session import scratch_path
+from payfeed.sources.schemas import DEDUCTIONS
 from payfeed.settings import FeedSettings, default_settings
+from payfeed.sources.readers import read_payroll, read_table
+from payfeed.streaming import pipelines
+from payfeed.streaming.core import drain, stream_table
 
 RUN_DATE = "2021-08-16"
 FIRST_RUN = "2021-01-04"
@@ -303,3 +307,76 @@ def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def person_ytd_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     p = read_payroll(spark, source_dir)
     return identity.person_ytd_totals(p.master, p.history, p.deductions)
+
+
+# ---- streaming ------------------------------------------------------------------------
+# Each job streams the extracts under `source_dir` until the available input is
+# consumed, keeping its checkpoint and tables in a fresh folder under the shared
+# checkpoint folder (or `work_dir`), and returns the job's result table.
+
+def _stream_dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
+    base = work_dir or scratch_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_deduction_totals(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_deduction_totals", work_dir)
+    drain(pipelines.start_deduction_totals(stream_table(spark, source_dir, "deductions", max_files_per_trigger),
+                                           out, ck))
+    return pipelines.read_deduction_totals(spark, out)
+
+
+def stream_ytd_hours(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_ytd_hours", work_dir)
+    drain(pipelines.start_ytd_hours(stream_table(spark, source_dir, "pay_history", max_files_per_trigger), out, ck))
+    return pipelines.read_ytd_hours(spark, out)
+
+
+def stream_dedup_deductions(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_dedup_deductions", work_dir)
+    drain(pipelines.start_dedup_deductions(stream_table(spark, source_dir, "deductions", max_files_per_trigger),
+                                           out, ck))
+    return spark.read.schema(DEDUCTIONS).parquet(out)
+
+
+def stream_late_rows(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_late_rows", work_dir)
+    drain(pipelines.start_late_rows(stream_table(spark, source_dir, "pay_history", max_files_per_trigger),
+                                    stream_table(spark, source_dir, "deductions", max_files_per_trigger),
+                                    default_settings(), out, ck))
+    return spark.read.parquet(out).select(*quality.LATE_COLUMNS)
+
+
+def stream_source_validation(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_source_validation", work_dir)
+    for query in pipelines.start_source_validation(
+            stream_table(spark, source_dir, "pay_history", max_files_per_trigger),
+            stream_table(spark, source_dir, "deductions", max_files_per_trigger),
+            read_table(spark, source_dir, "employee_master"), read_table(spark, source_dir, "deduction_codes"),
+            out, ck):
+        drain(query)
+    return pipelines.read_source_validation(spark, out)
+
+
+def stream_feed_weekly(spark: SparkSession, source_dir: str, run_date=RUN_DATE, work_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_feed_weekly", work_dir)
+    drain(pipelines.start_feed_weekly(stream_table(spark, source_dir, "pay_history", max_files_per_trigger),
+                                      stream_table(spark, source_dir, "deductions", max_files_per_trigger),
+                                      read_table(spark, source_dir, "employee_master"), default_settings(),
+                                      run_date, out, ck))
+    return pipelines.read_feed_weekly(spark, out)
+
+
+def stream_weekly_hours_watermarked(spark: SparkSession, source_dir: str, lateness: str = "14 days",
+                                    work_dir: str | None = None, max_files_per_trigger: int | None = None
+                                    ) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_weekly_hours_watermarked", work_dir)
+    drain(pipelines.start_weekly_hours_watermarked(
+        stream_table(spark, source_dir, "pay_history", max_files_per_trigger), out, ck, lateness))
+    return spark.read.parquet(out)

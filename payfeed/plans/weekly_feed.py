@@ -66,30 +66,46 @@ def _with_run(df: DataFrame, settings: FeedSettings) -> DataFrame:
                                                     settings.window_days))
 
 
-def checks_as_written(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
-                      lo, hi) -> DataFrame:
-    """Per (company, employee, check date) for lo..hi, the as-written join measures:
-    history_lines (h), check_hours (H), n_<code> and d_<code> for each feed code,
-    matched_lines (sum of n). Rows exist where h >= 1 and matched_lines >= 1."""
+def as_written_lines(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
+                     lo=None, hi=None) -> DataFrame:
+    """History and in-scope deduction lines projected to per-company and per-code
+    measure columns and unioned, keyed by (employee_no, check_date). Works on
+    batch and streaming inputs; lo..hi optionally bounds the check dates."""
     comps, codes = settings.companies, settings.feed_codes
-    hist = (history
-            .where(F.col("company_no").isin(list(comps)) & F.col("check_date").between(F.lit(lo), F.lit(hi)))
+    hist_scope = F.col("company_no").isin(list(comps))
+    ded_scope = F.col("ded_no").isin(list(codes))
+    if lo is not None:
+        in_range = F.col("check_date").between(F.lit(lo), F.lit(hi))
+        hist_scope, ded_scope = hist_scope & in_range, ded_scope & in_range
+    hist = (history.where(hist_scope)
             .select("employee_no", "check_date",
                     *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"h_{c}") for c in comps],
                     *[F.when(F.col("company_no") == c, line_hours()).alias(f"hh_{c}") for c in comps]))
-    ded = (deductions
-           .where(F.col("ded_no").isin(list(codes)) & F.col("check_date").between(F.lit(lo), F.lit(hi)))
+    ded = (deductions.where(ded_scope)
            .select("employee_no", "check_date",
                    *[F.when(F.col("ded_no") == k, F.lit(1)).alias(f"n_{k}") for k in codes],
                    *[F.when(F.col("ded_no") == k, F.col("ded_amount")).alias(f"d_{k}") for k in codes],
                    *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"own_{c}") for c in comps]))
-    per_date = (hist.unionByName(ded, allowMissingColumns=True)
-                .groupBy("employee_no", "check_date")
-                .agg(*[F.count(f"h_{c}").alias(f"h_{c}") for c in comps],
-                     *[F.coalesce(F.sum(f"hh_{c}"), F.lit(0)).alias(f"hh_{c}") for c in comps],
-                     *[F.count(f"n_{k}").alias(f"n_{k}") for k in codes],
-                     *[F.coalesce(F.sum(f"d_{k}"), F.lit(0)).alias(f"d_{k}") for k in codes],
-                     *[F.count(f"own_{c}").alias(f"own_{c}") for c in comps]))
+    return hist.unionByName(ded, allowMissingColumns=True)
+
+
+def aggregate_as_written(lines: DataFrame, settings: FeedSettings) -> DataFrame:
+    """One row per (employee_no, check_date) with per-company history counts and
+    hours and per-code deduction counts and amounts (decomposable sums/counts,
+    so batch plans combine map-side and streams keep them as state)."""
+    comps, codes = settings.companies, settings.feed_codes
+    return (lines.groupBy("employee_no", "check_date")
+            .agg(*[F.count(f"h_{c}").alias(f"h_{c}") for c in comps],
+                 *[F.coalesce(F.sum(f"hh_{c}"), F.lit(0)).alias(f"hh_{c}") for c in comps],
+                 *[F.count(f"n_{k}").alias(f"n_{k}") for k in codes],
+                 *[F.coalesce(F.sum(f"d_{k}"), F.lit(0)).alias(f"d_{k}") for k in codes],
+                 *[F.count(f"own_{c}").alias(f"own_{c}") for c in comps]))
+
+
+def per_company_checks(per_date: DataFrame, settings: FeedSettings) -> DataFrame:
+    """Spread per-(employee, date) measures to one row per plan company with
+    history lines that date and at least one in-scope deduction line."""
+    comps, codes = settings.companies, settings.feed_codes
     per_company = F.inline(F.array(*[
         F.struct(F.lit(c).alias("company_no"), F.col(f"h_{c}").alias("history_lines"),
                  F.col(f"hh_{c}").alias("check_hours"), F.col(f"own_{c}").alias("own_lines"))
@@ -102,6 +118,16 @@ def checks_as_written(history: DataFrame, deductions: DataFrame, settings: FeedS
             .where((F.col("history_lines") > 0) & (F.col("matched_lines") > 0)))
 
 
+def checks_as_written(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
+                      lo, hi) -> DataFrame:
+    """Per (company, employee, check date) for lo..hi, the as-written join measures:
+    history_lines (h), check_hours (H), n_<code> and d_<code> for each feed code,
+    own_lines (deduction lines of the same company) and matched_lines (sum of n).
+    Rows exist where h >= 1 and matched_lines >= 1."""
+    lines = as_written_lines(history, deductions, settings, lo, hi)
+    return per_company_checks(aggregate_as_written(lines, settings), settings)
+
+
 def checks_corrected(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                      lo, hi, window_lo) -> DataFrame:
     """Per (company, employee, check date) with history in lo..hi: history_lines,
@@ -132,10 +158,13 @@ def _sum_codes(prefix: str, codes) -> Column:
 
 
 def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
-                  first_run, last_run, corrected: bool = False) -> DataFrame:
+                  first_run, last_run, corrected: bool = False, checks: DataFrame | None = None) -> DataFrame:
     """Per (company, employee, check date) reported by a run in first_run..last_run:
-    run_date, history_lines, matched_lines, period_hours, ytd_hours (before the
-    salaried override), cont_amount and loan_pmt."""
+    run_date, history_lines, matched_lines, foreign_lines, period_hours,
+    ytd_hours (before the salaried override), cont_amount and loan_pmt.
+
+    `checks` may carry precomputed as-written per-check measures (for instance
+    kept current by a stream); the date range is then applied to them."""
     first, last = _range(first_run, last_run, settings)
     lo, hi = first.year_start, last.window_end
     cont, loan = settings.contribution_codes, settings.loan_codes
@@ -147,7 +176,10 @@ def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSetti
         keep = F.col("matched_lines") > 0
         own = F.col("matched_lines")
     else:
-        checks = checks_as_written(history, deductions, settings, lo, hi)
+        if checks is None:
+            checks = checks_as_written(history, deductions, settings, lo, hi)
+        else:
+            checks = checks.where(F.col("check_date").between(F.lit(lo), F.lit(hi)))
         ytd_term = F.col("check_hours") * F.col("matched_lines")
         period = F.nullif(F.greatest(*[F.when(F.col(f"n_{k}") > 0, F.col(f"n_{k}") * F.col("check_hours"))
                                        for k in settings.feed_codes]), F.lit(0))
@@ -166,8 +198,9 @@ def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSetti
         (money * _sum_codes("d", loan)).alias("loan_pmt"))
 
 
-def feed_rows(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
-              first_run, last_run, corrected: bool = False) -> DataFrame:
+def feed_rows(master: DataFrame, history: DataFrame | None, deductions: DataFrame | None,
+              settings: FeedSettings, first_run, last_run, corrected: bool = False,
+              checks: DataFrame | None = None) -> DataFrame:
     """Feed rows for every Monday run in first_run..last_run, with `RunDate` and
     the internal `master_id` ahead of the 50 layout columns.
 
@@ -175,7 +208,7 @@ def feed_rows(master: DataFrame, history: DataFrame, deductions: DataFrame, sett
     Mondays do not overlap), so the rows of all runs come from one pass; a row's
     values never depend on the other runs of the range.
     """
-    measures = feed_measures(history, deductions, settings, first_run, last_run, corrected)
+    measures = feed_measures(history, deductions, settings, first_run, last_run, corrected, checks)
     header = header_with_keys(master, settings, ssn="text" if corrected else "number")
     joined = measures.join(header, KEY, "inner")
     ytd = salaried_override("pay_type", "ytd_hours", weeks_elapsed(F.col("run_date"), settings.lag_days),
