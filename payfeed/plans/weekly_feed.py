@@ -35,9 +35,11 @@ from pyspark.sql import types as T
 
 from payfeed.functions.calendar import (ReportCalendar, as_date, date_key, reporting_run,
                                         week_ending, weeks_elapsed)
-from payfeed.functions.scalars import line_hours, salaried_override
-from payfeed.operators.layout import WEEKLY_LAYOUT, project_constants, weekly_constants
-from payfeed.plans.header import header_with_keys
+from payfeed.functions.scalars import line_hours, route_amount, salaried_override
+from payfeed.operators import filters, joins, windows
+from payfeed.operators.aggregates import distinct_rows
+from payfeed.operators.layout import WEEKLY_LAYOUT, project_constants, project_drop, weekly_constants
+from payfeed.plans.header import header_columns, header_with_keys
 from payfeed.settings import FeedSettings
 
 KEY = ["company_no", "employee_no"]
@@ -253,3 +255,43 @@ def feed_backfill(master: DataFrame, history: DataFrame, deductions: DataFrame,
     """`RunDate` plus the 50 columns for every Monday in first_run..last_run."""
     rows = feed_rows(master, history, deductions, settings, first_run, last_run, corrected)
     return rows.select("RunDate", *[n for n, _ in WEEKLY_LAYOUT])
+
+
+def feed_weekly_stepwise(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
+                         run_date) -> DataFrame:
+    """The as-written feed computed step by step on joined rows, in the order of
+    the original job: join history to masters and deductions, copy per-group
+    window totals onto every joined row, collapse duplicates, route amounts to
+    their money column, total them per date, collapse again and keep the week.
+
+    It materialises the join fan-out (h x n rows per master and date) and keeps
+    every joined row of a master in one window partition, so it is meant for
+    checking `feed_weekly` on small data, not for production volumes.
+    """
+    cal = ReportCalendar.for_run(run_date, settings)
+    masters = filters.filter_in_list(master, "company_no", settings.companies)
+    hist = filters.filter_ytd_range(history, cal)
+    ded = filters.filter_in_list(deductions, "ded_no", settings.feed_codes)
+    rows = joins.join_deductions(joins.join_history_master(hist, masters), ded)
+    rows = rows.select(
+        *header_columns(settings), F.col("pay_type").alias("PayType"),
+        date_key(F.col("check_date")).alias("Period"), line_hours().alias("TotHrs"),
+        F.col("ded_amount").alias("DedAmt"), F.col("ded_no").cast("string").alias("DedNo"))
+    rows = windows.window_deduction_sum(rows)
+    rows = windows.window_hours_subtotal(rows)
+    rows = windows.window_period_hours(rows)
+    rows = windows.window_ytd_hours(rows)
+    rows = rows.withColumn("YTDHours", salaried_override("PayType", "YTDHours", F.lit(cal.weeks),
+                                                         settings.salaried_pay_type, settings.weekly_hours))
+    rows = distinct_rows(project_drop(rows, ["DedAmt", "TotHrs", "SubTotal"]))
+    cont = [str(c) for c in settings.contribution_codes]
+    loan = [str(c) for c in settings.loan_codes]
+    rows = rows.withColumns({
+        "ContAmount1": F.bround(route_amount("DedNo", "ContributionAmount", cont), 2),
+        "LoanPmt1": F.bround(route_amount("DedNo", "ContributionAmount", loan), 2),
+    })
+    rows = project_drop(rows, ["DedNo", "ContributionAmount"])
+    rows = distinct_rows(windows.window_slot_totals(rows))
+    rows = filters.filter_date_range(rows, "Period", int(cal.window_start.strftime("%Y%m%d")), cal.end_key)
+    rows = project_constants(rows, weekly_constants(settings.source_code))
+    return rows.select([F.col(n).cast(t).alias(n) for n, t in WEEKLY_LAYOUT])
