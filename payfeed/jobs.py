@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payfeed.plans import (deductions as ded_plans, feed_text, header, hours, identity, quality, reporting,
+from payfeed.plans import (deductions as ded_plans, feed_text, header, hours, identity, models, quality, reporting,
                            weekly_feed, ytd_detail)
 from payfeed.session import scratch_path
 from payfeed.sources.schemas import DEDUCTIONS
@@ -380,3 +380,19 @@ def stream_weekly_hours_watermarked(spark: SparkSession, source_dir: str, latene
     drain(pipelines.start_weekly_hours_watermarked(
         stream_table(spark, source_dir, "pay_history", max_files_per_trigger), out, ck, lateness))
     return spark.read.parquet(out)
+
+
+# ---- models ---------------------------------------------------------------------------
+
+def contribution_outlier_model(spark: SparkSession, source_dir: str, train_until=None,
+                               threshold: float = 6.0) -> DataFrame:
+    return models.contribution_outlier_model(read_table(spark, source_dir, "pay_history"),
+                                             read_table(spark, source_dir, "deductions"), default_settings(),
+                                             train_until, threshold)
+
+
+def hours_forecast(spark: SparkSession, source_dir: str, horizon: int = 4, history_weeks: int = 26,
+                   train_until=None) -> DataFrame:
+    return models.hours_forecast(read_table(spark, source_dir, "employee_master"),
+                                 read_table(spark, source_dir, "pay_history"), default_settings(), horizon,
+                                 history_weeks, train_until)
