@@ -60,14 +60,18 @@ def sum_or_zero(c) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0))
 
 
-def sum_or_blank(c) -> Column:
-    """Sum that is NULL (printed blank) when it is zero or nothing contributes."""
-    return F.nullif(F.sum(col(c)), F.lit(0))
-
-
-def max_or_blank(c) -> Column:
-    """Maximum that is NULL (printed blank) when it is zero."""
-    return F.nullif(F.max(col(c)), F.lit(0))
+def sum_or_blank(c, window=None) -> Column:
+    """Sum that is NULL (printed blank) when it is zero or nothing contributes;
+    over `window` when given, else as a grouped aggregate."""
+    total = F.sum(col(c)) if window is None else F.sum(col(c)).over(window)
+    return F.nullif(total, F.lit(0))
+
+
+def max_or_blank(c, window=None) -> Column:
+    """Maximum that is NULL (printed blank) when it is zero; over `window` when
+    given, else as a grouped aggregate."""
+    top = F.max(col(c)) if window is None else F.max(col(c)).over(window)
+    return F.nullif(top, F.lit(0))
 
 
 def route_amount(code, amount, codes: Iterable[int]) -> Column:

@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from payfeed.functions.calendar import ReportCalendar, date_key
 from payfeed.functions.scalars import line_hours
-from payfeed.operators.aggregates import agg_deduction_totals, agg_hours
-from payfeed.operators.joins import EMPLOYEE_KEY
+from payfeed.operators.aggregates import (agg_contribution_totals, agg_loan_totals, agg_trailing_hours,
+                                          agg_ytd_hours)
+from payfeed.operators.joins import EMPLOYEE_KEY, join_hours_totals
 from payfeed.plans.header import header_with_keys
 from payfeed.settings import FeedSettings
 
@@ -62,22 +63,21 @@ def feed_ytd_detail(master: DataFrame, history: DataFrame, deductions: DataFrame
                     run_date) -> DataFrame:
     cal = ReportCalendar.for_run(run_date, settings)
     comps = settings.companies
-    ytd = agg_hours(history, comps, cal.year_start, cal.window_end, "ytd_hours").drop("lines")
-    annual = agg_hours(history, comps, cal.trailing_start, cal.window_end, "annual_hours").drop("lines")
-    cont = (agg_deduction_totals(deductions, comps, settings.contribution_codes, cal.window_start, cal.window_end)
-            .select(*EMPLOYEE_KEY, F.col("amount").alias("cont_amount")))
-    loan = (agg_deduction_totals(deductions, comps, settings.loan_codes, cal.window_start, cal.window_end)
-            .select(*EMPLOYEE_KEY, F.col("amount").alias("loan_pmt")))
+    ytd = agg_ytd_hours(history, cal, comps).drop("lines")
+    annual = agg_trailing_hours(history, cal, comps).drop("lines")
+    cont = agg_contribution_totals(deductions, cal, settings).select(*EMPLOYEE_KEY,
+                                                                     F.col("amount").alias("cont_amount"))
+    loan = agg_loan_totals(deductions, cal, settings).select(*EMPLOYEE_KEY, F.col("amount").alias("loan_pmt"))
+    # Contribution and loan groups pair up per employee first (at most
+    # window_days x codes of each), then meet the history lines.
     groups = cont.join(loan, EMPLOYEE_KEY, "inner")
     lines = (history
              .where(F.col("company_no").isin(list(comps))
                     & F.col("check_date").between(F.lit(cal.year_start), F.lit(cal.window_end)))
              .select(*EMPLOYEE_KEY, "check_date", line_hours().alias("period_hours")))
     header = header_with_keys(master, settings, ssn="raw")
-    rows = (lines.join(header, EMPLOYEE_KEY, "inner")
-            .join(ytd, EMPLOYEE_KEY, "inner")
-            .join(annual, EMPLOYEE_KEY, "inner")
-            .join(groups, EMPLOYEE_KEY, "inner"))
+    rows = join_hours_totals(lines.join(header, EMPLOYEE_KEY, "inner"), ytd, annual).join(
+        groups, EMPLOYEE_KEY, "inner")
     values = {_HEADER_RENAMES[c]: F.col(c) for c in _HEADER_RENAMES}
     values.update({
         "PERIOD": date_key(F.col("check_date")),
