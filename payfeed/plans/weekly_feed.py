@@ -4,7 +4,7 @@ loan repayments, in the 50-column record layout.
 
 Two fidelity modes:
 
-* as written (default) reproduces the feed's original join exactly. History
+* as written (default) computes the feed as it has always been delivered. History
   lines are paired with deduction lines by employee number and date *without*
   the company, so for master m and date d with h history lines of total hours
   H and n[c] in-scope deduction lines of code c totalling D[c] (any company):
