@@ -7,7 +7,7 @@ numbers computed by a grouped aggregate, then joined back to score rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payfeed.functions.calendar import as_date, week_ending
@@ -35,36 +35,35 @@ def check_features(history: DataFrame, deductions: DataFrame, settings: FeedSett
             .select(*KEY, "check_date", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in FEATURES]))
 
 
-def fit_outlier_model(features: DataFrame, train_until=None) -> DataFrame:
-    """Per employee and feature: median and median absolute deviation of its
-    checks (up to `train_until` when given)."""
-    train = features if train_until is None else features.where(F.col("check_date") <= F.lit(as_date(train_until)))
-    medians = train.groupBy(*KEY).agg(*[F.median(c).alias(f"{c}_median") for c in FEATURES])
-    spread = (train.join(medians, KEY)
-              .groupBy(*KEY)
-              .agg(*[F.median(F.abs(F.col(c) - F.col(f"{c}_median"))).alias(f"{c}_mad") for c in FEATURES],
-                   F.count(F.lit(1)).alias("train_checks")))
-    return medians.join(spread, KEY)
-
-
-def score_checks(features: DataFrame, model: DataFrame, min_scale: float = 1.0) -> DataFrame:
-    """Robust z-score per feature (distance from the employee's median in
-    scaled-MAD units, the scale floored at `min_scale`); the check's score is the
-    largest. Employees without a model score 0."""
-    scored = features.join(model, KEY, "left")
-    z = {c: F.abs(F.col(c) - F.col(f"{c}_median"))
-         / F.greatest(F.col(f"{c}_mad") * MAD_SCALE, F.lit(min_scale)) for c in FEATURES}
-    return scored.select(*KEY, "check_date", *FEATURES,
-                         F.coalesce(F.greatest(*z.values()), F.lit(0.0)).alias("score"),
-                         F.coalesce(F.col("train_checks"), F.lit(0)).alias("train_checks"))
+def score_checks(features: DataFrame, train_until=None, min_scale: float = 1.0) -> DataFrame:
+    """Fit and score in one pass over each employee's checks.
+
+    The model of an employee is, per feature, the median and the median
+    absolute deviation (MAD) of its training checks (those up to `train_until`,
+    or all). A check's score is the largest robust z-score over the features:
+    its distance from the median in scaled-MAD units, the scale floored at
+    `min_scale`. The features are hash-partitioned by employee once; both
+    medians are window aggregates over that partitioning, so fitting adds no
+    shuffle and never joins the model back."""
+    w = Window.partitionBy(*KEY)
+    in_train = F.lit(True) if train_until is None else F.col("check_date") <= F.lit(as_date(train_until))
+    rows = features.repartition(*KEY).withColumn("train", in_train)
+    rows = rows.withColumns({f"{c}_median": F.median(F.when(F.col("train"), F.col(c))).over(w) for c in FEATURES})
+    rows = rows.withColumns({
+        f"{c}_mad": F.median(F.when(F.col("train"), F.abs(F.col(c) - F.col(f"{c}_median")))).over(w)
+        for c in FEATURES})
+    rows = rows.withColumn("train_checks", F.count(F.when(F.col("train"), F.lit(1))).over(w))
+    z = [F.abs(F.col(c) - F.col(f"{c}_median")) / F.greatest(F.col(f"{c}_mad") * MAD_SCALE, F.lit(min_scale))
+         for c in FEATURES]
+    return rows.select(*KEY, "check_date", *FEATURES, F.coalesce(F.greatest(*z), F.lit(0.0)).alias("score"),
+                       "train_checks")
 
 
 def contribution_outlier_model(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                                train_until=None, threshold: float = 6.0) -> DataFrame:
     """Every check with its unusualness score and a review flag (score >
     `threshold`); employees need at least 5 training checks to be flagged."""
-    features = check_features(history, deductions, settings)
-    scored = score_checks(features, fit_outlier_model(features, train_until))
+    scored = score_checks(check_features(history, deductions, settings), train_until)
     return scored.withColumn("flagged", (F.col("score") > threshold) & (F.col("train_checks") >= 5))
 
 

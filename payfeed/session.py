@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,9 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
     Jobs that must survive lost executors or restarts keep their state and
-    intermediate tables there. It is read from the session and never invented,
-    because a machine-local folder would not be visible to other executors."""
+    intermediate tables there. It is read from the session; only a local-mode
+    session without one gets a fresh temporary folder, because on a cluster a
+    machine-local folder would not be visible to other executors."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local-mode session runs every executor on this machine, so a folder
+        # here is shared by all of them.
+        path = tempfile.mkdtemp(prefix="payfeed-checkpoints-")
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:
