@@ -51,6 +51,19 @@ def line_hours(reg="reg_hours", ovt="ovt_hours", oth="oth_hours") -> Column:
     return col(reg) + col(ovt) + col(oth)
 
 
+def to_cents(c) -> Column:
+    """A two-decimal amount or hour value as an exact whole number of hundredths.
+
+    Sums of decimal(10,2) values are decimal(20,2), wider than 18 digits, so
+    Spark would add them with BigDecimal; summing longs stays on the fast path."""
+    return (col(c) * 100).cast("long")
+
+
+def from_cents(c, precision: int = 18) -> Column:
+    """Hundredths back to a two-decimal value."""
+    return (col(c).cast("decimal(38,0)") / F.lit(100)).cast(f"decimal({precision},2)")
+
+
 def money(c, precision: int = 18) -> Column:
     return col(c).cast(f"decimal({precision},2)")
 

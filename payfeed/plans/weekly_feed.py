@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from payfeed.functions.calendar import (ReportCalendar, as_date, date_key, reporting_run,
                                         week_ending, weeks_elapsed)
-from payfeed.functions.scalars import line_hours, salaried_override
+from payfeed.functions.scalars import from_cents, line_hours, salaried_override, to_cents
 from payfeed.operators.layout import WEEKLY_LAYOUT, project_constants, weekly_constants
 from payfeed.plans.header import header_with_keys
 from payfeed.settings import FeedSettings
@@ -80,19 +80,20 @@ def as_written_lines(history: DataFrame, deductions: DataFrame, settings: FeedSe
     hist = (history.where(hist_scope)
             .select("employee_no", "check_date",
                     *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"h_{c}") for c in comps],
-                    *[F.when(F.col("company_no") == c, line_hours()).alias(f"hh_{c}") for c in comps]))
+                    *[F.when(F.col("company_no") == c, to_cents(line_hours())).alias(f"hh_{c}") for c in comps]))
     ded = (deductions.where(ded_scope)
            .select("employee_no", "check_date",
                    *[F.when(F.col("ded_no") == k, F.lit(1)).alias(f"n_{k}") for k in codes],
-                   *[F.when(F.col("ded_no") == k, F.col("ded_amount")).alias(f"d_{k}") for k in codes],
+                   *[F.when(F.col("ded_no") == k, to_cents("ded_amount")).alias(f"d_{k}") for k in codes],
                    *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"own_{c}") for c in comps]))
     return hist.unionByName(ded, allowMissingColumns=True)
 
 
 def aggregate_as_written(lines: DataFrame, settings: FeedSettings) -> DataFrame:
     """One row per (employee_no, check_date) with per-company history counts and
-    hours and per-code deduction counts and amounts (decomposable sums/counts,
-    so batch plans combine map-side and streams keep them as state)."""
+    hours and per-code deduction counts and amounts, hours and amounts in
+    hundredths (decomposable sums/counts, so batch plans combine map-side and
+    streams keep them as state)."""
     comps, codes = settings.companies, settings.feed_codes
     return (lines.groupBy("employee_no", "check_date")
             .agg(*[F.count(f"h_{c}").alias(f"h_{c}") for c in comps],
@@ -131,17 +132,18 @@ def checks_as_written(history: DataFrame, deductions: DataFrame, settings: FeedS
 def checks_corrected(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                      lo, hi, window_lo) -> DataFrame:
     """Per (company, employee, check date) with history in lo..hi: history_lines,
-    check_hours, and the company's own n_<code>/d_<code> for dates from window_lo."""
+    check_hours, and the company's own n_<code>/d_<code> for dates from window_lo
+    (hours and amounts in hundredths)."""
     comps, codes = settings.companies, settings.feed_codes
     hist = (history
             .where(F.col("company_no").isin(list(comps)) & F.col("check_date").between(F.lit(lo), F.lit(hi)))
-            .select(*KEY, "check_date", F.lit(1).alias("h"), line_hours().alias("hh")))
+            .select(*KEY, "check_date", F.lit(1).alias("h"), to_cents(line_hours()).alias("hh")))
     ded = (deductions
            .where(F.col("company_no").isin(list(comps)) & F.col("ded_no").isin(list(codes))
                   & F.col("check_date").between(F.lit(window_lo), F.lit(hi)))
            .select(*KEY, "check_date",
                    *[F.when(F.col("ded_no") == k, F.lit(1)).alias(f"n_{k}") for k in codes],
-                   *[F.when(F.col("ded_no") == k, F.col("ded_amount")).alias(f"d_{k}") for k in codes]))
+                   *[F.when(F.col("ded_no") == k, to_cents("ded_amount")).alias(f"d_{k}") for k in codes]))
     matched = sum((F.col(f"n_{k}") for k in codes), F.lit(0)).cast("long")
     return (hist.unionByName(ded, allowMissingColumns=True)
             .groupBy(*KEY, "check_date")
@@ -193,9 +195,9 @@ def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSetti
     return rows.select(
         *KEY, "check_date", "run_date", "history_lines", "matched_lines",
         (F.col("matched_lines") - own).alias("foreign_lines"),
-        period.alias("period_hours"), "ytd_hours",
-        (money * _sum_codes("d", cont)).alias("cont_amount"),
-        (money * _sum_codes("d", loan)).alias("loan_pmt"))
+        from_cents(period).alias("period_hours"), from_cents("ytd_hours").alias("ytd_hours"),
+        from_cents(money * _sum_codes("d", cont)).alias("cont_amount"),
+        from_cents(money * _sum_codes("d", loan)).alias("loan_pmt"))
 
 
 def feed_rows(master: DataFrame, history: DataFrame | None, deductions: DataFrame | None,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payfeed.functions.calendar import ReportCalendar, date_key
-from payfeed.functions.scalars import line_hours
+from payfeed.functions.scalars import from_cents, line_hours, to_cents
 from payfeed.operators.aggregates import agg_contribution_totals, agg_loan_totals
 from payfeed.operators.joins import EMPLOYEE_KEY, join_hours_totals
 from payfeed.plans.header import header_with_keys
@@ -64,7 +64,7 @@ def feed_ytd_detail(master: DataFrame, history: DataFrame, deductions: DataFrame
     comps = settings.companies
     # Year-to-date and trailing-year totals from one scan: the year-to-date
     # range lies inside the trailing year, so conditional sums give both.
-    hours, in_ytd = line_hours(), F.col("check_date") >= F.lit(cal.year_start)
+    hours, in_ytd = to_cents(line_hours()), F.col("check_date") >= F.lit(cal.year_start)
     totals = (history
               .where(F.col("company_no").isin(list(comps))
                      & F.col("check_date").between(F.lit(cal.trailing_start), F.lit(cal.window_end)))
@@ -72,7 +72,8 @@ def feed_ytd_detail(master: DataFrame, history: DataFrame, deductions: DataFrame
               .agg(F.sum(F.when(in_ytd, hours)).alias("ytd_hours"), F.count(F.when(in_ytd, F.lit(1))).alias("n"),
                    F.sum(hours).alias("annual_hours"))
               .where(F.col("n") > 0))
-    ytd, annual = totals.select(*EMPLOYEE_KEY, "ytd_hours"), totals.select(*EMPLOYEE_KEY, "annual_hours")
+    ytd = totals.select(*EMPLOYEE_KEY, from_cents("ytd_hours").alias("ytd_hours"))
+    annual = totals.select(*EMPLOYEE_KEY, from_cents("annual_hours").alias("annual_hours"))
     cont = agg_contribution_totals(deductions, cal, settings).select(*EMPLOYEE_KEY,
                                                                      F.col("amount").alias("cont_amount"))
     loan = agg_loan_totals(deductions, cal, settings).select(*EMPLOYEE_KEY, F.col("amount").alias("loan_pmt"))
