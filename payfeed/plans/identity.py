@@ -6,7 +6,8 @@ master rows and keys. Each round is two `groupBy(...).min` aggregations and
 two equi-joins (key -> smallest label, row -> smallest label of its keys), so a
 key shared by very many rows collapses map-side, and AQE can split its join
 partition. Rounds repeat until no label changes; the number of rounds grows
-with the component diameter, not with the data. Every round's labels are
+with the logarithm of the component diameter (each round also adopts the label
+of the node its label names), not with the data. Every round's labels are
 checkpointed to the shared checkpoint folder, which cuts the lineage and lets
 a round survive lost executors.
 """
@@ -44,9 +45,15 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
         proposed = (edges.join(link_label, "link").groupBy("node").agg(F.min("link_label").alias("candidate")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("candidate", "label")).alias("label"),
-                           (F.col("candidate") < F.col("label")).alias("changed"))
+        stepped = (labels.join(proposed, "node", "left")
+                   .select("node", "label", F.least("label", F.coalesce("candidate", "label")).alias("next")))
+        # Pointer jumping: also take the label of the node named by the new
+        # label, which halves the remaining distance on long chains.
+        jumped = (stepped.join(labels.select(F.col("node").alias("next"), F.col("label").alias("next_label")),
+                               "next", "left")
+                  .select("node", F.least("next", F.coalesce("next_label", "next")).alias("new_label"), "label"))
+        updated = (jumped.select("node", F.col("new_label").alias("label"),
+                                 (F.col("new_label") < F.col("label")).alias("changed"))
                    .checkpoint())
         if updated.where("changed").limit(1).count() == 0:
             return updated.select("node", "label")

@@ -36,3 +36,21 @@ def test_person_totals_count_each_line_once(spark, data_dir):
     clusters = jobs.identity_clusters(spark, source)
     assert clusters.count() == p.master.count()
     assert clusters.where(F.col("cluster_id") > F.col("master_id")).count() == 0
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    """A made-up chain of 12 records, each linked to the next by alternating
+    shared SSNs and shared employee keys, forms one cluster."""
+    from payfeed.plans.identity import identity_clusters
+    from payfeed.sources.readers import conform
+    rows = []
+    for i in range(12):
+        company = 1 if i % 4 < 2 else 30
+        employee = 1000 + (i // 2) * 2 if i % 2 == 0 else 1000 + ((i - 1) // 2) * 2
+        ssn = f"9{(i + 1) // 2:08d}"
+        rows.append((i + 1, company, employee, ssn))
+    df = conform(spark.createDataFrame(rows, "master_id long, company_no int, employee_no long, ssn string"),
+                 "employee_master")
+    out = identity_clusters(df).collect()
+    assert {r.cluster_id for r in out} == {1} and {r.cluster_size for r in out} == {12}
+    assert out[0].companies == [1, 30]
