@@ -33,7 +33,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = os.path.join(source_dir, name)
     if "://" not in source_dir and os.path.isdir(folder):
-        return reader.parquet(folder)
+        return reader.option("recursiveFileLookup", "true").parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payfeed.functions.calendar import ReportCalendar, as_date
+from payfeed.functions.calendar import ReportCalendar, as_date, utc_date, utc_midnight
 from payfeed.functions.scalars import line_hours
 from payfeed.operators.layout import WEEKLY_COLUMNS
 from payfeed.plans import quality
@@ -149,14 +149,15 @@ def start_weekly_hours_watermarked(history: DataFrame, out: str, checkpoint: str
                                    available_now: bool = True) -> StreamingQuery:
     """Hours per company and Sunday-to-Saturday week of check date. A week is
     emitted once the watermark (latest check date seen minus `lateness`) passes
-    its end; lines arriving for a week older than the watermark are dropped."""
-    event = F.to_timestamp(F.col("check_date"))
+    its end, and lines dated before the watermark are then dropped (Spark filters
+    late lines against the watermark of the previous micro-batch)."""
+    event = utc_midnight(F.col("check_date"))
     hours = line_hours()
     weekly = (history.withColumn("event_time", event)
               .withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "7 days", startTime="3 days").alias("week"), "company_no")
               .agg(F.coalesce(F.sum(hours), F.lit(0)).cast("decimal(20,2)").alias("hours"),
                    F.count(F.lit(1)).alias("lines"))
-              .select("company_no", F.to_date(F.col("week.start")).alias("week_start"),
-                      F.date_sub(F.to_date(F.col("week.end")), 1).alias("week_end"), "hours", "lines"))
+              .select("company_no", utc_date(F.col("week.start")).alias("week_start"),
+                      F.date_sub(utc_date(F.col("week.end")), 1).alias("week_end"), "hours", "lines"))
     return start(weekly, checkpoint, path=out, available_now=available_now)

@@ -101,17 +101,30 @@ def test_stream_feed_weekly(spark, split_source, work_dir):
     _same_rows(got, jobs.feed_weekly(spark, live))
 
 
-def test_stream_weekly_hours_watermarked_drops_only_late_weeks(spark, split_source, work_dir):
+def test_stream_weekly_hours_watermarked(spark, work_dir):
+    """Made-up lines arriving in four files: weeks close once the latest check
+    date seen is 14 days past their end, and a line for a closed week is dropped."""
+    import datetime as dt
+    from decimal import Decimal
+    from payfeed.sources.schemas import PAY_HISTORY
+
+    def line(day, hours):
+        return (1, 7, day, Decimal(hours), Decimal(0), Decimal(0), dt.datetime(2021, 9, 1))
+
+    batches = [
+        [line(dt.date(2021, 8, 2), "8"), line(dt.date(2021, 8, 6), "8"), line(dt.date(2021, 8, 10), "5")],
+        [line(dt.date(2021, 8, 30), "1"), line(dt.date(2021, 8, 11), "2")],
+        [line(dt.date(2021, 9, 20), "1")],
+        [line(dt.date(2021, 8, 3), "100")],
+    ]
     live = os.path.join(work_dir, "live")
-    os.makedirs(live)
-    _stage(split_source, live, None)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, PAY_HISTORY).coalesce(1).write.parquet(f"{live}/pay_history/batch={i}")
     got = jobs.stream_weekly_hours_watermarked(spark, live, work_dir=f"{work_dir}/job", max_files_per_trigger=1)
-    rows = got.collect()
-    assert rows, "closed weeks are emitted"
-    assert all(r.week_start.weekday() == 6 and (r.week_end - r.week_start).days == 6 for r in rows)
-    hist = read_table(spark, live, "pay_history")
-    totals = {(r.company_no, r.week_start): r.lines for r in rows}
-    for r in rows[:20]:
-        full = hist.where((F.col("company_no") == r.company_no)
-                          & F.col("check_date").between(r.week_start, r.week_end)).count()
-        assert totals[(r.company_no, r.week_start)] <= full
+    weeks = {(r.week_start, r.week_end): (float(r.hours), r.lines) for r in got.collect()}
+    # The 30 Aug line moves the watermark to 16 Aug, closing the week of 1-7 Aug;
+    # the 3 Aug line arriving two files later is dropped. The week of 8-14 Aug
+    # takes both of its lines.
+    assert weeks[(dt.date(2021, 8, 1), dt.date(2021, 8, 7))] == (16.0, 2)
+    assert weeks[(dt.date(2021, 8, 8), dt.date(2021, 8, 14))] == (7.0, 2)
+    assert (dt.date(2021, 9, 19), dt.date(2021, 9, 25)) not in weeks
