@@ -45,8 +45,10 @@ def main(argv=None) -> None:
         p = read_payroll(spark, args.source_dir)
         settings = default_settings()
 
+        corrected = str(params.get("corrected", "false")).lower() == "true"
+
         def rows(first, last, runs):
-            return weekly_feed.feed_backfill(p.master, p.history, p.deductions, settings, first, last)
+            return weekly_feed.feed_backfill(p.master, p.history, p.deductions, settings, first, last, corrected)
 
         written = feed_files.write_backfill(spark, rows, args.out_dir, params.get("first_run", jobs.FIRST_RUN),
                                             params.get("last_run", jobs.LAST_RUN), settings)

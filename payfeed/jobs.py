@@ -55,10 +55,10 @@ def feed_ytd_detail(spark: SparkSession, source_dir: str, run_date=RUN_DATE, rec
 
 
 def feed_weekly_backfill(spark: SparkSession, source_dir: str, first_run=FIRST_RUN, last_run=LAST_RUN,
-                         record_type=None, employer_id=None) -> DataFrame:
+                         record_type=None, employer_id=None, corrected: bool = False) -> DataFrame:
     p = read_payroll(spark, source_dir)
     return weekly_feed.feed_backfill(p.master, p.history, p.deductions, _settings(record_type, employer_id),
-                                     first_run, last_run)
+                                     first_run, last_run, corrected)
 
 
 def feed_weekly_as_of(spark: SparkSession, source_dir: str, run_date=RUN_DATE, cutoff: dt.datetime | None = None,
