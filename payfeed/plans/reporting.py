@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payfeed.functions.calendar import ReportCalendar, as_date, date_key
 from payfeed.operators.filters import filter_posted_before
 from payfeed.operators.layout import WEEKLY_COLUMNS
-from payfeed.plans.weekly_feed import feed_rows, feed_weekly
+from payfeed.plans.weekly_feed import checks_as_written_sent_and_current, feed_rows, feed_weekly
 from payfeed.settings import FeedSettings
 
 MEASURES = [("YTDHours", "ytd_hours"), ("PeriodHours", "period_hours"), ("ContAmount1", "cont_amount"),
@@ -91,12 +91,17 @@ def feed_weekly_as_of(master: DataFrame, history: DataFrame, deductions: DataFra
 
 def feed_restatements(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                       run_date, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Feed rows whose delivered (as of `cutoff`) and current values differ."""
+    """Feed rows whose delivered (as of `cutoff`) and current values differ.
+
+    Both versions come from one scan and one aggregation of the lines (each
+    measure is also summed over the lines posted before the cutoff)."""
     run = as_date(run_date)
     cutoff = cutoff or default_cutoff(run)
-    sent = _measures(feed_rows(master, filter_posted_before(history, cutoff),
-                               filter_posted_before(deductions, cutoff), settings, run, run), "sent")
-    current = _measures(feed_rows(master, history, deductions, settings, run, run), "current")
+    cal = ReportCalendar.for_run(run, settings)
+    sent_checks, current_checks = checks_as_written_sent_and_current(
+        history, deductions, settings, cal.year_start, cal.window_end, cutoff)
+    sent = _measures(feed_rows(master, None, None, settings, run, run, checks=sent_checks), "sent")
+    current = _measures(feed_rows(master, None, None, settings, run, run, checks=current_checks), "current")
     drop = ["history_lines", "matched_lines", "foreign_lines"]
     both = sent.drop(*drop).join(current.drop(*drop), ["master_id", "Period"], "full")
     differs = None

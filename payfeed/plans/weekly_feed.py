@@ -67,10 +67,13 @@ def _with_run(df: DataFrame, settings: FeedSettings) -> DataFrame:
 
 
 def as_written_lines(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
-                     lo=None, hi=None) -> DataFrame:
+                     lo=None, hi=None, posted_before=None) -> DataFrame:
     """History and in-scope deduction lines projected to per-company and per-code
     measure columns and unioned, keyed by (employee_no, check_date). Works on
-    batch and streaming inputs; lo..hi optionally bounds the check dates."""
+    batch and streaming inputs; lo..hi optionally bounds the check dates. With
+    `posted_before`, every measure column gets a twin suffixed `_sent` that
+    counts only lines posted before that instant, so one scan serves both the
+    feed as delivered and the feed on current data."""
     comps, codes = settings.companies, settings.feed_codes
     hist_scope = F.col("company_no").isin(list(comps))
     ded_scope = F.col("ded_no").isin(list(codes))
@@ -86,21 +89,36 @@ def as_written_lines(history: DataFrame, deductions: DataFrame, settings: FeedSe
                    *[F.when(F.col("ded_no") == k, F.lit(1)).alias(f"n_{k}") for k in codes],
                    *[F.when(F.col("ded_no") == k, to_cents("ded_amount")).alias(f"d_{k}") for k in codes],
                    *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"own_{c}") for c in comps]))
+    if posted_before is not None:
+        sent = F.col("entered_at") < F.lit(posted_before)
+        hist = history.where(hist_scope).select(
+            "employee_no", "check_date", "entered_at",
+            *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"h_{c}") for c in comps],
+            *[F.when(F.col("company_no") == c, to_cents(line_hours())).alias(f"hh_{c}") for c in comps])
+        ded = deductions.where(ded_scope).select(
+            "employee_no", "check_date", "entered_at",
+            *[F.when(F.col("ded_no") == k, F.lit(1)).alias(f"n_{k}") for k in codes],
+            *[F.when(F.col("ded_no") == k, to_cents("ded_amount")).alias(f"d_{k}") for k in codes],
+            *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"own_{c}") for c in comps])
+        hist = hist.withColumns({f"{c}_sent": F.when(sent, F.col(c)) for c in hist.columns[3:]}).drop("entered_at")
+        ded = ded.withColumns({f"{c}_sent": F.when(sent, F.col(c)) for c in ded.columns[3:]}).drop("entered_at")
     return hist.unionByName(ded, allowMissingColumns=True)
 
 
-def aggregate_as_written(lines: DataFrame, settings: FeedSettings) -> DataFrame:
+def aggregate_as_written(lines: DataFrame, settings: FeedSettings, suffixes=("",)) -> DataFrame:
     """One row per (employee_no, check_date) with per-company history counts and
     hours and per-code deduction counts and amounts, hours and amounts in
     hundredths (decomposable sums/counts, so batch plans combine map-side and
     streams keep them as state)."""
     comps, codes = settings.companies, settings.feed_codes
-    return (lines.groupBy("employee_no", "check_date")
-            .agg(*[F.count(f"h_{c}").alias(f"h_{c}") for c in comps],
-                 *[F.coalesce(F.sum(f"hh_{c}"), F.lit(0)).alias(f"hh_{c}") for c in comps],
-                 *[F.count(f"n_{k}").alias(f"n_{k}") for k in codes],
-                 *[F.coalesce(F.sum(f"d_{k}"), F.lit(0)).alias(f"d_{k}") for k in codes],
-                 *[F.count(f"own_{c}").alias(f"own_{c}") for c in comps]))
+    aggs = []
+    for x in suffixes:
+        aggs += [*[F.count(f"h_{c}{x}").alias(f"h_{c}{x}") for c in comps],
+                 *[F.coalesce(F.sum(f"hh_{c}{x}"), F.lit(0)).alias(f"hh_{c}{x}") for c in comps],
+                 *[F.count(f"n_{k}{x}").alias(f"n_{k}{x}") for k in codes],
+                 *[F.coalesce(F.sum(f"d_{k}{x}"), F.lit(0)).alias(f"d_{k}{x}") for k in codes],
+                 *[F.count(f"own_{c}{x}").alias(f"own_{c}{x}") for c in comps]]
+    return lines.groupBy("employee_no", "check_date").agg(*aggs)
 
 
 def per_company_checks(per_date: DataFrame, settings: FeedSettings) -> DataFrame:
@@ -119,6 +137,19 @@ def per_company_checks(per_date: DataFrame, settings: FeedSettings) -> DataFrame
             .where((F.col("history_lines") > 0) & (F.col("matched_lines") > 0)))
 
 
+def checks_as_written_sent_and_current(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
+                                       lo, hi, posted_before) -> tuple[DataFrame, DataFrame]:
+    """As-written per-check measures twice from one scan and one aggregation:
+    from the lines posted before `posted_before` (as delivered) and from all
+    lines (current)."""
+    lines = as_written_lines(history, deductions, settings, lo, hi, posted_before)
+    per_date = aggregate_as_written(lines, settings, suffixes=("", "_sent"))
+    measures = [c for c in per_date.columns if c not in ("employee_no", "check_date") and not c.endswith("_sent")]
+    current = per_date.select("employee_no", "check_date", *measures)
+    sent = per_date.select("employee_no", "check_date", *[F.col(f"{c}_sent").alias(c) for c in measures])
+    return per_company_checks(sent, settings), per_company_checks(current, settings)
+
+
 def checks_as_written(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                       lo, hi) -> DataFrame:
     """Per (company, employee, check date) for lo..hi, the as-written join measures:
