@@ -38,6 +38,7 @@ from payfeed.functions.calendar import (ReportCalendar, as_date, date_key, repor
 from payfeed.functions.scalars import from_cents, line_hours, salaried_override, to_cents
 from payfeed.operators.layout import WEEKLY_LAYOUT, project_constants, weekly_constants
 from payfeed.plans.header import header_with_keys
+from payfeed.session import shared_dir
 from payfeed.settings import FeedSettings
 
 KEY = ["company_no", "employee_no"]
@@ -141,9 +142,13 @@ def checks_as_written_sent_and_current(history: DataFrame, deductions: DataFrame
                                        lo, hi, posted_before) -> tuple[DataFrame, DataFrame]:
     """As-written per-check measures twice from one scan and one aggregation:
     from the lines posted before `posted_before` (as delivered) and from all
-    lines (current)."""
+    lines (current).
+
+    The shared per-check aggregate is checkpointed to the shared checkpoint
+    folder: column pruning would otherwise give each version its own scan."""
     lines = as_written_lines(history, deductions, settings, lo, hi, posted_before)
-    per_date = aggregate_as_written(lines, settings, suffixes=("", "_sent"))
+    shared_dir(lines.sparkSession)
+    per_date = aggregate_as_written(lines, settings, suffixes=("", "_sent")).checkpoint()
     measures = [c for c in per_date.columns if c not in ("employee_no", "check_date") and not c.endswith("_sent")]
     current = per_date.select("employee_no", "check_date", *measures)
     sent = per_date.select("employee_no", "check_date", *[F.col(f"{c}_sent").alias(c) for c in measures])
