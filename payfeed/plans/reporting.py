@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from payfeed.functions.calendar import ReportCalendar, as_date, date_key
 from payfeed.operators.filters import filter_posted_before
 from payfeed.operators.layout import WEEKLY_COLUMNS
-from payfeed.plans.weekly_feed import checks_as_written_sent_and_current, feed_rows, feed_weekly
+from payfeed.plans.weekly_feed import (checks_as_written_sent_and_current, checks_written_and_corrected, feed_rows,
+                                      feed_weekly)
 from payfeed.settings import FeedSettings
 
 MEASURES = [("YTDHours", "ytd_hours"), ("PeriodHours", "period_hours"), ("ContAmount1", "cont_amount"),
@@ -57,10 +58,15 @@ def _differs(left: str, right: str) -> F.Column:
 
 def feed_inflation_report(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                           run_date) -> DataFrame:
-    """As-written and corrected feed values side by side per (master, Period)."""
+    """As-written and corrected feed values side by side per (master, Period),
+    both from one scan and one aggregation of the lines."""
     run = as_date(run_date)
-    written = _measures(feed_rows(master, history, deductions, settings, run, run), "written")
-    corrected = (_measures(feed_rows(master, history, deductions, settings, run, run, corrected=True), "corrected")
+    cal = ReportCalendar.for_run(run, settings)
+    written_checks, corrected_checks = checks_written_and_corrected(history, deductions, settings,
+                                                                    cal.year_start, cal.window_end)
+    written = _measures(feed_rows(master, None, None, settings, run, run, checks=written_checks), "written")
+    corrected = (_measures(feed_rows(master, None, None, settings, run, run, corrected=True,
+                                     checks=corrected_checks), "corrected")
                  .drop("history_lines", "matched_lines", "foreign_lines"))
     both = written.join(corrected, ["master_id", "Period"], "full")
     exists = F.coalesce(F.col("written_exists"), F.lit(False)) & F.coalesce(F.col("corrected_exists"), F.lit(False))

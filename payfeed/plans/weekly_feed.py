@@ -68,57 +68,60 @@ def _with_run(df: DataFrame, settings: FeedSettings) -> DataFrame:
 
 
 def as_written_lines(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
-                     lo=None, hi=None, posted_before=None) -> DataFrame:
+                     lo=None, hi=None, posted_before=None, company_amounts: bool = False) -> DataFrame:
     """History and in-scope deduction lines projected to per-company and per-code
     measure columns and unioned, keyed by (employee_no, check_date). Works on
-    batch and streaming inputs; lo..hi optionally bounds the check dates. With
-    `posted_before`, every measure column gets a twin suffixed `_sent` that
+    batch and streaming inputs; lo..hi optionally bounds the check dates.
+
+    With `posted_before`, every measure column gets a twin suffixed `_sent` that
     counts only lines posted before that instant, so one scan serves both the
-    feed as delivered and the feed on current data."""
+    feed as delivered and the feed on current data. With `company_amounts`,
+    deductions are also counted and summed per plan company and code
+    (`n_<code>_<company>`, `d_<code>_<company>`), which the corrected feed needs."""
     comps, codes = settings.companies, settings.feed_codes
     hist_scope = F.col("company_no").isin(list(comps))
     ded_scope = F.col("ded_no").isin(list(codes))
     if lo is not None:
         in_range = F.col("check_date").between(F.lit(lo), F.lit(hi))
         hist_scope, ded_scope = hist_scope & in_range, ded_scope & in_range
+    keep = ["entered_at"] if posted_before is not None else []
+    company, code = F.col("company_no"), F.col("ded_no")
     hist = (history.where(hist_scope)
-            .select("employee_no", "check_date",
-                    *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"h_{c}") for c in comps],
-                    *[F.when(F.col("company_no") == c, to_cents(line_hours())).alias(f"hh_{c}") for c in comps]))
-    ded = (deductions.where(ded_scope)
-           .select("employee_no", "check_date",
-                   *[F.when(F.col("ded_no") == k, F.lit(1)).alias(f"n_{k}") for k in codes],
-                   *[F.when(F.col("ded_no") == k, to_cents("ded_amount")).alias(f"d_{k}") for k in codes],
-                   *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"own_{c}") for c in comps]))
+            .select("employee_no", "check_date", *keep,
+                    *[F.when(company == c, F.lit(1)).alias(f"h_{c}") for c in comps],
+                    *[F.when(company == c, to_cents(line_hours())).alias(f"hh_{c}") for c in comps]))
+    ded_measures = [*[F.when(code == k, F.lit(1)).alias(f"n_{k}") for k in codes],
+                    *[F.when(code == k, to_cents("ded_amount")).alias(f"d_{k}") for k in codes],
+                    *[F.when(company == c, F.lit(1)).alias(f"own_{c}") for c in comps]]
+    if company_amounts:
+        ded_measures += [F.when((code == k) & (company == c), F.lit(1)).alias(f"n_{k}_{c}")
+                         for k in codes for c in comps]
+        ded_measures += [F.when((code == k) & (company == c), to_cents("ded_amount")).alias(f"d_{k}_{c}")
+                         for k in codes for c in comps]
+    ded = deductions.where(ded_scope).select("employee_no", "check_date", *keep, *ded_measures)
     if posted_before is not None:
         sent = F.col("entered_at") < F.lit(posted_before)
-        hist = history.where(hist_scope).select(
-            "employee_no", "check_date", "entered_at",
-            *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"h_{c}") for c in comps],
-            *[F.when(F.col("company_no") == c, to_cents(line_hours())).alias(f"hh_{c}") for c in comps])
-        ded = deductions.where(ded_scope).select(
-            "employee_no", "check_date", "entered_at",
-            *[F.when(F.col("ded_no") == k, F.lit(1)).alias(f"n_{k}") for k in codes],
-            *[F.when(F.col("ded_no") == k, to_cents("ded_amount")).alias(f"d_{k}") for k in codes],
-            *[F.when(F.col("company_no") == c, F.lit(1)).alias(f"own_{c}") for c in comps])
-        hist = hist.withColumns({f"{c}_sent": F.when(sent, F.col(c)) for c in hist.columns[3:]}).drop("entered_at")
-        ded = ded.withColumns({f"{c}_sent": F.when(sent, F.col(c)) for c in ded.columns[3:]}).drop("entered_at")
+
+        def twins(df: DataFrame) -> DataFrame:
+            measures = [c for c in df.columns if c not in ("employee_no", "check_date", "entered_at")]
+            return df.withColumns({f"{c}_sent": F.when(sent, F.col(c)) for c in measures}).drop("entered_at")
+        hist, ded = twins(hist), twins(ded)
     return hist.unionByName(ded, allowMissingColumns=True)
 
 
-def aggregate_as_written(lines: DataFrame, settings: FeedSettings, suffixes=("",)) -> DataFrame:
-    """One row per (employee_no, check_date) with per-company history counts and
-    hours and per-code deduction counts and amounts, hours and amounts in
-    hundredths (decomposable sums/counts, so batch plans combine map-side and
-    streams keep them as state)."""
-    comps, codes = settings.companies, settings.feed_codes
+def aggregate_as_written(lines: DataFrame, settings: FeedSettings) -> DataFrame:
+    """One row per (employee_no, check_date): line counts (h_, n_, own_ columns)
+    and sums of hours and amounts in hundredths (hh_, d_ columns, 0 when none).
+    Counts and sums are decomposable, so batch plans combine map-side and
+    streams keep them as state."""
     aggs = []
-    for x in suffixes:
-        aggs += [*[F.count(f"h_{c}{x}").alias(f"h_{c}{x}") for c in comps],
-                 *[F.coalesce(F.sum(f"hh_{c}{x}"), F.lit(0)).alias(f"hh_{c}{x}") for c in comps],
-                 *[F.count(f"n_{k}{x}").alias(f"n_{k}{x}") for k in codes],
-                 *[F.coalesce(F.sum(f"d_{k}{x}"), F.lit(0)).alias(f"d_{k}{x}") for k in codes],
-                 *[F.count(f"own_{c}{x}").alias(f"own_{c}{x}") for c in comps]]
+    for c in lines.columns:
+        if c in ("employee_no", "check_date"):
+            continue
+        if c.startswith(("hh_", "d_")):
+            aggs.append(F.coalesce(F.sum(c), F.lit(0)).alias(c))
+        else:
+            aggs.append(F.count(c).alias(c))
     return lines.groupBy("employee_no", "check_date").agg(*aggs)
 
 
@@ -148,13 +151,39 @@ def checks_as_written_sent_and_current(history: DataFrame, deductions: DataFrame
     folder: column pruning would otherwise give each version its own scan."""
     lines = as_written_lines(history, deductions, settings, lo, hi, posted_before)
     shared_dir(lines.sparkSession)
-    per_date = aggregate_as_written(lines, settings, suffixes=("", "_sent")).checkpoint()
+    per_date = aggregate_as_written(lines, settings).checkpoint()
     measures = [c for c in per_date.columns if c not in ("employee_no", "check_date") and not c.endswith("_sent")]
     current = per_date.select("employee_no", "check_date", *measures)
     sent = per_date.select("employee_no", "check_date", *[F.col(f"{c}_sent").alias(c) for c in measures])
     return per_company_checks(sent, settings), per_company_checks(current, settings)
 
 
+def corrected_from_aggregate(per_date: DataFrame, settings: FeedSettings) -> DataFrame:
+    """Corrected per-check measures (one row per plan company with history that
+    date) from an aggregate built with `company_amounts=True`."""
+    comps, codes = settings.companies, settings.feed_codes
+    per_company = F.inline(F.array(*[
+        F.struct(F.lit(c).alias("company_no"), F.col(f"h_{c}").alias("history_lines"),
+                 F.col(f"hh_{c}").alias("check_hours"),
+                 *[F.col(f"n_{k}_{c}").alias(f"n_{k}") for k in codes],
+                 *[F.col(f"d_{k}_{c}").alias(f"d_{k}") for k in codes])
+        for c in comps]))
+    matched = sum((F.col(f"n_{k}") for k in codes), F.lit(0)).cast("long")
+    return (per_date.select("employee_no", "check_date", per_company)
+            .withColumn("matched_lines", matched)
+            .where(F.col("history_lines") > 0))
+
+
+def checks_written_and_corrected(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
+                                 lo, hi) -> tuple[DataFrame, DataFrame]:
+    """As-written and corrected per-check measures from one scan and one
+    aggregation (checkpointed, so both feeds read it instead of rescanning)."""
+    lines = as_written_lines(history, deductions, settings, lo, hi, company_amounts=True)
+    shared_dir(lines.sparkSession)
+    per_date = aggregate_as_written(lines, settings).checkpoint()
+    return per_company_checks(per_date, settings), corrected_from_aggregate(per_date, settings)
+
+
 def checks_as_written(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                       lo, hi) -> DataFrame:
     """Per (company, employee, check date) for lo..hi, the as-written join measures:
@@ -201,13 +230,16 @@ def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSetti
     run_date, history_lines, matched_lines, foreign_lines, period_hours,
     ytd_hours (before the salaried override), cont_amount and loan_pmt.
 
-    `checks` may carry precomputed as-written per-check measures (for instance
-    kept current by a stream); the date range is then applied to them."""
+    `checks` may carry precomputed per-check measures of the chosen mode (for
+    instance kept current by a stream); the date range is then applied to them."""
     first, last = _range(first_run, last_run, settings)
     lo, hi = first.year_start, last.window_end
     cont, loan = settings.contribution_codes, settings.loan_codes
     if corrected:
-        checks = checks_corrected(history, deductions, settings, lo, hi, first.window_start)
+        if checks is None:
+            checks = checks_corrected(history, deductions, settings, lo, hi, first.window_start)
+        else:
+            checks = checks.where(F.col("check_date").between(F.lit(lo), F.lit(hi)))
         ytd_term = F.col("check_hours")
         period = F.nullif(F.col("check_hours"), F.lit(0))
         money = F.lit(1)
