@@ -3,12 +3,13 @@ extracts, an idempotent changelog sink for update-mode aggregates, and a
 runner that drains the available input and stops.
 
 Exactly-once. File sinks commit through their own metadata log. Update-mode
-aggregates are written by `foreachBatch` into `<table>/batch_id=<n>/` with
-overwrite, so a micro-batch replayed after a failure rewrites the same folder
-instead of adding rows; the checkpoint (offsets plus state) lets a restarted
-query resume at the first uncommitted batch. The current table is the latest
-version of each key across batches, read back with one distributed
-`groupBy(...).agg(max_by(...))`.
+aggregates are written by `foreachBatch` into `<table>/delta/batch_id=<n>/`
+with overwrite, so a micro-batch replayed after a failure rewrites the same
+folder instead of adding rows; the checkpoint (offsets plus state) lets a
+restarted query resume at the first uncommitted batch. The current table is
+the latest version of each key, read back with one distributed
+`groupBy(...).agg(max_by(...))` over the newest snapshot and the deltas after
+it; snapshots are written every few batches so reads stay bounded.
 """
 
 from __future__ import annotations
@@ -37,20 +38,46 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
-def changelog_writer(table_path: str):
-    """foreachBatch function writing each micro-batch's updated rows to its own
-    batch folder (overwrite: a replayed batch replaces, never duplicates)."""
+SNAPSHOT_EVERY = 20
+
+
+def _hadoop_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numeric suffixes of the sub-folders of `path` named `<prefix><n>`."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(base)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def changelog_writer(table_path: str, keys: list[str] | None = None, snapshot_every: int = SNAPSHOT_EVERY):
+    """foreachBatch function writing each micro-batch's updated rows to
+    `<table>/delta/batch_id=<n>` (overwrite: a replayed batch replaces, never
+    duplicates). With `keys`, every `snapshot_every` batches it also writes the
+    current table to `<table>/snapshot/batch_id=<n>`, so reads never merge more
+    than `snapshot_every` deltas however long the stream runs."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table_path}/delta/batch_id={batch_id}")
+        if keys is not None and batch_id > 0 and batch_id % snapshot_every == 0:
+            current = read_changelog(batch.sparkSession, table_path, keys)
+            current.write.mode("overwrite").parquet(f"{table_path}/snapshot/batch_id={batch_id}")
     return write
 
 
 def read_changelog(spark: SparkSession, table_path: str, keys: list[str], schema=None) -> DataFrame:
-    """The current table: for every key, its row from the latest batch."""
+    """The current table: for every key, its row from the latest batch, read
+    from the newest snapshot plus the deltas written after it."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    log = reader.parquet(table_path)
+    snapshots = _hadoop_dirs(spark, f"{table_path}/snapshot", "batch_id=")
+    log = reader.parquet(f"{table_path}/delta")
+    if snapshots:
+        last = snapshots[-1]
+        base = spark.read.parquet(f"{table_path}/snapshot/batch_id={last}").withColumn("batch_id", F.lit(last))
+        log = log.where(F.col("batch_id") > last).unionByName(base.select(*log.columns))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("row")
     return log.groupBy(*keys).agg(latest).select(*keys, "row.*")

@@ -36,8 +36,8 @@ def start_deduction_totals(deductions: DataFrame, out: str, checkpoint: str, ava
     totals = (deductions.groupBy(*DEDUCTION_TOTAL_KEYS)
               .agg(F.count(F.lit(1)).alias("lines"), F.sum("ded_amount").cast("decimal(20,2)").alias("amount"),
                    F.max("entered_at").alias("last_entered")))
-    return start(totals, checkpoint, foreach_batch=changelog_writer(out), output_mode="update",
-                 available_now=available_now)
+    return start(totals, checkpoint, foreach_batch=changelog_writer(out, DEDUCTION_TOTAL_KEYS),
+                 output_mode="update", available_now=available_now)
 
 
 def read_deduction_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -56,7 +56,7 @@ def start_ytd_hours(history: DataFrame, out: str, checkpoint: str, available_now
               .groupBy(*YTD_KEYS)
               .agg(F.coalesce(F.sum(hours), F.lit(0)).cast("decimal(20,2)").alias("hours"),
                    F.count(F.lit(1)).alias("lines"), F.count(F.when(hours.isNull(), F.lit(1))).alias("null_lines")))
-    return start(totals, checkpoint, foreach_batch=changelog_writer(out), output_mode="update",
+    return start(totals, checkpoint, foreach_batch=changelog_writer(out, YTD_KEYS), output_mode="update",
                  available_now=available_now)
 
 
@@ -130,7 +130,7 @@ def start_feed_weekly(history: DataFrame, deductions: DataFrame, master: DataFra
     measures = aggregate_as_written(lines, settings)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changelog_writer(f"{out}/measures")(batch, batch_id)
+        changelog_writer(f"{out}/measures", AGG_KEYS)(batch, batch_id)
         current = read_changelog(batch.sparkSession, f"{out}/measures", AGG_KEYS)
         checks = per_company_checks(current, settings)
         feed = feed_rows(master, None, None, settings, run, run, checks=checks).select(*WEEKLY_COLUMNS)

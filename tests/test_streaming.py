@@ -128,3 +128,15 @@ def test_stream_weekly_hours_watermarked(spark, work_dir):
     assert weeks[(dt.date(2021, 8, 1), dt.date(2021, 8, 7))] == (16.0, 2)
     assert weeks[(dt.date(2021, 8, 8), dt.date(2021, 8, 14))] == (7.0, 2)
     assert (dt.date(2021, 9, 19), dt.date(2021, 9, 25)) not in weeks
+
+
+def test_changelog_snapshots_keep_the_latest_rows(spark, work_dir):
+    """Made-up updates over 7 batches with a snapshot every 3 batches."""
+    from payfeed.streaming.core import changelog_writer, read_changelog
+    write = changelog_writer(f"{work_dir}/table", ["k"], snapshot_every=3)
+    for batch_id in range(7):
+        rows = [(k, batch_id * 10 + k) for k in range(3) if (k + batch_id) % 2 == 0]
+        write(spark.createDataFrame(rows, "k int, v int"), batch_id)
+    got = {r.k: r.v for r in read_changelog(spark, f"{work_dir}/table", ["k"]).collect()}
+    assert got == {0: 60, 1: 51, 2: 62}
+    assert sorted(os.listdir(f"{work_dir}/table/snapshot")) == ["batch_id=3", "batch_id=6"]
