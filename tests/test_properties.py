@@ -45,3 +45,16 @@ def test_corrected_amounts_equal_source_totals(payroll):
     want = source.agg(F.coalesce(F.sum("ded_amount"), F.lit(0))).collect()[0][0]
     got = feed.agg(F.sum("ContAmount1")).collect()[0][0]
     assert got == want
+
+
+def test_as_of_after_every_posting_equals_current_feed(spark, payroll):
+    import datetime as dt
+    from payfeed.plans import reporting
+    p = payroll
+    s = default_settings()
+    late = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    as_of = reporting.feed_weekly_as_of(p.master, p.history, p.deductions, s, RUN, late)
+    now = weekly_feed.feed_weekly(p.master, p.history, p.deductions, s, RUN)
+    assert as_of.exceptAll(now).count() == 0 and now.exceptAll(as_of).count() == 0
+    early = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+    assert reporting.feed_weekly_as_of(p.master, p.history, p.deductions, s, RUN, early).count() == 0
