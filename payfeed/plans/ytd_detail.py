@@ -85,8 +85,12 @@ def feed_ytd_detail(master: DataFrame, history: DataFrame, deductions: DataFrame
                     & F.col("check_date").between(F.lit(cal.year_start), F.lit(cal.window_end)))
              .select(*EMPLOYEE_KEY, "check_date", line_hours().alias("period_hours")))
     header = header_with_keys(master, settings, ssn="raw")
-    rows = join_hours_totals(lines.join(header, EMPLOYEE_KEY, "inner"), ytd, annual).join(
-        groups, EMPLOYEE_KEY, "inner")
+    # The selective side first: only employees with both a contribution and a
+    # loan group in the window, with their totals and header. The year-to-date
+    # lines then meet one small side, which AQE can broadcast when it measures
+    # it small, instead of passing through four shuffled joins.
+    per_employee = join_hours_totals(groups, ytd, annual).join(header, EMPLOYEE_KEY, "inner")
+    rows = lines.join(per_employee, EMPLOYEE_KEY, "inner")
     values = {_HEADER_RENAMES[c]: F.col(c) for c in _HEADER_RENAMES}
     values.update({
         "PERIOD": date_key(F.col("check_date")),

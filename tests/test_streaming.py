@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from payfeed import jobs
 from payfeed.plans import quality
-from payfeed.settings import default_settings
 from payfeed.sources.readers import read_table
 
 
