@@ -21,8 +21,11 @@ def duckdb_connection(source_dir: str):
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(source_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
