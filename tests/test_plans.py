@@ -47,3 +47,21 @@ def test_feed_plan_shape(spark, data_dir):
 def test_top_k_limits_before_shuffle(spark, data_dir):
     plan = jobs.top_contributors(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_large_master_shuffles_only_itself(spark, data_dir):
+    """When the master is too large to broadcast, the per-check rows keep the
+    (company, employee) partitioning of the year-to-date window for the join:
+    three shuffles in all (lines aggregate, rows repartition, master side)."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.feed_weekly(spark, f"{data_dir}/sf0.01")
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    keys = sorted(re.sub(r"#\d+L?", "", s).rsplit(",", 1)[0] for s in shuffles)
+    assert keys == ["company_no, employee_no", "company_no, employee_no", "employee_no, check_date"], plan
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
