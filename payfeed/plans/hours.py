@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payfeed.functions.calendar import ReportCalendar, week_ending
-from payfeed.functions.scalars import line_hours
+from payfeed.functions.scalars import from_cents, line_hours, to_cents
 from payfeed.operators.aggregates import agg_hours
 from payfeed.settings import FeedSettings
 
@@ -140,7 +140,7 @@ def trailing_year_hours_by_week(history: DataFrame, settings: FeedSettings, firs
     """
     first = ReportCalendar.for_run(first_run, settings)
     last = ReportCalendar.for_run(last_run, settings)
-    hours = line_hours()
+    hours = to_cents(line_hours())
     end = week_ending(F.col("check_date"), settings.lag_days)
     full_weeks = settings.trailing_days // 7  # whole weeks end at E, E-7, ..., E-7*(full_weeks-1)
     tail = F.datediff(end, F.col("check_date")) <= settings.trailing_days - 7 * full_weeks
@@ -165,7 +165,7 @@ def trailing_year_hours_by_week(history: DataFrame, settings: FeedSettings, firs
                  F.sum(_pick("full_lines", "tail_lines")).alias("lines"))
             .where(F.col("lines") > 0)
             .select("run_date", *KEY,
-                    F.when(F.col("valid") > 0, F.col("hours")).cast("decimal(18,2)").alias("hours")))
+                    F.when(F.col("valid") > 0, from_cents("hours")).alias("hours")))
 
 
 def _pick(full: str, part: str):
