@@ -64,6 +64,12 @@ def from_cents(c, precision: int = 18) -> Column:
     return (col(c).cast("decimal(38,0)") / F.lit(100)).cast(f"decimal({precision},2)")
 
 
+def sum_cents(c, precision: int = 20) -> Column:
+    """Sum of a two-decimal column computed in exact hundredths (long arithmetic);
+    NULL when nothing contributes, like `sum`."""
+    return from_cents(F.sum(to_cents(c)), precision)
+
+
 def money(c, precision: int = 18) -> Column:
     return col(c).cast(f"decimal({precision},2)")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from payfeed.functions.calendar import ReportCalendar, reporting_run
 from payfeed.functions.scalars import line_hours
 from payfeed.operators.aggregates import agg_contribution_totals, agg_loan_totals, code_sum
-from payfeed.functions.scalars import eligibility
+from payfeed.functions.scalars import eligibility, sum_cents
 from payfeed.plans.catalogue import small_side, with_category
 from payfeed.settings import FeedSettings
 
@@ -152,7 +152,7 @@ def check_deduction_summary(deductions: DataFrame, codes: DataFrame) -> DataFram
     lines = with_category(deductions, codes)
     amount = F.col("ded_amount")
     return (lines.groupBy(*KEY, "check_date")
-            .agg(*[F.coalesce(F.sum(F.when(F.col("category") == cat, amount)), F.lit(0)).cast(AMOUNT).alias(name)
+            .agg(*[F.coalesce(sum_cents(F.when(F.col("category") == cat, amount)), F.lit(0)).cast(AMOUNT).alias(name)
                    for cat, name in CATEGORY_COLUMNS],
                  F.count(F.lit(1)).alias("lines"), F.count(F.when(amount.isNull(), F.lit(1))).alias("null_lines")))
 
@@ -171,10 +171,12 @@ def annual_employee_summary(history: DataFrame, deductions: DataFrame, settings:
     return (hist.unionByName(ded, allowMissingColumns=True)
             .groupBy(*KEY, "year")
             .agg(F.countDistinct("paid_date").alias("checks"),
-                 F.coalesce(F.sum("hours"), F.lit(0)).cast(AMOUNT).alias("hours"),
-                 *[code_sum(code, [c], amount).cast(AMOUNT).alias(f"c{c}") for c in named],
-                 code_sum(code, settings.loan_codes, amount).cast(AMOUNT).alias("loans"),
-                 F.coalesce(F.sum(F.when(code.isNotNull() & ~code.isin(listed), amount)), F.lit(0))
+                 F.coalesce(sum_cents("hours"), F.lit(0)).cast(AMOUNT).alias("hours"),
+                 *[F.coalesce(sum_cents(F.when(code == c, amount)), F.lit(0)).cast(AMOUNT).alias(f"c{c}")
+                   for c in named],
+                 F.coalesce(sum_cents(F.when(code.isin(list(settings.loan_codes)), amount)), F.lit(0))
+                 .cast(AMOUNT).alias("loans"),
+                 F.coalesce(sum_cents(F.when(code.isNotNull() & ~code.isin(listed), amount)), F.lit(0))
                  .cast(AMOUNT).alias("other")))
 
 
