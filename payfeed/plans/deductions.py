@@ -103,7 +103,7 @@ def deduction_rollup(deductions: DataFrame, codes: DataFrame) -> DataFrame:
     level = (F.grouping("year") + F.grouping("company_no") + F.grouping("category")).cast("int")
     return (lines.rollup("year", "company_no", "category")
             .agg(level.alias("level"), F.count(F.lit(1)).alias("lines"),
-                 F.coalesce(F.sum("ded_amount"), F.lit(0)).cast("decimal(28,2)").alias("amount")))
+                 F.coalesce(sum_cents("ded_amount", 28), F.lit(0)).cast("decimal(28,2)").alias("amount")))
 
 
 def approx_distinct_contributors(deductions: DataFrame, settings: FeedSettings, rsd: float = 0.01) -> DataFrame:
@@ -119,8 +119,8 @@ def reversal_deductions(deductions: DataFrame) -> DataFrame:
     """Checks with a reversed deduction: gross, reversed and net per code."""
     amount = F.col("ded_amount")
     return (deductions.groupBy(*KEY, "check_date", "ded_no")
-            .agg(F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).alias("gross"),
-                 F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0)).alias("reversed"),
+            .agg(F.coalesce(sum_cents(F.when(amount > 0, amount)), F.lit(0)).alias("gross"),
+                 F.coalesce(sum_cents(F.when(amount < 0, amount)), F.lit(0)).alias("reversed"),
                  F.count(F.lit(1)).alias("lines"), F.count(F.when(amount < 0, F.lit(1))).alias("negatives"),
                  F.max("entered_at").alias("last_entered"))
             .where(F.col("negatives") > 0)
