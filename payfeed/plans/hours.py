@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payfeed.functions.calendar import ReportCalendar, week_ending
-from payfeed.functions.scalars import from_cents, line_hours, to_cents
+from payfeed.functions.scalars import from_cents, line_hours, sum_cents, to_cents
 from payfeed.operators.aggregates import agg_hours
 from payfeed.settings import FeedSettings
 
@@ -63,9 +63,9 @@ def first_master_dept(master: DataFrame) -> DataFrame:
 
 def monthly_department_hours(master: DataFrame, history: DataFrame) -> DataFrame:
     lines = history.join(first_master_dept(master), KEY, "inner")
-    reg = F.coalesce(F.sum("reg_hours"), F.lit(0))
-    ovt = F.coalesce(F.sum("ovt_hours"), F.lit(0))
-    oth = F.coalesce(F.sum("oth_hours"), F.lit(0))
+    reg = F.coalesce(sum_cents("reg_hours"), F.lit(0))
+    ovt = F.coalesce(sum_cents("ovt_hours"), F.lit(0))
+    oth = F.coalesce(sum_cents("oth_hours"), F.lit(0))
     out = (lines.groupBy("company_no", "dept_no", F.trunc("check_date", "month").alias("month"))
            .agg(F.countDistinct("employee_no").alias("employees"),
                 reg.cast("decimal(20,2)").alias("reg"), ovt.cast("decimal(20,2)").alias("ovt"),

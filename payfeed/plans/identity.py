@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payfeed.functions.scalars import line_hours
+from payfeed.functions.scalars import from_cents, line_hours, to_cents
 from payfeed.session import shared_dir
 
 KEY = ["company_no", "employee_no"]
@@ -83,11 +83,10 @@ def person_ytd_totals(master: DataFrame, history: DataFrame, deductions: DataFra
     code, amount = F.col("ded_no"), F.col("ded_amount")
     per_key = (hist.unionByName(ded, allowMissingColumns=True)
                .groupBy(*KEY, "year")
-               .agg(F.sum("hours").alias("hours"),
-                    F.sum(F.when(code.isin(list(contribution_codes)), amount)).alias("contributions"),
-                    F.sum(F.when(code.isin(list(loan_codes)), amount)).alias("loans")))
+               .agg(F.sum(to_cents("hours")).alias("hours"),
+                    F.sum(to_cents(F.when(code.isin(list(contribution_codes)), amount))).alias("contributions"),
+                    F.sum(to_cents(F.when(code.isin(list(loan_codes)), amount))).alias("loans")))
     return (per_key.join(key_cluster, KEY, "inner")
             .groupBy("cluster_id", "year")
-            .agg(F.coalesce(F.sum("hours"), F.lit(0)).cast(AMOUNT).alias("hours"),
-                 F.coalesce(F.sum("contributions"), F.lit(0)).cast(AMOUNT).alias("contributions"),
-                 F.coalesce(F.sum("loans"), F.lit(0)).cast(AMOUNT).alias("loans")))
+            .agg(*[from_cents(F.coalesce(F.sum(c), F.lit(0)), 20).alias(c)
+                   for c in ("hours", "contributions", "loans")]))
