@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payfeed.functions.calendar import as_date, week_ending
-from payfeed.functions.scalars import line_hours
+from payfeed.functions.scalars import line_hours, sum_cents
 from payfeed.plans.hours import first_master_dept
 from payfeed.settings import FeedSettings
 
@@ -26,11 +26,12 @@ def check_features(history: DataFrame, deductions: DataFrame, settings: FeedSett
     deduction totals and paid hours."""
     code, amount = F.col("ded_no"), F.col("ded_amount")
     ded = (deductions.groupBy(*KEY, "check_date")
-           .agg(F.coalesce(F.sum(F.when(code.isin(list(settings.contribution_codes)), amount)), F.lit(0))
+           .agg(F.coalesce(sum_cents(F.when(code.isin(list(settings.contribution_codes)), amount)), F.lit(0))
                 .alias("contribution"),
-                F.coalesce(F.sum(F.when(code.isin(list(settings.loan_codes)), amount)), F.lit(0)).alias("loan"),
-                F.coalesce(F.sum(F.when(~code.isin(list(settings.feed_codes)), amount)), F.lit(0)).alias("other")))
-    hist = history.groupBy(*KEY, "check_date").agg(F.coalesce(F.sum(line_hours()), F.lit(0)).alias("hours"))
+                F.coalesce(sum_cents(F.when(code.isin(list(settings.loan_codes)), amount)), F.lit(0)).alias("loan"),
+                F.coalesce(sum_cents(F.when(~code.isin(list(settings.feed_codes)), amount)), F.lit(0))
+                .alias("other")))
+    hist = history.groupBy(*KEY, "check_date").agg(F.coalesce(sum_cents(line_hours()), F.lit(0)).alias("hours"))
     return (ded.join(hist, [*KEY, "check_date"], "full")
             .select(*KEY, "check_date", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in FEATURES]))
 
