@@ -1,153 +1,100 @@
 """Byte-level BPE encoding and decoding with the ranks of a public tokenizer.
 
-Texts are split into words by the tokenizer's pattern. A word outside the
-vocabulary starts as an array of single-byte tokens, and a fold merges the
-neighbours with the lowest rank until none can merge. The ranks are a literal
-in the plan: a table from two neighbouring token ids to the id of their merge.
-
-Most words of a text are frequent ones. The most frequent distinct words of
-the corpus are encoded once and looked up; every other word is folded in
-place. Either way gives the same ids, so their number only affects speed.
-Decoding puts the bytes of the tokens together.
+Texts are split into words by the tokenizer's pattern. A distinct word is
+encoded once per worker: it starts as single bytes, and the neighbours whose
+joined bytes have the lowest rank are merged until none has one. Decoding puts
+the bytes of the tokens together.
+
+Token ids are packed as little-endian unsigned 32-bit integers, the form in
+which training reads them.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-SPACE = r"\t-\r \x85\xA0  -     　"
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|["
-           + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + "]+")
-NO_MERGE = 1 << 16
-GROUPS, SLOTS, STRIDE = 65521, 1048573, 611953  # primes
-
-
-class ByteBpe:
-    """Column functions for one rank file (a line per token: base64 bytes, rank)."""
-
-    def __init__(self, spark: SparkSession, rank_file: str):
-        lines = spark.read.text(rank_file).where("value <> ''").collect()
-        self.tokens = [b""] * len(lines)
-        for token, rank in (row.value.split() for row in lines):
-            self.tokens[int(rank)] = base64.b64decode(token)
-        self.ranks = {token: rank for rank, token in enumerate(self.tokens)}
-        shifts, merges = self._merge_table()
-        byte_ids = _longs([self.ranks[bytes([b])] for b in range(256)])
-        self._tables = [shifts.alias("shifts"), merges.alias("merges"), byte_ids.alias("byte_ids")]
-        self._token_hex = F.split(F.lit(",".join(t.hex() for t in self.tokens)), ",")
-
-    def _merge_table(self) -> tuple[Column, Column]:
-        """Every way to put a token together from two others, by the pair's ids.
-
-        A pair's key leads to a shift of its group, and key plus shift to the
-        pair's own slot, so a lookup reads two array elements."""
-        groups: dict[int, list[tuple[int, int]]] = {}
-        for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    key = left * 65536 + right
-                    groups.setdefault(key % GROUPS, []).append((key, rank))
-        shifts, slots = [0] * GROUPS, [-1] * SLOTS
-        for group in sorted(groups, key=lambda g: (-len(groups[g]), g)):
-            keys = [key for key, _ in groups[group]]
-            shift = 0
-            while any(slots[(key + shift) % SLOTS] >= 0 for key in keys):
-                shift = (shift + STRIDE) % SLOTS
-            shifts[group] = shift
-            for key, rank in groups[group]:
-                slots[(key + shift) % SLOTS] = key * 65536 + rank
-        return _longs(shifts), _longs(slots)
-
-    @staticmethod
-    def _merged(tables: Column, left: Column, right: Column) -> Column:
-        """The merge's id, or a number of NO_MERGE or more (negative slots are empty)."""
-        key = left * 65536 + right
-        slot = F.get(tables["merges"], ((key + F.get(tables["shifts"], (key % GROUPS).cast("int"))) % SLOTS).cast("int"))
-        other = slot.bitwiseXOR(key * 65536)
-        return F.when(other >= 0, other).otherwise(NO_MERGE)
-
-    def fold(self, word: Column) -> Column:
-        """Ids of a word by merging, lowest rank first and leftmost among equals."""
-        return F.transform(F.array(F.struct(*self._tables)), lambda t: self._fold(t, word))[0]
-
-    def _fold(self, tables: Column, word: Column) -> Column:
-        merged = lambda left, right: self._merged(tables, left, right)
-        letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        ids = F.transform(letters, lambda c: F.get(tables["byte_ids"], F.ascii(c)))
-        pairs = lambda x: F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x)), merged)
-        start = F.transform(F.array(ids), lambda x: F.struct(x.alias("ids"), pairs(x).alias("ranks")))[0]
-
-        def merge(state: Column, _: Column) -> Column:
-            ids, ranks = state["ids"], state["ranks"]
-
-            def at(found: Column) -> Column:
-                best, p = found["best"], found["p"]
-                before = F.when(p > 1, F.array(merged(F.get(ids, p - 2), best))).otherwise(F.array().cast("array<bigint>"))
-                after = F.when(p < F.size(ranks), F.array(merged(best, F.get(ids, p + 1)))).otherwise(
-                    F.array().cast("array<bigint>"))
-                return F.struct(
-                    F.concat(F.slice(ids, 1, p - 1), F.array(best), F.slice(ids, p + 2, F.size(ids))).alias("ids"),
-                    F.concat(F.slice(ranks, 1, F.greatest(p - 2, F.lit(0))), before, after,
-                             F.slice(ranks, p + 2, F.size(ids))).alias("ranks"))
-
-            lowest = F.array_min(ranks)
-            found = F.transform(F.array(lowest), lambda m: F.struct(m.alias("best"), F.array_position(ranks, m).cast("int").alias("p")))
-            return F.when(lowest < NO_MERGE, F.transform(found, at)[0]).otherwise(state)
-
-        steps = F.sequence(F.lit(1), F.greatest(F.octet_length(word), F.lit(1)))
-        return F.aggregate(steps, start, merge, lambda s: s["ids"].cast("array<int>"))
-
-    def encode(self, docs: DataFrame, text_col: str = "text", frequent: int = 150_000) -> DataFrame:
-        """`docs` with a column `token_ids` (array of int); empty for null and empty texts.
-
-        `frequent` bounds the number of distinct words that are encoded ahead."""
-        words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PATTERN), F.lit(0))
-        common = docs.select(F.explode(words).alias("word")).groupBy("word").count().orderBy(
-            F.desc("count"), "word").limit(frequent)
-        known = {row.word: row.ids for row in common.select("word", self.fold(F.col("word")).alias("ids")).collect()}
-        # A word that is a token by itself is that token, even where merges would end elsewhere.
-        known |= {token.decode(): [rank] for rank, token in enumerate(self.tokens) if _is_text(token)}
-        table, buckets = _lookup(known)
-
-        def ids(tables: Column) -> Column:
-            find = lambda w: F.try_element_at(
-                F.get(tables["known"], F.xxhash64(w).bitwiseAND(F.lit(buckets - 1)).cast("int")), w)
-            return F.flatten(F.transform(words, lambda w: F.coalesce(find(w), self._fold(tables, w))))
-
-        return docs.withColumn("token_ids", F.transform(F.array(F.struct(*self._tables, table.alias("known"))), ids)[0])
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that the tokens stand for."""
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self._token_hex, i)), ""))
-
-
-def packed_ids(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers; ids are below 65,536."""
-    codes = F.split(F.lit(",".join(i.to_bytes(4, "little").hex() for i in range(NO_MERGE))), ",")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(codes, i)), ""))
-
-
-def _longs(values: list[int]) -> Column:
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-
-
-def _is_text(token: bytes) -> bool:
-    try:
-        return bool(token.decode())
-    except UnicodeDecodeError:
-        return False
-
-
-def _lookup(known: dict[str, list[int]]) -> tuple[Column, int]:
-    """Words and their ids as a literal array of small maps, by the word's hash."""
-    buckets = 1 << max(len(known), 2).bit_length()
-    maps: list[dict[str, list[int]]] = [{} for _ in range(buckets)]
-    for word, ids in known.items():
-        maps[xxhash.xxh64_intdigest(word.encode(), 42) & (buckets - 1)][word] = ids
-    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,array<int>>>"), buckets
+import heapq
+
+import numpy as np
+import regex
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from payfeed.llm.arrow import append_columns
+
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+REMEMBERED = 300_000
+
+
+def read_ranks(spark: SparkSession, rank_file: str) -> dict[bytes, int]:
+    """Token bytes and their rank, from a file with a base64 token and a rank per line."""
+    lines = (row.value.split() for row in spark.read.text(rank_file).collect())
+    return {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
+
+
+def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of a word by merging neighbours, lowest rank first and leftmost among equals.
+
+    Takes n log n steps, so a word as long as a text is no burden."""
+    if word in ranks:
+        return [ranks[word]]
+    end = list(range(1, len(word) + 1))  # of the part that starts here; 0 once it is merged
+    start = list(range(-1, len(word)))  # of the part that ends before this place
+    open_ = [(ranks[word[i:i + 2]], i, i + 1, i + 2) for i in range(len(word) - 1) if word[i:i + 2] in ranks]
+    heapq.heapify(open_)
+
+    def offer(left: int, right: int) -> None:
+        rank = ranks.get(word[left:end[right]])
+        if rank is not None:
+            heapq.heappush(open_, (rank, left, right, end[right]))
+
+    while open_:
+        _, left, right, stop = heapq.heappop(open_)
+        if end[left] != right or end[right] != stop:
+            continue
+        end[left], end[right], start[stop] = stop, 0, left
+        if left:
+            offer(start[left], left)
+        if stop < len(word):
+            offer(left, stop)
+    ids, at = [], 0
+    while at < len(word):
+        ids.append(ranks[word[at:end[at]]])
+        at = end[at]
+    return ids
+
+
+class _Words(dict):
+    """Packed ids by word, worked out when first asked for; forgets all when full."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+
+    def __missing__(self, word: str) -> bytes:
+        packed = np.array(fold_merges(word.encode("utf-8", "surrogatepass"), self.ranks), "<u4").tobytes()
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) < 100:
+            self[word] = packed
+        return packed
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """`docs` with a binary column `tokens`; empty for null and empty texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def encoder():
+        words, split = _Words(shared.value), regex.compile(PATTERN).findall
+        return lambda text: (b"".join(map(words.__getitem__, split(text or ""))),)
+
+    return append_columns(docs, text_col, T.StructType([T.StructField("tokens", T.BinaryType())]), encoder)
+
+
+def decode(docs: DataFrame, ranks: dict[bytes, int], tokens_col: str = "tokens") -> DataFrame:
+    """`docs` with a binary column `decoded`, the UTF-8 text that the tokens stand for."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def decoder():
+        pieces = {rank: token for token, rank in shared.value.items()}
+        return lambda tokens: (b"".join(map(pieces.__getitem__, np.frombuffer(tokens or b"", "<u4").tolist())),)
+
+    return append_columns(docs, tokens_col, T.StructType([T.StructField("decoded", T.BinaryType())]), decoder)

@@ -43,11 +43,11 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 
 
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    codec = bpe.ByteBpe(docs.sparkSession, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    ids = F.col("token_ids")
-    return codec.encode(docs.select("doc_id", "text")).select(
-        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(bpe.packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"))
+    ranks = bpe.read_ranks(docs.sparkSession, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    encoded = bpe.encode(docs.select("doc_id", "text"), ranks).drop("text")
+    return bpe.decode(encoded, ranks).select(
+        "doc_id", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
