@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import struct
 
 import numpy as np
 import regex
@@ -22,7 +23,9 @@ from pyspark.sql import types as T
 from payfeed.llm.arrow import append_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
+SHORT = 64
+NEVER = 1 << 62
 
 
 def read_ranks(spark: SparkSession, rank_file: str) -> dict[bytes, int]:
@@ -37,6 +40,8 @@ def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     Takes n log n steps, so a word as long as a text is no burden."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) <= SHORT:
+        return _fold_short(word, ranks)
     end = list(range(1, len(word) + 1))  # of the part that starts here; 0 once it is merged
     start = list(range(-1, len(word)))  # of the part that ends before this place
     open_ = [(ranks[word[i:i + 2]], i, i + 1, i + 2) for i in range(len(word) - 1) if word[i:i + 2] in ranks]
@@ -63,6 +68,22 @@ def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def _fold_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same by looking through all neighbours each time, which is faster for a usual word."""
+    rank = ranks.get
+    parts = [word[i:i + 1] for i in range(len(word))]
+    pairs = [rank(word[i:i + 2], NEVER) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) < NEVER:
+        i = pairs.index(lowest)
+        parts[i] += parts.pop(i + 1)
+        del pairs[i]
+        if i:
+            pairs[i - 1] = rank(parts[i - 1] + parts[i], NEVER)
+        if i < len(pairs):
+            pairs[i] = rank(parts[i] + parts[i + 1], NEVER)
+    return [ranks[part] for part in parts]
+
+
 class _Words(dict):
     """Packed ids by word, worked out when first asked for; forgets all when full."""
 
@@ -70,7 +91,8 @@ class _Words(dict):
         self.ranks = ranks
 
     def __missing__(self, word: str) -> bytes:
-        packed = np.array(fold_merges(word.encode("utf-8", "surrogatepass"), self.ranks), "<u4").tobytes()
+        ids = fold_merges(word.encode("utf-8", "surrogatepass"), self.ranks)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= REMEMBERED:
             self.clear()
         if len(word) < 100:
