@@ -3,7 +3,9 @@
 Weekly feeds (feed_weekly, feed_weekly_corrected, feed_weekly_as_of) are
 written as the dated CSV feed under OUT_DIR/period_end=<yyyyMMdd>/;
 feed_weekly_backfill writes one such folder per run date and resumes after a
-stop; feed_encrypted_records writes encrypted Parquet records per period;
+stop, or with replace=true writes all again; feed_encrypted_records needs
+key=<64 hex digits> and writes encrypted Parquet records per period;
+source_validation writes its quarantine and clean tables;
 other jobs write Parquet to OUT_DIR. Parameters are passed as name=value
 (dates as yyyy-mm-dd).
 """
@@ -13,11 +15,10 @@ from __future__ import annotations
 import argparse
 
 from payfeed import jobs
-from payfeed.plans import weekly_feed
+from payfeed.plans import quality, weekly_feed
 from payfeed.session import build_session
-from payfeed.settings import default_settings
 from payfeed.sinks import feed_files
-from payfeed.sources.readers import read_payroll
+from payfeed.sources.readers import read_payroll, read_table
 
 FEEDS = {"feed_weekly", "feed_weekly_corrected", "feed_weekly_as_of"}
 
@@ -39,11 +40,11 @@ def main(argv=None) -> None:
     parser.add_argument("params", nargs="*", help="name=value job parameters")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.params)
-    params = {k: _value(v) for k, v in params.items()}
+    params = {k: bytes.fromhex(v) if k == "key" else _value(v) for k, v in params.items()}
     spark = build_session(f"payfeed-{args.job}")
     if args.job == "feed_weekly_backfill":
         p = read_payroll(spark, args.source_dir)
-        settings = default_settings()
+        settings = jobs.feed_settings(params.get("record_type"), params.get("employer_id"))
 
         corrected = str(params.get("corrected", "false")).lower() == "true"
 
@@ -51,9 +52,17 @@ def main(argv=None) -> None:
             return weekly_feed.feed_backfill(p.master, p.history, p.deductions, settings, first, last, corrected)
 
         written = feed_files.write_backfill(spark, rows, args.out_dir, params.get("first_run", jobs.FIRST_RUN),
-                                            params.get("last_run", jobs.LAST_RUN), settings)
+                                            params.get("last_run", jobs.LAST_RUN), settings,
+                                            restart=str(params.get("replace", "false")).lower() != "true")
         print(f"wrote {len(written)} weekly outputs")
         return
+    if args.job == "feed_encrypted_records" and "key" not in params:
+        parser.error("feed_encrypted_records needs key=<64 hex digits>")
+    if args.job == "source_validation":
+        p = read_payroll(spark, args.source_dir)
+        codes = read_table(spark, args.source_dir, "deduction_codes")
+        quality.write_validated(p.master, p.history, p.deductions, codes, args.out_dir).show(100, truncate=False)
+        return
     df = getattr(jobs, args.job)(spark, args.source_dir, **params)
     if args.job in FEEDS:
         print(feed_files.write_period_feed(df, args.out_dir, params.get("run_date", jobs.RUN_DATE)))

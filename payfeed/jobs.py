@@ -27,7 +27,7 @@ LAST_RUN = "2021-12-27"
 DEMO_RECORD_KEY = bytes(range(32))
 
 
-def _settings(record_type: str | None, employer_id: int | None) -> FeedSettings:
+def feed_settings(record_type: str | None, employer_id: int | None) -> FeedSettings:
     base = default_settings()
     return base.with_(record_type=record_type or base.record_type, employer_id=employer_id or base.employer_id)
 
@@ -37,34 +37,34 @@ def _settings(record_type: str | None, employer_id: int | None) -> FeedSettings:
 def feed_weekly(spark: SparkSession, source_dir: str, run_date=RUN_DATE, record_type=None,
                 employer_id=None) -> DataFrame:
     p = read_payroll(spark, source_dir)
-    return weekly_feed.feed_weekly(p.master, p.history, p.deductions, _settings(record_type, employer_id), run_date)
+    return weekly_feed.feed_weekly(p.master, p.history, p.deductions, feed_settings(record_type, employer_id), run_date)
 
 
 def feed_weekly_corrected(spark: SparkSession, source_dir: str, run_date=RUN_DATE, record_type=None,
                           employer_id=None) -> DataFrame:
     p = read_payroll(spark, source_dir)
-    return weekly_feed.feed_weekly(p.master, p.history, p.deductions, _settings(record_type, employer_id), run_date,
+    return weekly_feed.feed_weekly(p.master, p.history, p.deductions, feed_settings(record_type, employer_id), run_date,
                                    corrected=True)
 
 
 def feed_ytd_detail(spark: SparkSession, source_dir: str, run_date=RUN_DATE, record_type=None,
                     employer_id=None) -> DataFrame:
     p = read_payroll(spark, source_dir)
-    return ytd_detail.feed_ytd_detail(p.master, p.history, p.deductions, _settings(record_type, employer_id),
+    return ytd_detail.feed_ytd_detail(p.master, p.history, p.deductions, feed_settings(record_type, employer_id),
                                       run_date)
 
 
 def feed_weekly_backfill(spark: SparkSession, source_dir: str, first_run=FIRST_RUN, last_run=LAST_RUN,
                          record_type=None, employer_id=None, corrected: bool = False) -> DataFrame:
     p = read_payroll(spark, source_dir)
-    return weekly_feed.feed_backfill(p.master, p.history, p.deductions, _settings(record_type, employer_id),
+    return weekly_feed.feed_backfill(p.master, p.history, p.deductions, feed_settings(record_type, employer_id),
                                      first_run, last_run, corrected)
 
 
 def feed_weekly_as_of(spark: SparkSession, source_dir: str, run_date=RUN_DATE, cutoff: dt.datetime | None = None,
                       record_type=None, employer_id=None) -> DataFrame:
     p = read_payroll(spark, source_dir)
-    return reporting.feed_weekly_as_of(p.master, p.history, p.deductions, _settings(record_type, employer_id),
+    return reporting.feed_weekly_as_of(p.master, p.history, p.deductions, feed_settings(record_type, employer_id),
                                        run_date, cutoff)
 
 
@@ -82,13 +82,13 @@ def feed_inflation_report(spark: SparkSession, source_dir: str, run_date=RUN_DAT
 def feed_csv_text(spark: SparkSession, source_dir: str, run_date=RUN_DATE, record_type=None,
                   employer_id=None) -> DataFrame:
     p = read_payroll(spark, source_dir)
-    return feed_text.feed_csv_text(p.master, p.history, p.deductions, _settings(record_type, employer_id), run_date)
+    return feed_text.feed_csv_text(p.master, p.history, p.deductions, feed_settings(record_type, employer_id), run_date)
 
 
 def feed_encrypted_records(spark: SparkSession, source_dir: str, run_date=RUN_DATE, key: bytes = DEMO_RECORD_KEY,
                            record_type=None, employer_id=None) -> DataFrame:
     p = read_payroll(spark, source_dir)
-    return feed_text.feed_encrypted_records(p.master, p.history, p.deductions, _settings(record_type, employer_id),
+    return feed_text.feed_encrypted_records(p.master, p.history, p.deductions, feed_settings(record_type, employer_id),
                                             run_date, key)
 
 
@@ -106,7 +106,7 @@ def weekly_feed_totals(spark: SparkSession, source_dir: str, first_run=FIRST_RUN
 
 def employee_header(spark: SparkSession, source_dir: str, record_type=None, employer_id=None) -> DataFrame:
     return header.employee_header(read_table(spark, source_dir, "employee_master"),
-                                  _settings(record_type, employer_id))
+                                  feed_settings(record_type, employer_id))
 
 
 def report_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,20 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The catalogue is a business list of codes; it is broadcast only after its row
-# count is checked against this bound, otherwise the planner decides.
-CATALOGUE_BROADCAST_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = CATALOGUE_BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def with_category(deductions: DataFrame, codes: DataFrame) -> DataFrame:
     """Deduction lines with their catalogue category, 'UNKNOWN' when the code is
     missing from the catalogue."""
-    catalogue = small_side(codes.select("ded_no", F.col("category").alias("catalogue_category")))
+    catalogue = codes.select("ded_no", F.col("category").alias("catalogue_category"))
     return (deductions.join(catalogue, "ded_no", "left")
             .withColumn("category", F.coalesce(F.col("catalogue_category"), F.lit("UNKNOWN")))
             .drop("catalogue_category"))

@@ -18,7 +18,7 @@ from payfeed.functions.calendar import ReportCalendar, reporting_run
 from payfeed.functions.scalars import line_hours
 from payfeed.operators.aggregates import agg_contribution_totals, agg_loan_totals, code_sum
 from payfeed.functions.scalars import eligibility, sum_cents
-from payfeed.plans.catalogue import small_side, with_category
+from payfeed.plans.catalogue import with_category
 from payfeed.settings import FeedSettings
 
 KEY = ["company_no", "employee_no"]
@@ -137,7 +137,7 @@ def deduction_code_summary(deductions: DataFrame, codes: DataFrame, settings: Fe
                     F.count(F.when(amount < 0, F.lit(1))).alias("negative_lines"),
                     F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT).alias("amount")))
     catalogue = codes.select("ded_no", "category", F.lit(True).alias("in_catalogue"))
-    return (summary.join(small_side(catalogue), "ded_no", "left")
+    return (summary.join(catalogue, "ded_no", "left")
             .select("company_no", "ded_no", "lines", "null_amount_lines", "negative_lines", "amount", "category",
                     F.coalesce(F.col("in_catalogue"), F.lit(False)).alias("in_catalogue"),
                     F.col("ded_no").isin(list(settings.feed_codes)).alias("in_feed")))

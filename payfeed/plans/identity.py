@@ -1,15 +1,9 @@
 """Person identity across master records: connected components over shared
 SSNs and shared (company, employee) keys, and per-person totals.
 
-Components are found by minimum-label propagation on the bipartite graph of
-master rows and keys. Each round is two `groupBy(...).min` aggregations and
-two equi-joins (key -> smallest label, row -> smallest label of its keys), so a
-key shared by very many rows collapses map-side, and AQE can split its join
-partition. Rounds repeat until no label changes; the number of rounds grows
-with the logarithm of the component diameter (each round also adopts the label
-of the node its label names), not with the data. Every round's labels are
-checkpointed to the shared checkpoint folder, which cuts the lineage and lets
-a round survive lost executors.
+Every shared key links its records to the smallest one, so a key shared by very
+many records gives one link per record. The links' connected components are
+found in few passes however long a chain is.
 """
 
 from __future__ import annotations
@@ -18,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payfeed.functions.scalars import from_cents, line_hours, to_cents
-from payfeed.session import shared_dir
+from payfeed.operators.components import connected_components
 
 KEY = ["company_no", "employee_no"]
 AMOUNT = "decimal(20,2)"
@@ -35,30 +29,13 @@ def master_links(master: DataFrame) -> DataFrame:
             .where(F.col("link").isNotNull()))
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label = smallest node id of its connected component,
-    for a bipartite edge list (node, link)."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select(F.col("master_id").alias("node"), "link").checkpoint()
-    labels = edges.groupBy("node").agg(F.min("node").alias("label"))
-    for _ in range(max_rounds):
-        link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
-        proposed = (edges.join(link_label, "link").groupBy("node").agg(F.min("link_label").alias("candidate")))
-        stepped = (labels.join(proposed, "node", "left")
-                   .select("node", "label", F.least("label", F.coalesce("candidate", "label")).alias("next")))
-        # Pointer jumping: also take the label of the node named by the new
-        # label, which halves the remaining distance on long chains.
-        jumped = (stepped.join(labels.select(F.col("node").alias("next"), F.col("label").alias("next_label")),
-                               "next", "left")
-                  .select("node", F.least("next", F.coalesce("next_label", "next")).alias("new_label"), "label"))
-        updated = (jumped.select("node", F.col("new_label").alias("label"),
-                                 (F.col("new_label") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        if updated.where("changed").limit(1).count() == 0:
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
-    raise RuntimeError("identity clusters did not converge")
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) with label = smallest master_id of its connected component,
+    for links (master_id, link) followed to any depth."""
+    first = edges.groupBy("link").agg(F.min("master_id").alias("first"))
+    found = connected_components(edges.sparkSession, edges.join(first, "link").select("master_id", "first"))
+    nodes = edges.select(F.col("master_id").alias("node")).distinct()
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def identity_clusters(master: DataFrame) -> DataFrame:

@@ -77,27 +77,31 @@ def weekly_department_hours(master: DataFrame, history: DataFrame, settings: Fee
 
 
 def hours_forecast(master: DataFrame, history: DataFrame, settings: FeedSettings, horizon: int = 4,
-                   history_weeks: int = 26, train_until=None) -> DataFrame:
+                   history_weeks: int | None = None, train_until=None) -> DataFrame:
     """Forecast weekly hours per company and department for the `horizon` weeks
-    after the last training week: a least-squares trend over the last
-    `history_weeks` weeks (regr_slope / regr_intercept), with weeks without
+    after the last training week: a least-squares trend over all
+    weeks, or the last `history_weeks` ones (regr_slope / regr_intercept), with weeks without
     hours counted as 0 and forecasts floored at 0."""
     weekly = weekly_department_hours(master, history, settings)
     if train_until is not None:
         weekly = weekly.where(F.col("week_end") <= F.lit(as_date(train_until)))
     # The last training week: one scalar from a global aggregate.
-    last_week = weekly.agg(F.max("week_end")).collect()[0][0]
+    first_week, last_week = weekly.agg(F.min("week_end"), F.max("week_end")).collect()[0]
     spark = weekly.sparkSession
     if last_week is None:
         return spark.createDataFrame([], "company_no int, dept_no int, week_end date, weeks_ahead int, "
                                          "forecast_hours double")
+    if history_weeks is None:
+        history_weeks = (last_week - first_week).days // 7 + 1
     back = F.explode(F.sequence(F.lit(0), F.lit(history_weeks - 1))).alias("back")
     grid = (weekly.select("company_no", "dept_no").distinct()
             .select("company_no", "dept_no", back)
             .select("company_no", "dept_no", F.lit(last_week).alias("last_week"),
                     F.date_sub(F.lit(last_week), F.col("back") * 7).alias("week_end"),
                     (-F.col("back")).cast("double").alias("t")))
-    train = (grid.join(weekly, ["company_no", "dept_no", "week_end"], "left")
+    paid = weekly.select(*[F.col(c).alias(f"paid_{c}") for c in ("company_no", "dept_no", "week_end")], "hours")
+    same = [F.col(c).eqNullSafe(F.col(f"paid_{c}")) for c in ("company_no", "dept_no", "week_end")]
+    train = (grid.join(paid, same, "left")
              .withColumn("hours", F.coalesce("hours", F.lit(0.0))))
     fit = (train.groupBy("company_no", "dept_no", "last_week")
            .agg(F.regr_slope("hours", "t").alias("slope"), F.regr_intercept("hours", "t").alias("intercept"),

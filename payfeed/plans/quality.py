@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from payfeed.functions.calendar import hours_after_midnight, reporting_run, utc_date, utc_midnight
 from payfeed.functions.scalars import line_hours
-from payfeed.plans.catalogue import small_side
 from payfeed.settings import FeedSettings
 
 KEY = ["company_no", "employee_no"]
@@ -62,7 +61,7 @@ def flag_history(history: DataFrame, master: DataFrame) -> DataFrame:
 
 def flag_deductions(deductions: DataFrame, master: DataFrame, codes: DataFrame) -> DataFrame:
     keys = master_keys(master).select(*KEY, F.lit(True).alias("has_master"))
-    known = small_side(codes.select("ded_no", F.lit(True).alias("known_code")))
+    known = codes.select("ded_no", F.lit(True).alias("known_code"))
     return (deductions.join(keys, KEY, "left").join(known, "ded_no", "left")
             .withColumn("rules", _fired([
                 ("null_amount", F.col("ded_amount").isNull()),

@@ -27,7 +27,7 @@ def report_calendar(history: DataFrame, settings: FeedSettings) -> DataFrame:
     # First Monday R with R - lag >= lo, last Monday with R - (lag + length - 1) <= hi.
     first = F.next_day(F.date_add("lo", lag - 1), "Mon")
     last = F.next_day(F.date_add("hi", lag + length - 1 - 7), "Mon")
-    runs = span.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("run_date"))
+    runs = span.select(first.alias("first"), last.alias("last")).where("first <= last").select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("run_date"))
     end = F.date_sub("run_date", lag)
     ystart = F.trunc("run_date", "year")
     return runs.select(

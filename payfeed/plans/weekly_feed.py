@@ -51,6 +51,9 @@ def _range(first_run, last_run, settings: FeedSettings):
     last = ReportCalendar.for_run(last_run, settings)
     if first.run_date > last.run_date:
         raise ValueError("first_run is after last_run")
+    for run in (first.run_date, last.run_date):
+        if run.weekday() != 0:
+            raise ValueError(f"the feed reports for Monday runs; {run} is no Monday")
     return first, last
 
 

@@ -39,8 +39,8 @@ def write_feed_csv(feed: DataFrame, path: str, single_file: bool = False, line_s
     """Write the feed as UTF-8 CSV with a header row. NULL prints as an empty
     field, measures keep their two decimals and only fields holding a comma,
     quote, CR or LF are quoted (inner quotes doubled). An empty feed still gets
-    a header-only file."""
-    out = feed.coalesce(1) if single_file else feed
+    a header-only file. Only the finished rows meet in a single file's task."""
+    out = feed.repartition(1) if single_file else feed
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("lineSep", line_sep).csv(path)
     return path
 

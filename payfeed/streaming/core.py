@@ -14,8 +14,6 @@ it; snapshots are written every few batches so reads stay bounded.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,29 +25,36 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
                  ) -> DataFrame:
     """Stream the Parquet files of one extract with its declared schema.
 
-    Reads `<source_dir>/<name>/` when it is a folder (new files arriving there
+    Reads `<source_dir>/<name>/` or `<source_dir>/<name>.parquet/` when it is a folder (new files arriving there
     become new micro-batches), else the file `<source_dir>/<name>.parquet`."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(source_dir, name)
-    if "://" not in source_dir and os.path.isdir(folder):
-        return reader.option("recursiveFileLookup", "true").parquet(folder)
+    for folder in (f"{source_dir}/{name}", f"{source_dir}/{name}.parquet"):
+        if _is_folder(spark, folder):
+            return reader.option("recursiveFileLookup", "true").parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
 SNAPSHOT_EVERY = 20
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(place) and fs.getFileStatus(place).isDirectory()
+
+
 def _hadoop_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numeric suffixes of the sub-folders of `path` named `<prefix><n>`."""
+    """Numeric suffixes of the completely written sub-folders of `path` named `<prefix><n>`."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(path)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(base):
         return []
     return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(base)
-                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix)
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
 
 
 def changelog_writer(table_path: str, keys: list[str] | None = None, snapshot_every: int = SNAPSHOT_EVERY):
@@ -61,18 +66,21 @@ def changelog_writer(table_path: str, keys: list[str] | None = None, snapshot_ev
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_path}/delta/batch_id={batch_id}")
         if keys is not None and batch_id > 0 and batch_id % snapshot_every == 0:
-            current = read_changelog(batch.sparkSession, table_path, keys)
+            current = read_changelog(batch.sparkSession, table_path, keys, before=batch_id)
             current.write.mode("overwrite").parquet(f"{table_path}/snapshot/batch_id={batch_id}")
     return write
 
 
-def read_changelog(spark: SparkSession, table_path: str, keys: list[str], schema=None) -> DataFrame:
+def read_changelog(spark: SparkSession, table_path: str, keys: list[str], schema=None, before: int | None = None) -> DataFrame:
     """The current table: for every key, its row from the latest batch, read
-    from the newest snapshot plus the deltas written after it."""
+    from the newest snapshot (older than batch `before`, if given) plus the
+    deltas written after it."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     snapshots = _hadoop_dirs(spark, f"{table_path}/snapshot", "batch_id=")
+    if before is not None:
+        snapshots = [n for n in snapshots if n < before]
     log = reader.parquet(f"{table_path}/delta")
     if snapshots:
         last = snapshots[-1]

@@ -1,9 +1,13 @@
 """Validation writes a quarantine and clean copies; identity totals count each
 line once."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from payfeed import jobs
+from payfeed.operators.components import connected_components
 from payfeed.plans import quality
 from payfeed.sources.readers import read_payroll, read_table
 
@@ -54,3 +58,13 @@ def test_identity_clusters_follow_long_chains(spark):
     out = identity_clusters(df).collect()
     assert {r.cluster_id for r in out} == {1} and {r.cluster_size for r in out} == {12}
     assert out[0].companies == [1, 30]
+
+
+@pytest.mark.parametrize("order", ["descending", "random"])
+def test_components_of_a_long_chain(spark, order):
+    ids = list(range(400, 0, -1))
+    if order == "random":
+        random.Random(4).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    found = connected_components(spark, edges).collect()
+    assert len(found) == 399 and {r.component for r in found} == {1}

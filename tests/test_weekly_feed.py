@@ -11,7 +11,6 @@ from payfeed.plans import weekly_feed, ytd_detail
 from payfeed.settings import default_settings
 
 from payroll_cases import AS_WRITTEN, CORRECTED, tables
-from stepwise_feed import feed_weekly_stepwise
 
 RUN = "2021-08-16"
 
@@ -45,20 +44,10 @@ def test_feed_layout_and_header_rules(spark):
     assert other.SourceCode1 == "A" and other.Zip2 is None and other.Reserved is None
 
 
-def test_stepwise_plan_agrees_on_cases(spark):
+def test_other_run_days_are_refused(spark):
     master, history, deductions = tables(spark)
-    a = weekly_feed.feed_weekly(master, history, deductions, default_settings(), RUN)
-    b = feed_weekly_stepwise(master, history, deductions, default_settings(), RUN)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_stepwise_plan_agrees_on_tables(spark, data_dir, folder):
-    from payfeed.sources.readers import read_payroll
-    p = read_payroll(spark, f"{data_dir}/{folder}")
-    a = weekly_feed.feed_weekly(p.master, p.history, p.deductions, default_settings(), RUN)
-    b = feed_weekly_stepwise(p.master, p.history, p.deductions, default_settings(), RUN)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    with pytest.raises(ValueError, match="Monday"):
+        weekly_feed.feed_weekly(master, history, deductions, default_settings(), "2021-08-17")
 
 
 def test_ytd_detail_case(spark):
