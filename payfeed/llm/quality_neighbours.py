@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 CLASSES = np.array([0 if 97 <= c <= 122 else 1 if 65 <= c <= 90 else 2 if 48 <= c <= 57 else 3 if c >= 128
                     else 4 if c in (9, 11, 12, 13, 32) else 5 if c == 10 else 6 + c % 26 for c in range(256)], np.int32)
 TRIGRAMS = 1 << 15
+COLUMNS = 2048
 CHUNK = 1 << 20
 
 
@@ -38,12 +39,17 @@ class QualityModel:
     """Fitted columns, weights, projection, and the labelled vectors with their labels."""
 
     def __init__(self, texts: list[str | None], labels: list[int], size: int, neighbours: int):
-        counts = np.stack([trigram_counts(t) for t in texts]) if texts else np.zeros((0, TRIGRAMS), np.float32)
-        shown = (counts > 0).sum(0)
-        self.columns = np.flatnonzero(shown >= 2)
+        shown = np.zeros(TRIGRAMS, np.int64)
+        for text in texts:
+            shown += trigram_counts(text) > 0
+        # The trigrams in most documents, so that the fitted rows stay small.
+        self.columns = np.sort(np.argsort(-shown, kind="stable")[:COLUMNS])
         self.weights = (np.log((1 + len(texts)) / (1 + shown[self.columns])) + 0.1).astype(np.float32)
         self.neighbours = neighbours
-        rows = self._weighted(counts[:, self.columns])
+        counts = np.zeros((len(texts), len(self.columns)), np.float32)
+        for row, text in enumerate(texts):
+            counts[row] = trigram_counts(text)[self.columns]
+        rows = self._weighted(counts)
         _, vectors = np.linalg.eigh(rows.T @ rows)
         self.basis = np.ascontiguousarray(vectors[:, ::-1][:, :size], dtype=np.float32)
         self.vectors = self._unit(rows @ self.basis)
