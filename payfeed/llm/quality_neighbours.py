@@ -70,7 +70,7 @@ class QualityModel:
         cosines = self._unit(self._weighted(counts) @ self.basis) @ self.vectors.T
         k = min(self.neighbours, len(self.labels))
         near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        votes = np.maximum(np.take_along_axis(cosines, near, 1), 1e-6) ** 8
+        votes = np.maximum(np.take_along_axis(cosines, near, 1).astype(np.float64), 1e-6) ** 8
         return (votes * self.labels[near]).sum(1) / votes.sum(1)
 
 
