@@ -28,8 +28,8 @@ def notice_licences(files: DataFrame, lowest: float = LOWEST) -> DataFrame:
     templates = spark.createDataFrame(list(TEMPLATES.items()), "licence string, body string").select(
         "licence", F.explode(words(F.col("body"))).alias("term"))
     lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike("(?i)licen[sc]e"))
-    # The notice is the part from a few words before the word "licence" to the end of its sentences.
-    notice = F.regexp_extract("line", r"(?i)((?:\S+\s+){0,8}\S*licen[sc]e.{0,60})", 1)
+    # The notice is the part around the word "licence"; its fixed reach keeps the search fast in very long lines.
+    notice = F.regexp_extract("line", "(?i).{0,60}licen[sc]e.{0,60}", 0)
     terms = lines.select("path", F.explode(words(notice)).alias("term")).distinct().join(
         F.broadcast(templates.select("term").distinct()), "term", "left_semi")
     # Rare terms tell licences apart: weights from how many templates share a term.

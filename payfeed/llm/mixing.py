@@ -111,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 def repeat_by_copies(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of `docs` as often as `mix_sources` takes it.
 
-    Rows with a null id, or whose id repeats, are taken as their id's first copy count."""
+    Rows with a null id, or whose id repeats, are all taken as often as the most of them."""
     copies = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("its_id")).agg(
         F.max("copies").alias("its_copies"))
     taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["its_id"]))

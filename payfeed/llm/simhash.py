@@ -92,12 +92,12 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """One row per document: doc_id, simhash and component_id.
+    """One row per document: doc_id, simhash, component_id and part.
 
     `component_id` is the smallest id in reach over links, the document's own
-    included. Repeated rows stay; rows with a null id take part in the links,
-    and a component of null ids alone has a null component_id. No documents
-    give no rows."""
+    included; `part` is the smallest fingerprint in reach. Repeated rows stay;
+    rows with a null id take part in the links, and a component of null ids
+    alone has a null component_id. No documents give no rows."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "simhash")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -108,13 +108,29 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = distinct.join(parts, distinct["simhash"] == parts["node"], "left").select(
         "simhash", "first_id", F.coalesce("component", "simhash").alias("part"))
     ids = parts.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    labels = parts.join(ids, "part").select("simhash", "component_id")
-    return prints.join(labels, "simhash").select("doc_id", "simhash", "component_id")
+    labels = parts.join(ids, "part").select("simhash", "component_id", "part")
+    return prints.join(labels, "simhash").select("doc_id", "simhash", "component_id", "part")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """`docs` with only the smallest id of each group; repeated rows of an id count as one."""
+    """`docs` with one row of each group, that of the smallest id, and a null id only if there is no other.
+
+    An id that several rows share doesn't tell which of them to keep, so their
+    fingerprints are worked out again and decide."""
+    spark = docs.sparkSession
     groups = simhash_groups(docs, "doc_id", "text", shingle, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    once = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    return once
+    shared = groups.groupBy(F.col("doc_id").alias("shared_id")).agg(F.count(F.lit(1)).alias("rows")).where(
+        "rows > 1 or shared_id is null")
+    first = groups.groupBy("part").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "simhash")).alias("first"))
+    folder = scratch_path(spark, "kept")
+    first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.simhash").alias("kept_print")).join(
+        shared, F.col("kept_id").eqNullSafe(F.col("shared_id")), "left").write.parquet(folder)
+    kept = spark.read.parquet(folder)
+
+    alone = docs.join(kept.where("rows is null"), docs["doc_id"] == kept["kept_id"], "left_semi")
+    several = kept.where("rows is not null")
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), "doc_id", "text").join(
+        several, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("simhash") == F.col("kept_print"))
+    once = add_fingerprints(rows, "text", shingle).join(several, same, "left_semi").dropDuplicates(["doc_id", "simhash"])
+    return alone.union(once.select("row.*"))

@@ -53,13 +53,14 @@ def with_next(docs: DataFrame, columns: list[str], parts: int) -> DataFrame:
     """`docs` with `next_<column>` of the document with the next lower doc_id; the last takes the first's.
 
     Documents are dealt into `parts` ranges of ids. The document that ends a
-    range is also sent to the range above it, so no range needs another's rows."""
+    range is also sent to the range above it, so no range needs another's rows.
+    Null ids follow the lowest one."""
     ends = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts + 1)], 100 * parts), F.max("doc_id")).first()
     ids = sorted({*(ends[0] or []), ends[1]} - {None})
     if not ids:
         return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
     bounds = F.split(F.lit(",".join(map(str, ids))), ",").cast("array<bigint>")
-    own = F.coalesce(F.array_position(bounds, F.element_at(F.filter(bounds, lambda b: b >= F.col("doc_id")), 1)), F.lit(1))
+    own = F.coalesce(F.array_position(bounds, F.get(F.filter(bounds, lambda b: b >= F.col("doc_id")), F.lit(0))), F.lit(1))
     after = F.array_position(bounds, F.col("doc_id"))
     copies = F.when(after > 0, F.array(
         F.struct(own.alias("part"), F.lit(False).alias("copy")),
