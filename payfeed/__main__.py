@@ -1,9 +1,9 @@
 """Run one job: python -m payfeed JOB SOURCE_DIR OUT_DIR [name=value ...].
 
-Weekly feeds (feed_weekly, feed_weekly_corrected, feed_weekly_as_of) are
-written as the dated CSV feed under OUT_DIR/period_end=<yyyyMMdd>/;
-feed_weekly_backfill writes one such folder per run date and resumes after a
-stop, or with replace=true writes all again; feed_encrypted_records needs
+Weekly feeds (feed_weekly, feed_any_weekday, feed_weekly_corrected,
+feed_weekly_as_of) are written as the dated CSV feed under OUT_DIR/period_end=<yyyyMMdd>/;
+feed_weekly_backfill and feed_weekly_corrected_backfill write one such
+folder per run date and resume after a stop, or with replace=true write all again; feed_encrypted_records needs
 key=<64 hex digits> and writes encrypted Parquet records per period;
 source_validation writes its quarantine and clean tables;
 other jobs write Parquet to OUT_DIR. Parameters are passed as name=value
@@ -20,7 +20,8 @@ from payfeed.session import build_session
 from payfeed.sinks import feed_files
 from payfeed.sources.readers import read_payroll, read_table
 
-FEEDS = {"feed_weekly", "feed_weekly_corrected", "feed_weekly_as_of"}
+FEEDS = {"feed_weekly": jobs.RUN_DATE, "feed_any_weekday": jobs.MOVED_RUN_DATE,
+         "feed_weekly_corrected": jobs.RUN_DATE, "feed_weekly_as_of": jobs.RUN_DATE}
 
 
 def _value(text: str):
@@ -42,11 +43,10 @@ def main(argv=None) -> None:
     params = dict(p.split("=", 1) for p in args.params)
     params = {k: bytes.fromhex(v) if k == "key" else _value(v) for k, v in params.items()}
     spark = build_session(f"payfeed-{args.job}")
-    if args.job == "feed_weekly_backfill":
+    if args.job in ("feed_weekly_backfill", "feed_weekly_corrected_backfill"):
         p = read_payroll(spark, args.source_dir)
         settings = jobs.feed_settings(params.get("record_type"), params.get("employer_id"))
-
-        corrected = str(params.get("corrected", "false")).lower() == "true"
+        corrected = "corrected" in args.job or str(params.get("corrected", "false")).lower() == "true"
 
         def rows(first, last, runs):
             return weekly_feed.feed_backfill(p.master, p.history, p.deductions, settings, first, last, corrected)
@@ -65,7 +65,7 @@ def main(argv=None) -> None:
         return
     df = getattr(jobs, args.job)(spark, args.source_dir, **params)
     if args.job in FEEDS:
-        print(feed_files.write_period_feed(df, args.out_dir, params.get("run_date", jobs.RUN_DATE)))
+        print(feed_files.write_period_feed(df, args.out_dir, params.get("run_date", FEEDS[args.job])))
     elif args.job == "feed_encrypted_records":
         print(feed_files.write_encrypted_records(df, args.out_dir))
     else:

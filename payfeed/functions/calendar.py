@@ -110,8 +110,9 @@ _DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 
 def reporting_run(check_date: Column, lag_days: int = 2, window_days: int = 5,
-                  same_year: bool = True) -> Column:
-    """The Monday run that reports a check date, or NULL when no run does.
+                  same_year: bool = True, weekday: int = 0) -> Column:
+    """The run that reports a check date, or NULL when no run does. Runs are
+    weekly, on Mondays or on another `weekday` (0 is Monday).
 
     With the default calendar a date is reported by the next Monday when it falls
     Tuesday to Saturday and that Monday lies in the same calendar year (the
@@ -120,18 +121,18 @@ def reporting_run(check_date: Column, lag_days: int = 2, window_days: int = 5,
     """
     if not 1 <= window_days <= 7:
         raise ValueError("weekly runs need a window of 1 to 7 days")
-    # First Monday on or after check_date + lag_days.
-    run = F.next_day(F.date_add(check_date, lag_days - 1), "Mon")
+    # First run day on or after check_date + lag_days.
+    run = F.next_day(F.date_add(check_date, lag_days - 1), _DAY_NAMES[weekday])
     in_window = F.datediff(run, check_date) <= lag_days + window_days - 1
     if same_year:
         in_window = in_window & (F.year(run) == F.year(check_date))
     return F.when(in_window, run)
 
 
-def week_ending(check_date: Column, lag_days: int = 2) -> Column:
+def week_ending(check_date: Column, lag_days: int = 2, weekday: int = 0) -> Column:
     """The first window end on or after a date (a Saturday by default): the end
     of the first run whose year-to-date range includes the date."""
-    end_day = _DAY_NAMES[(-lag_days) % 7]
+    end_day = _DAY_NAMES[(weekday - lag_days) % 7]
     return F.next_day(F.date_sub(check_date, 1), end_day)
 
 

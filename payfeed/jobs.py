@@ -21,6 +21,7 @@ from payfeed.streaming import pipelines
 from payfeed.streaming.core import drain, stream_table
 
 RUN_DATE = "2021-08-16"
+MOVED_RUN_DATE = "2021-08-18"
 FIRST_RUN = "2021-01-04"
 LAST_RUN = "2021-12-27"
 # A made-up key for demonstrations and tests only; pass your own 32-byte key.
@@ -40,6 +41,12 @@ def feed_weekly(spark: SparkSession, source_dir: str, run_date=RUN_DATE, record_
     return weekly_feed.feed_weekly(p.master, p.history, p.deductions, feed_settings(record_type, employer_id), run_date)
 
 
+def feed_any_weekday(spark: SparkSession, source_dir: str, run_date=MOVED_RUN_DATE, record_type=None,
+                     employer_id=None) -> DataFrame:
+    """The weekly feed of a run that a holiday or a failure moved to another day."""
+    return feed_weekly(spark, source_dir, run_date, record_type, employer_id)
+
+
 def feed_weekly_corrected(spark: SparkSession, source_dir: str, run_date=RUN_DATE, record_type=None,
                           employer_id=None) -> DataFrame:
     p = read_payroll(spark, source_dir)
@@ -61,6 +68,12 @@ def feed_weekly_backfill(spark: SparkSession, source_dir: str, first_run=FIRST_R
                                      first_run, last_run, corrected)
 
 
+def feed_weekly_corrected_backfill(spark: SparkSession, source_dir: str, first_run=FIRST_RUN, last_run=LAST_RUN,
+                                   record_type=None, employer_id=None) -> DataFrame:
+    """Corrected feeds for every week of a range, without the join inflation."""
+    return feed_weekly_backfill(spark, source_dir, first_run, last_run, record_type, employer_id, corrected=True)
+
+
 def feed_weekly_as_of(spark: SparkSession, source_dir: str, run_date=RUN_DATE, cutoff: dt.datetime | None = None,
                       record_type=None, employer_id=None) -> DataFrame:
     p = read_payroll(spark, source_dir)
@@ -93,10 +106,10 @@ def feed_encrypted_records(spark: SparkSession, source_dir: str, run_date=RUN_DA
 
 
 def sampled_feed_audit(spark: SparkSession, source_dir: str, run_date=RUN_DATE, fraction: float = 0.05,
-                       seed: int | None = None) -> DataFrame:
+                       seed: int | None = None, record_type=None, employer_id=None) -> DataFrame:
     p = read_payroll(spark, source_dir)
-    return reporting.sampled_feed_audit(p.master, p.history, p.deductions, default_settings(), run_date, fraction,
-                                        seed)
+    return reporting.sampled_feed_audit(p.master, p.history, p.deductions, feed_settings(record_type, employer_id),
+                                        run_date, fraction, seed)
 
 
 def weekly_feed_totals(spark: SparkSession, source_dir: str, first_run=FIRST_RUN, last_run=LAST_RUN) -> DataFrame:
@@ -364,12 +377,12 @@ def stream_source_validation(spark: SparkSession, source_dir: str, work_dir: str
 
 
 def stream_feed_weekly(spark: SparkSession, source_dir: str, run_date=RUN_DATE, work_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, record_type=None, employer_id=None) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_feed_weekly", work_dir)
     drain(pipelines.start_feed_weekly(stream_table(spark, source_dir, "pay_history", max_files_per_trigger),
                                       stream_table(spark, source_dir, "deductions", max_files_per_trigger),
-                                      read_table(spark, source_dir, "employee_master"), default_settings(),
-                                      run_date, out, ck))
+                                      read_table(spark, source_dir, "employee_master"),
+                                      feed_settings(record_type, employer_id), run_date, out, ck))
     return pipelines.read_feed_weekly(spark, out)
 
 

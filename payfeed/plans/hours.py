@@ -62,14 +62,14 @@ def first_master_dept(master: DataFrame) -> DataFrame:
 
 
 def monthly_department_hours(master: DataFrame, history: DataFrame) -> DataFrame:
-    lines = history.join(first_master_dept(master), KEY, "inner")
-    reg = F.coalesce(sum_cents("reg_hours"), F.lit(0))
-    ovt = F.coalesce(sum_cents("ovt_hours"), F.lit(0))
-    oth = F.coalesce(sum_cents("oth_hours"), F.lit(0))
-    out = (lines.groupBy("company_no", "dept_no", F.trunc("check_date", "month").alias("month"))
-           .agg(F.countDistinct("employee_no").alias("employees"),
-                reg.cast("decimal(20,2)").alias("reg"), ovt.cast("decimal(20,2)").alias("ovt"),
-                oth.cast("decimal(20,2)").alias("oth")))
+    """Hours per department and month. Lines are added up per employee and month
+    before they meet the master, so an employee with many lines is one row."""
+    buckets = ("reg", "ovt", "oth")
+    months = history.groupBy(*KEY, F.trunc("check_date", "month").alias("month")).agg(
+        *[F.sum(to_cents(f"{b}_hours")).alias(b) for b in buckets])
+    out = months.join(first_master_dept(master), KEY, "inner").groupBy("company_no", "dept_no", "month").agg(
+        F.count("employee_no").alias("employees"),
+        *[F.coalesce(from_cents(F.sum(b), 20), F.lit(0)).cast("decimal(20,2)").alias(b) for b in buckets])
     total = F.col("reg") + F.col("ovt") + F.col("oth")
     return out.withColumn("overtime_share",
                           F.when(total != 0, F.col("ovt").cast("double") / total.cast("double")))

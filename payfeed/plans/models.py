@@ -61,19 +61,32 @@ def score_checks(features: DataFrame, train_until=None, min_scale: float = 1.0)
 
 
 def contribution_outlier_model(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
-                               train_until=None, threshold: float = 6.0) -> DataFrame:
-    """Every check with its unusualness score and a review flag (score >
-    `threshold`); employees need at least 5 training checks to be flagged."""
-    scored = score_checks(check_features(history, deductions, settings), train_until)
-    return scored.withColumn("flagged", (F.col("score") > threshold) & (F.col("train_checks") >= 5))
+                               train_until=None, threshold: float = 6.0, own_checks: int = 5) -> DataFrame:
+    """Every check with its unusualness score and a review flag (score > `threshold`).
+
+    Employees with fewer than `own_checks` training checks are compared with
+    their company's checks instead of their own."""
+    features = check_features(history, deductions, settings)
+    in_train = F.lit(True) if train_until is None else F.col("check_date") <= F.lit(as_date(train_until))
+    company = features.where(in_train).groupBy(F.col("company_no").alias("of_company")).agg(
+        *[F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"of_{c}") for c in FEATURES])
+    scored = score_checks(features, train_until)
+    scored = scored.join(company, F.col("company_no") == F.col("of_company"), "left")
+    # Half the distance between the quartiles stands for the median deviation.
+    z = [F.abs(F.col(c) - F.col(f"of_{c}")[1])
+         / F.greatest((F.col(f"of_{c}")[2] - F.col(f"of_{c}")[0]) / 2 * MAD_SCALE, F.lit(1.0)) for c in FEATURES]
+    score = F.when(F.col("train_checks") >= own_checks, F.col("score")).otherwise(
+        F.coalesce(F.greatest(*z), F.lit(0.0)))
+    return scored.select(*KEY, "check_date", *FEATURES, score.alias("score"), "train_checks",
+                         (score > threshold).alias("flagged"))
 
 
 def weekly_department_hours(master: DataFrame, history: DataFrame, settings: FeedSettings) -> DataFrame:
     """Paid hours per company, department and week (ending on the window-end day)."""
-    lines = history.join(first_master_dept(master), KEY, "inner")
-    return (lines.groupBy("company_no", "dept_no", week_ending(F.col("check_date"), settings.lag_days)
-                          .alias("week_end"))
-            .agg(F.coalesce(F.sum(line_hours()), F.lit(0)).cast("double").alias("hours")))
+    weeks = (history.groupBy(*KEY, week_ending(F.col("check_date"), settings.lag_days).alias("week_end"))
+             .agg(F.sum(line_hours()).alias("hours")))
+    return (weeks.join(first_master_dept(master), KEY, "inner").groupBy("company_no", "dept_no", "week_end")
+            .agg(F.coalesce(F.sum("hours"), F.lit(0)).cast("double").alias("hours")))
 
 
 def hours_forecast(master: DataFrame, history: DataFrame, settings: FeedSettings, horizon: int = 4,

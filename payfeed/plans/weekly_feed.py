@@ -51,23 +51,22 @@ def _range(first_run, last_run, settings: FeedSettings):
     last = ReportCalendar.for_run(last_run, settings)
     if first.run_date > last.run_date:
         raise ValueError("first_run is after last_run")
-    for run in (first.run_date, last.run_date):
-        if run.weekday() != 0:
-            raise ValueError(f"the feed reports for Monday runs; {run} is no Monday")
+    if first.run_date.weekday() != last.run_date.weekday():
+        raise ValueError("first_run and last_run must fall on the same weekday, for instance a Monday")
     return first, last
 
 
-def _ytd_window(settings: FeedSettings) -> Window:
+def _ytd_window(settings: FeedSettings, weekday: int) -> Window:
     """Year-to-date frame: same company, employee and calendar year, every date
     whose first window end is on or before this row's."""
-    order = F.unix_date(week_ending(F.col("check_date"), settings.lag_days))
+    order = F.unix_date(week_ending(F.col("check_date"), settings.lag_days, weekday))
     return (Window.partitionBy("company_no", "employee_no", F.year("check_date"))
             .orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _with_run(df: DataFrame, settings: FeedSettings) -> DataFrame:
+def _with_run(df: DataFrame, settings: FeedSettings, weekday: int) -> DataFrame:
     return df.withColumn("run_date", reporting_run(F.col("check_date"), settings.lag_days,
-                                                    settings.window_days))
+                                                    settings.window_days, weekday=weekday))
 
 
 def as_written_lines(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
@@ -236,7 +235,7 @@ def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSetti
     `checks` may carry precomputed per-check measures of the chosen mode (for
     instance kept current by a stream); the date range is then applied to them."""
     first, last = _range(first_run, last_run, settings)
-    lo, hi = first.year_start, last.window_end
+    lo, hi, weekday = first.year_start, last.window_end, first.run_date.weekday()
     cont, loan = settings.contribution_codes, settings.loan_codes
     if corrected:
         if checks is None:
@@ -259,9 +258,9 @@ def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSetti
         money = F.col("history_lines")
         keep = F.lit(True)
         own = F.col("own_lines")
-    rows = (_with_run(checks, settings)
+    rows = (_with_run(checks, settings, weekday)
             .repartition(*KEY)
-            .withColumn("ytd_hours", F.sum(ytd_term).over(_ytd_window(settings)))
+            .withColumn("ytd_hours", F.sum(ytd_term).over(_ytd_window(settings, weekday)))
             .where(F.col("run_date").between(F.lit(first.run_date), F.lit(last.run_date)) & keep))
     return rows.select(
         *KEY, "check_date", "run_date", "history_lines", "matched_lines",
@@ -274,11 +273,11 @@ def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSetti
 def feed_rows(master: DataFrame, history: DataFrame | None, deductions: DataFrame | None,
               settings: FeedSettings, first_run, last_run, corrected: bool = False,
               checks: DataFrame | None = None) -> DataFrame:
-    """Feed rows for every Monday run in first_run..last_run, with `RunDate` and
+    """Feed rows for every weekly run from first_run to last_run, with `RunDate` and
     the internal `master_id` ahead of the 50 layout columns.
 
     Each check date is reported by at most one run (the windows of consecutive
-    Mondays do not overlap), so the rows of all runs come from one pass; a row's
+    weeks do not overlap), so the rows of all runs come from one pass; a row's
     values never depend on the other runs of the range.
     """
     measures = feed_measures(history, deductions, settings, first_run, last_run, corrected, checks)
@@ -307,7 +306,7 @@ def corrected_layout():
 
 def feed_weekly(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                 run_date, corrected: bool = False) -> DataFrame:
-    """The 50-column weekly feed for one Monday run date."""
+    """The 50-column weekly feed for one run date, usually a Monday."""
     run = as_date(run_date)
     rows = feed_rows(master, history, deductions, settings, run, run, corrected)
     return rows.select(*[n for n, _ in WEEKLY_LAYOUT])
@@ -323,7 +322,7 @@ def feed_weekly_keyed(master: DataFrame, history: DataFrame, deductions: DataFra
 
 def feed_backfill(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                   first_run, last_run, corrected: bool = False) -> DataFrame:
-    """`RunDate` plus the 50 columns for every Monday in first_run..last_run."""
+    """`RunDate` plus the 50 columns for every week from first_run to last_run."""
     rows = feed_rows(master, history, deductions, settings, first_run, last_run, corrected)
     return rows.select("RunDate", *[n for n, _ in WEEKLY_LAYOUT])
 

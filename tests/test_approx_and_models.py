@@ -72,6 +72,18 @@ def test_outlier_model_finds_injected_checks(spark, data_dir):
     assert all(r.flagged and r.score > cut for r in hits)
 
 
+def test_new_employees_are_compared_with_their_company(spark):
+    """Made-up checks: 20 usual employees, and a new one whose only check is far off."""
+    day = dt.date(2021, 3, 5)
+    rows = [(1, n, day - dt.timedelta(7 * k), 401, 50.0 + n) for n in range(20) for k in range(6)] + [(1, 99, day, 401, 9000.0)]
+    ded = spark.createDataFrame(rows, "company_no int, employee_no long, check_date date, ded_no int, ded_amount double")
+    hist = ded.selectExpr("company_no", "employee_no", "check_date", "cast(40 as decimal(9,2)) as reg_hours",
+                          "cast(0 as decimal(9,2)) as ovt_hours", "cast(0 as decimal(9,2)) as oth_hours")
+    ded = ded.withColumn("ded_amount", F.col("ded_amount").cast("decimal(10,2)"))
+    flagged = models.contribution_outlier_model(hist, ded, default_settings()).where("flagged").collect()
+    assert [r.employee_no for r in flagged] == [99]
+
+
 def test_hours_forecast_beats_zero_on_held_out_weeks(spark, data_dir):
     source = f"{data_dir}/sf0.1"
     master = spark.read.parquet(f"{source}/employee_master.parquet")

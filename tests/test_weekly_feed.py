@@ -44,10 +44,24 @@ def test_feed_layout_and_header_rules(spark):
     assert other.SourceCode1 == "A" and other.Zip2 is None and other.Reserved is None
 
 
-def test_other_run_days_are_refused(spark):
+def test_a_run_moved_to_another_day_reports_the_five_days_before_its_window_end(spark):
+    """Made-up checks, one a day: a Wednesday run holds Thursday to Monday, and the year so far."""
     master, history, deductions = tables(spark)
-    with pytest.raises(ValueError, match="Monday"):
-        weekly_feed.feed_weekly(master, history, deductions, default_settings(), "2021-08-17")
+    days = spark.sql("SELECT explode(sequence(date'2021-08-09', date'2021-08-18')) AS check_date")
+    one = lambda lines: lines.where("employee_no = 100").limit(1).drop("check_date").crossJoin(days).select(*lines.columns)
+    hist = one(history).withColumns({c: F.lit(Decimal(n)).cast("decimal(9,2)")
+                                     for c, n in (("reg_hours", "8"), ("ovt_hours", "0"), ("oth_hours", "0"))})
+    ded = one(deductions).withColumn("ded_no", F.lit(401))
+    rows = weekly_feed.feed_weekly(master, hist, ded, default_settings(), "2021-08-18").select("Period", "YTDHours").distinct()
+    assert {r.Period: r.YTDHours for r in rows.collect()} == {20210812 + n: Decimal("64.00") for n in range(5)}
+    new_year = weekly_feed.feed_weekly(master, hist, ded, default_settings(), "2022-01-01")
+    assert new_year.count() == 0
+
+
+def test_backfills_run_on_one_weekday(spark):
+    master, history, deductions = tables(spark)
+    with pytest.raises(ValueError, match="weekday"):
+        weekly_feed.feed_backfill(master, history, deductions, default_settings(), "2021-08-09", "2021-08-17")
 
 
 def test_ytd_detail_case(spark):
