@@ -40,10 +40,6 @@ def ssn_number(c) -> Column:
     return F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
 
 
-def trimmed_ssn(c) -> Column:
-    return F.trim(col(c))
-
-
 # ---- numbers -------------------------------------------------------------------
 
 def line_hours(reg="reg_hours", ovt="ovt_hours", oth="oth_hours") -> Column:
@@ -70,15 +66,6 @@ def sum_cents(c, precision: int = 20) -> Column:
     return from_cents(F.sum(to_cents(c)), precision)
 
 
-def money(c, precision: int = 18) -> Column:
-    return col(c).cast(f"decimal({precision},2)")
-
-
-def sum_or_zero(c) -> Column:
-    """Sum that is 0 instead of NULL when nothing contributes."""
-    return F.coalesce(F.sum(col(c)), F.lit(0))
-
-
 def sum_or_blank(c, window=None) -> Column:
     """Sum that is NULL (printed blank) when it is zero or nothing contributes;
     over `window` when given, else as a grouped aggregate."""
@@ -93,11 +80,6 @@ def max_or_blank(c, window=None) -> Column:
     return F.nullif(top, F.lit(0))
 
 
-def route_amount(code, amount, codes: Iterable[int]) -> Column:
-    """The amount when the code is one of `codes`, else NULL."""
-    return F.when(col(code).isin(list(codes)), col(amount))
-
-
 # ---- CASE rules ------------------------------------------------------------------
 
 def guarded_constant(employee_no, value) -> Column:

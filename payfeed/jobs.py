@@ -311,6 +311,15 @@ def terminated_with_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.terminated_with_activity(p.master, p.history, p.deductions, default_settings())
 
 
+def plan_money_reconciliation(spark: SparkSession, source_dir: str, unsent_dir: str | None = None) -> DataFrame:
+    """Accounts for every plan deduction by outcome. The lines that were not sent
+    are written to `unsent_dir`, by default a fresh folder in the shared checkpoint folder."""
+    p, settings = read_payroll(spark, source_dir), default_settings()
+    unsent = quality.unsent_deductions(p.master, p.history, p.deductions, settings)
+    unsent.write.parquet(unsent_dir or scratch_path(spark, "unsent-deductions"))
+    return quality.plan_money_reconciliation(p.master, p.history, p.deductions, settings)
+
+
 # ---- identity -----------------------------------------------------------------------
 
 def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,6 +331,11 @@ def person_ytd_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.person_ytd_totals(p.master, p.history, p.deductions)
 
 
+def excess_deferrals(spark: SparkSession, source_dir: str, annual_limit=19500) -> DataFrame:
+    return identity.excess_deferrals(read_table(spark, source_dir, "employee_master"),
+                                     read_table(spark, source_dir, "deductions"), annual_limit)
+
+
 # ---- streaming ------------------------------------------------------------------------
 # Each job streams the extracts under `source_dir` until the available input is
 # consumed, keeping its checkpoint and tables in a fresh folder under the shared

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from payfeed.functions.scalars import line_hours
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row de-duplication, NULLs equal."""
-    return df.distinct()
-
-
 def agg_hours(history: DataFrame, companies: Iterable[int], lo, hi,
               name: str = "hours") -> DataFrame:
     """Hours per company and employee over check dates lo..hi: the sum of line

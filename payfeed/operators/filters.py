@@ -1,34 +1,11 @@
-"""Row filters. Each keeps the raw column in the predicate so Catalyst can push it
-into the Parquet scan (PushedFilters) instead of filtering after a conversion."""
+"""Row filters on raw columns, which Catalyst can push into the Parquet scan."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_in_list(df: DataFrame, column: str, values: Iterable) -> DataFrame:
-    """Keep rows whose `column` is one of `values` (an IN list)."""
-    return df.where(F.col(column).isin(list(values)))
-
-
-def filter_date_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Keep rows with lo <= column <= hi (both inclusive)."""
-    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
-
-
-def filter_ytd_range(df: DataFrame, calendar, column: str = "check_date") -> DataFrame:
-    """Check dates from 1 January of the run year to the window end."""
-    return filter_date_range(df, column, calendar.year_start, calendar.window_end)
-
-
-def filter_report_window(df: DataFrame, calendar, column: str = "check_date") -> DataFrame:
-    """Check dates inside the five-day reporting window."""
-    return filter_date_range(df, column, calendar.window_start, calendar.window_end)
-
-
 def filter_posted_before(df: DataFrame, cutoff, column: str = "entered_at") -> DataFrame:
     """Lines posted strictly before `cutoff` (a timezone-aware datetime)."""
     return df.where(F.col(column) < F.lit(cutoff))

@@ -8,7 +8,7 @@ found in few passes however long a chain is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payfeed.functions.scalars import from_cents, line_hours, to_cents
@@ -48,13 +48,17 @@ def identity_clusters(master: DataFrame) -> DataFrame:
             .select("master_id", "cluster_id", "cluster_size", "companies"))
 
 
+def cluster_of_keys(master: DataFrame) -> DataFrame:
+    """(company_no, employee_no, cluster_id), one row per key: rows that share a key are one person."""
+    clusters = identity_clusters(master).select("master_id", "cluster_id")
+    return (master.select("master_id", *KEY).join(clusters, "master_id")
+            .groupBy(*KEY).agg(F.min("cluster_id").alias("cluster_id")))
+
+
 def person_ytd_totals(master: DataFrame, history: DataFrame, deductions: DataFrame,
                       contribution_codes=(401, 402, 403), loan_codes=(410, 411)) -> DataFrame:
     """Hours and plan money per person (identity cluster) and year; each line
     counts once however many master rows share its key."""
-    clusters = identity_clusters(master)
-    key_cluster = (master.select("master_id", *KEY).join(clusters.select("master_id", "cluster_id"), "master_id")
-                   .groupBy(*KEY).agg(F.min("cluster_id").alias("cluster_id")))
     hist = (history.select(*KEY, F.year("check_date").alias("year"), line_hours().alias("hours")))
     ded = deductions.select(*KEY, F.year("check_date").alias("year"), "ded_no", "ded_amount")
     code, amount = F.col("ded_no"), F.col("ded_amount")
@@ -63,7 +67,29 @@ def person_ytd_totals(master: DataFrame, history: DataFrame, deductions: DataFra
                .agg(F.sum(to_cents("hours")).alias("hours"),
                     F.sum(to_cents(F.when(code.isin(list(contribution_codes)), amount))).alias("contributions"),
                     F.sum(to_cents(F.when(code.isin(list(loan_codes)), amount))).alias("loans")))
-    return (per_key.join(key_cluster, KEY, "inner")
+    return (per_key.join(cluster_of_keys(master), KEY, "inner")
             .groupBy("cluster_id", "year")
             .agg(*[from_cents(F.coalesce(F.sum(c), F.lit(0)), 20).alias(c)
                    for c in ("hours", "contributions", "loans")]))
+
+
+def excess_deferrals(master: DataFrame, deductions: DataFrame, annual_limit=19500, codes=(401, 402)) -> DataFrame:
+    """People whose deferrals in a calendar year pass the annual limit over all
+    companies and duplicate records, with the date on which they passed it.
+
+    Lines are summed per key and date before they meet the clusters, so a
+    person has at most a year of dates in the running total."""
+    per_date = (deductions.where(F.col("ded_no").isin(list(codes)) & (F.col("employee_no") > 0))
+                .groupBy(*KEY, "check_date").agg(F.coalesce(F.sum(to_cents("ded_amount")), F.lit(0)).alias("amount")))
+    dates = (per_date.join(cluster_of_keys(master), KEY)
+             .groupBy("cluster_id", F.year("check_date").alias("year"), "check_date")
+             .agg(F.sum("amount").alias("amount"), F.collect_set("company_no").alias("companies")))
+    so_far = F.sum("amount").over(Window.partitionBy("cluster_id", "year").orderBy("check_date"))
+    limit = F.lit(annual_limit).cast(AMOUNT)
+    total = from_cents(F.sum("amount"), 20)
+    return (dates.withColumn("over", from_cents(so_far, 20) > limit)
+            .groupBy("cluster_id", "year")
+            .agg(total.alias("deferrals"), (total - limit).cast(AMOUNT).alias("excess"),
+                 F.min(F.when(F.col("over"), F.col("check_date"))).alias("reached_on"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("companies")))).alias("companies"))
+            .where(F.col("excess") > 0))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payfeed.functions.calendar import hours_after_midnight, reporting_run, utc_date, utc_midnight
-from payfeed.functions.scalars import line_hours
+from payfeed.functions.scalars import from_cents, line_hours, to_cents
 from payfeed.settings import FeedSettings
 
 KEY = ["company_no", "employee_no"]
@@ -314,17 +314,60 @@ def entry_lag_profile(history: DataFrame, deductions: DataFrame) -> DataFrame:
 def terminated_with_activity(master: DataFrame, history: DataFrame, deductions: DataFrame,
                              settings: FeedSettings) -> DataFrame:
     """Terminated plan masters with pay or plan deductions dated after the
-    termination date."""
-    terminated = master.where(F.col("company_no").isin(list(settings.companies)) & F.col("term_date").isNotNull())
-    hist = history.groupBy(*KEY, "check_date").agg(F.count(F.lit(1)).alias("h"))
-    ded = (deductions.where(F.col("ded_no").isin(list(settings.feed_codes)))
-           .groupBy(*KEY, "check_date").agg(F.count(F.lit(1)).alias("d"), F.sum("ded_amount").alias("amount")))
-    per_date = hist.join(ded, [*KEY, "check_date"], "full")
-    return (terminated.select("master_id", *KEY, "term_date")
-            .join(per_date, KEY, "inner")
-            .where(F.col("check_date") > F.col("term_date"))
+    termination date. Lines of both extracts are counted per employee and date
+    before they meet the master."""
+    in_plan = F.col("company_no").isin(list(settings.companies))
+    terminated = master.where(in_plan & F.col("term_date").isNotNull()).select("master_id", *KEY, "term_date")
+    hist = history.where(in_plan).select(*KEY, "check_date", F.lit(1).alias("h"))
+    ded = (deductions.where(in_plan & F.col("ded_no").isin(list(settings.feed_codes)))
+           .select(*KEY, "check_date", F.lit(1).alias("d"), to_cents("ded_amount").alias("cents")))
+    per_date = (hist.unionByName(ded, allowMissingColumns=True).groupBy(*KEY, "check_date")
+                .agg(F.count("h").alias("h"), F.count("d").alias("d"), F.sum("cents").alias("cents")))
+    return (terminated.join(per_date, KEY).where(F.col("check_date") > F.col("term_date"))
             .groupBy("master_id", *KEY, "term_date")
-            .agg(F.coalesce(F.sum("h"), F.lit(0)).cast("long").alias("history_lines"),
-                 F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("deduction_lines"),
-                 F.coalesce(F.sum("amount"), F.lit(0)).cast(AMOUNT).alias("amount"),
+            .agg(F.sum("h").alias("history_lines"), F.sum("d").alias("deduction_lines"),
+                 from_cents(F.coalesce(F.sum("cents"), F.lit(0)), 20).alias("amount"),
                  F.max("check_date").alias("last_date")))
+
+
+# ---- reconciliation -----------------------------------------------------------------
+
+def plan_deductions(deductions: DataFrame, settings: FeedSettings) -> DataFrame:
+    """Plan deduction lines with the run that should report them and whether they were posted too late for it."""
+    run = reporting_run(F.col("check_date"), settings.lag_days, settings.window_days)
+    scope = F.col("company_no").isin(list(settings.companies)) & F.col("ded_no").isin(list(settings.feed_codes))
+    return deductions.where(scope).withColumn("run_date", run).withColumn(
+        "late", F.coalesce(F.col("entered_at") >= utc_midnight(F.col("run_date")), F.lit(False)))
+
+
+def with_outcome(rows: DataFrame, master: DataFrame, history: DataFrame, settings: FeedSettings) -> DataFrame:
+    """`rows` (of `plan_deductions`, or counts of them) with `outcome`: sent, or the first reason why not."""
+    keys = master_keys(master).select(*KEY, F.lit(True).alias("has_master"))
+    run = reporting_run(F.col("check_date"), settings.lag_days, settings.window_days)
+    paid = (history.where(F.col("company_no").isin(list(settings.companies)) & (F.col("entered_at") < utc_midnight(run)))
+            .groupBy(*KEY, "check_date").agg(F.lit(True).alias("has_hours")))
+    outcome = (F.when(F.col("has_master").isNull(), "no_master").when(F.col("run_date").isNull(), "no_run")
+               .when(F.col("late"), "late").when(F.col("has_hours").isNull(), "no_hours").otherwise("sent"))
+    return (rows.join(paid, [*KEY, "check_date"], "left").join(keys, KEY, "left")
+            .withColumn("outcome", outcome).drop("has_master", "has_hours"))
+
+
+def unsent_deductions(master: DataFrame, history: DataFrame, deductions: DataFrame,
+                      settings: FeedSettings) -> DataFrame:
+    """Every plan deduction line that no weekly run could send, with the reason."""
+    lines = with_outcome(plan_deductions(deductions, settings), master, history, settings)
+    return lines.where("outcome <> 'sent'").select(*deductions.columns, "run_date", "outcome")
+
+
+def plan_money_reconciliation(master: DataFrame, history: DataFrame, deductions: DataFrame,
+                              settings: FeedSettings) -> DataFrame:
+    """Plan deduction lines and money per company, month and outcome. Lines are
+    summed per employee and date before the joins, and each counts once."""
+    cents = lambda codes: F.sum(F.when(F.col("ded_no").isin(list(codes)), to_cents("ded_amount")))
+    checks = (plan_deductions(deductions, settings).groupBy(*KEY, "check_date", "run_date", "late")
+              .agg(F.count(F.lit(1)).alias("lines"), cents(settings.contribution_codes).alias("contributions"),
+                   cents(settings.loan_codes).alias("loans")))
+    total = lambda c: from_cents(F.coalesce(F.sum(c), F.lit(0)), 20).alias(c)
+    return (with_outcome(checks, master, history, settings)
+            .groupBy("company_no", F.trunc("check_date", "month").alias("month"), "outcome")
+            .agg(F.sum("lines").alias("lines"), total("contributions"), total("loans")))

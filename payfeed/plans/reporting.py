@@ -5,20 +5,19 @@ and the audit sample."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payfeed.functions.calendar import ReportCalendar, as_date, date_key
+from payfeed.functions.calendar import ReportCalendar, date_key
 from payfeed.operators.filters import filter_posted_before
 from payfeed.operators.layout import WEEKLY_COLUMNS
-from payfeed.plans.weekly_feed import (checks_as_written_sent_and_current, checks_written_and_corrected, feed_rows,
-                                      feed_weekly)
+from payfeed.plans.weekly_feed import (MEASURES, compare_versions, feed_rows, feed_weekly, sent_and_current_checks,
+                                      written_and_corrected_checks)
 from payfeed.settings import FeedSettings
 
-MEASURES = [("YTDHours", "ytd_hours"), ("PeriodHours", "period_hours"), ("ContAmount1", "cont_amount"),
-            ("LoanPmt1", "loan_pmt")]
-
 
 def report_calendar(history: DataFrame, settings: FeedSettings) -> DataFrame:
     """The calendar of every Monday run over the span of the pay history."""
@@ -47,39 +46,21 @@ def weekly_feed_totals(master: DataFrame, history: DataFrame, deductions: DataFr
                  F.count(F.when(F.col("pay_type") == settings.salaried_pay_type, F.lit(1))).alias("salaried_rows")))
 
 
-def _measures(rows: DataFrame, prefix: str) -> DataFrame:
-    return rows.select("master_id", "Period", *[F.col(c).alias(f"{prefix}_{n}") for c, n in MEASURES],
-                       "history_lines", "matched_lines", "foreign_lines", F.lit(True).alias(f"{prefix}_exists"))
-
-
-def _differs(left: str, right: str) -> F.Column:
-    return ~F.col(left).eqNullSafe(F.col(right))
+def _any_differs(left: str, right: str) -> Column:
+    """Whether any measure of two versions differs, blanks being equal."""
+    return reduce(or_, [~F.col(f"{left}_{m}").eqNullSafe(F.col(f"{right}_{m}")) for m in MEASURES])
 
 
 def feed_inflation_report(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                           run_date) -> DataFrame:
-    """As-written and corrected feed values side by side per (master, Period),
-    both from one scan and one aggregation of the lines."""
-    run = as_date(run_date)
-    cal = ReportCalendar.for_run(run, settings)
-    written_checks, corrected_checks = checks_written_and_corrected(history, deductions, settings,
-                                                                    cal.year_start, cal.window_end)
-    written = _measures(feed_rows(master, None, None, settings, run, run, checks=written_checks), "written")
-    corrected = (_measures(feed_rows(master, None, None, settings, run, run, corrected=True,
-                                     checks=corrected_checks), "corrected")
-                 .drop("history_lines", "matched_lines", "foreign_lines"))
-    both = written.join(corrected, ["master_id", "Period"], "full")
-    exists = F.coalesce(F.col("written_exists"), F.lit(False)) & F.coalesce(F.col("corrected_exists"), F.lit(False))
-    differs = None
-    for _, n in MEASURES:
-        d = _differs(f"written_{n}", f"corrected_{n}")
-        differs = d if differs is None else differs | d
+    """As-written and corrected feed values side by side per (master, Period)."""
+    cal = ReportCalendar.for_run(run_date, settings)
+    checks = written_and_corrected_checks(history, deductions, settings, cal.year_start, cal.window_end)
+    both = compare_versions(master, checks, settings, run_date, ("written", "corrected"))
     return both.select(
-        "master_id", "Period", *[f"written_{n}" for _, n in MEASURES], *[f"corrected_{n}" for _, n in MEASURES],
-        F.col("history_lines").cast("long").alias("history_lines"),
-        F.col("matched_lines").cast("long").alias("matched_lines"),
-        F.col("foreign_lines").cast("long").alias("foreign_lines"),
-        (exists & differs).alias("inflated"))
+        "master_id", "Period", *[f"{v}_{m}" for v in ("written", "corrected") for m in MEASURES],
+        "history_lines", "matched_lines", "foreign_lines",
+        (F.col("written_exists") & F.col("corrected_exists") & _any_differs("written", "corrected")).alias("inflated"))
 
 
 def default_cutoff(run_date) -> dt.datetime:
@@ -97,29 +78,15 @@ def feed_weekly_as_of(master: DataFrame, history: DataFrame, deductions: DataFra
 
 def feed_restatements(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                       run_date, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Feed rows whose delivered (as of `cutoff`) and current values differ.
-
-    Both versions come from one scan and one aggregation of the lines (each
-    measure is also summed over the lines posted before the cutoff)."""
-    run = as_date(run_date)
-    cutoff = cutoff or default_cutoff(run)
-    cal = ReportCalendar.for_run(run, settings)
-    sent_checks, current_checks = checks_as_written_sent_and_current(
-        history, deductions, settings, cal.year_start, cal.window_end, cutoff)
-    sent = _measures(feed_rows(master, None, None, settings, run, run, checks=sent_checks), "sent")
-    current = _measures(feed_rows(master, None, None, settings, run, run, checks=current_checks), "current")
-    drop = ["history_lines", "matched_lines", "foreign_lines"]
-    both = sent.drop(*drop).join(current.drop(*drop), ["master_id", "Period"], "full")
-    differs = None
-    for _, n in MEASURES:
-        d = _differs(f"sent_{n}", f"current_{n}")
-        differs = d if differs is None else differs | d
-    change = (F.when(F.col("sent_exists").isNull(), F.lit("added"))
-              .when(F.col("current_exists").isNull(), F.lit("removed"))
-              .when(differs, F.lit("changed")))
-    names = [f"{side}_{n}" for _, n in MEASURES for side in ("sent", "current")]
-    return (both.withColumn("change", change).where(F.col("change").isNotNull())
-            .select("master_id", "Period", "change", *names))
+    """Feed rows whose delivered (as of `cutoff`) and current values differ."""
+    cal = ReportCalendar.for_run(run_date, settings)
+    checks = sent_and_current_checks(history, deductions, settings, cal.year_start, cal.window_end,
+                                     cutoff or default_cutoff(run_date))
+    both = compare_versions(master, checks, settings, run_date, ("sent", "current"))
+    change = (F.when(~F.col("sent_exists"), "added").when(~F.col("current_exists"), "removed")
+              .when(_any_differs("sent", "current"), "changed"))
+    return (both.withColumn("change", change).where("change is not null")
+            .select("master_id", "Period", "change", *[f"{v}_{m}" for m in MEASURES for v in ("sent", "current")]))
 
 
 def sampled_feed_audit(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,

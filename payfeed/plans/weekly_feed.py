@@ -38,10 +38,10 @@ from payfeed.functions.calendar import (ReportCalendar, as_date, date_key, repor
 from payfeed.functions.scalars import from_cents, line_hours, salaried_override, to_cents
 from payfeed.operators.layout import WEEKLY_LAYOUT, project_constants, weekly_constants
 from payfeed.plans.header import header_with_keys
-from payfeed.session import shared_dir
 from payfeed.settings import FeedSettings
 
 KEY = ["company_no", "employee_no"]
+MEASURES = ["ytd_hours", "period_hours", "cont_amount", "loan_pmt"]
 # Columns `feed_rows` carries after the layout, for reports built on the feed.
 INTERNAL_COLUMNS = ["history_lines", "matched_lines", "foreign_lines", "pay_type"]
 
@@ -56,11 +56,11 @@ def _range(first_run, last_run, settings: FeedSettings):
     return first, last
 
 
-def _ytd_window(settings: FeedSettings, weekday: int) -> Window:
+def _ytd_window(settings: FeedSettings, weekday: int, by: list[str]) -> Window:
     """Year-to-date frame: same company, employee and calendar year, every date
     whose first window end is on or before this row's."""
     order = F.unix_date(week_ending(F.col("check_date"), settings.lag_days, weekday))
-    return (Window.partitionBy("company_no", "employee_no", F.year("check_date"))
+    return (Window.partitionBy("company_no", "employee_no", F.year("check_date"), *by)
             .orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow))
 
 
@@ -143,47 +143,56 @@ def per_company_checks(per_date: DataFrame, settings: FeedSettings) -> DataFrame
             .where((F.col("history_lines") > 0) & (F.col("matched_lines") > 0)))
 
 
-def checks_as_written_sent_and_current(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
-                                       lo, hi, posted_before) -> tuple[DataFrame, DataFrame]:
-    """As-written per-check measures twice from one scan and one aggregation:
-    from the lines posted before `posted_before` (as delivered) and from all
-    lines (current).
-
-    The shared per-check aggregate is checkpointed to the shared checkpoint
-    folder: column pruning would otherwise give each version its own scan."""
-    lines = as_written_lines(history, deductions, settings, lo, hi, posted_before)
-    shared_dir(lines.sparkSession)
-    per_date = aggregate_as_written(lines, settings).checkpoint()
-    measures = [c for c in per_date.columns if c not in ("employee_no", "check_date") and not c.endswith("_sent")]
-    current = per_date.select("employee_no", "check_date", *measures)
-    sent = per_date.select("employee_no", "check_date", *[F.col(f"{c}_sent").alias(c) for c in measures])
-    return per_company_checks(sent, settings), per_company_checks(current, settings)
-
-
-def corrected_from_aggregate(per_date: DataFrame, settings: FeedSettings) -> DataFrame:
-    """Corrected per-check measures (one row per plan company with history that
-    date) from an aggregate built with `company_amounts=True`."""
-    comps, codes = settings.companies, settings.feed_codes
-    per_company = F.inline(F.array(*[
-        F.struct(F.lit(c).alias("company_no"), F.col(f"h_{c}").alias("history_lines"),
-                 F.col(f"hh_{c}").alias("check_hours"),
-                 *[F.col(f"n_{k}_{c}").alias(f"n_{k}") for k in codes],
-                 *[F.col(f"d_{k}_{c}").alias(f"d_{k}") for k in codes])
-        for c in comps]))
-    matched = sum((F.col(f"n_{k}") for k in codes), F.lit(0)).cast("long")
-    return (per_date.select("employee_no", "check_date", per_company)
-            .withColumn("matched_lines", matched)
-            .where(F.col("history_lines") > 0))
-
-
-def checks_written_and_corrected(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
-                                 lo, hi) -> tuple[DataFrame, DataFrame]:
-    """As-written and corrected per-check measures from one scan and one
-    aggregation (checkpointed, so both feeds read it instead of rescanning)."""
-    lines = as_written_lines(history, deductions, settings, lo, hi, company_amounts=True)
-    shared_dir(lines.sparkSession)
-    per_date = aggregate_as_written(lines, settings).checkpoint()
-    return per_company_checks(per_date, settings), corrected_from_aggregate(per_date, settings)
+def checks_in_versions(per_date: DataFrame, settings: FeedSettings, measure_names: dict) -> DataFrame:
+    """Per-check measures in several versions, told apart by `version`, from one aggregate.
+
+    `measure_names` maps each version to a function from a measure and a company
+    to the column of `per_date` that holds it. A version named "corrected" keeps
+    checks without deductions, as its year-to-date hours need them."""
+    codes = settings.feed_codes
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(version).alias("version"), F.lit(c).alias("company_no"),
+                 *[F.col(name(f"{source}_{c}", c)).alias(alias) for source, alias in
+                   (("h", "history_lines"), ("hh", "check_hours"), ("own", "own_lines"))],
+                 *[F.col(name(f"{m}_{k}", c)).alias(f"{m}_{k}") for m in ("n", "d") for k in codes])
+        for version, name in measure_names.items() for c in settings.companies]))
+    return (per_date.select("employee_no", "check_date", rows)
+            .withColumn("matched_lines", _sum_codes("n", codes).cast("long"))
+            .where((F.col("history_lines") > 0) & ((F.col("matched_lines") > 0) | (F.col("version") == "corrected"))))
+
+
+def sent_and_current_checks(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
+                            lo, hi, posted_before) -> DataFrame:
+    """As-written checks in the versions `sent`, of lines posted before an instant, and `current`."""
+    per_date = aggregate_as_written(as_written_lines(history, deductions, settings, lo, hi, posted_before), settings)
+    return checks_in_versions(per_date, settings, {"sent": lambda m, c: f"{m}_sent", "current": lambda m, c: m})
+
+
+def written_and_corrected_checks(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
+                                 lo, hi) -> DataFrame:
+    """Checks in the versions `written` and `corrected`; the latter counts a company's own deductions only."""
+    per_date = aggregate_as_written(as_written_lines(history, deductions, settings, lo, hi, company_amounts=True), settings)
+    return checks_in_versions(per_date, settings, {
+        "written": lambda m, c: m, "corrected": lambda m, c: f"{m}_{c}" if m[:2] in ("n_", "d_") else m})
+
+
+def compare_versions(master: DataFrame, checks: DataFrame, settings: FeedSettings, run_date,
+                     versions: tuple[str, str]) -> DataFrame:
+    """One row per (master_id, Period) that either version of `checks` reports:
+    each version's four measures and whether it has the row, and the first
+    version's line counts. Both versions share one partitioning and one master join."""
+    measures = feed_measures(None, None, settings, run_date, run_date, F.col("version") == "corrected", checks, ["version"])
+    of = lambda version, value: F.max(F.when(F.col("version") == version, value))
+    wide = measures.groupBy(*KEY, "check_date", "run_date").agg(
+        *[of(v, F.col(c)).alias(f"{v}_{c}") for v in versions for c in MEASURES],
+        *[F.coalesce(of(v, F.lit(True)), F.lit(False)).alias(f"{v}_exists") for v in versions],
+        *[of(versions[0], F.col(c)).alias(c) for c in ("history_lines", "matched_lines", "foreign_lines")])
+    weeks = weeks_elapsed(F.col("run_date"), settings.lag_days)
+    ytd = lambda v: F.when(F.col(f"{v}_exists"), salaried_override(
+        "pay_type", f"{v}_ytd_hours", weeks, settings.salaried_pay_type, settings.weekly_hours)).cast("decimal(18,2)")
+    people = header_with_keys(master, settings).select(*KEY, "master_id", "pay_type")
+    return wide.join(people, KEY).withColumns({f"{v}_ytd_hours": ytd(v) for v in versions}).withColumn(
+        "Period", date_key(F.col("check_date"))).drop(*KEY, "check_date", "run_date", "pay_type")
 
 
 def checks_as_written(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
@@ -227,43 +236,44 @@ def _sum_codes(prefix: str, codes) -> Column:
 
 
 def feed_measures(history: DataFrame, deductions: DataFrame, settings: FeedSettings,
-                  first_run, last_run, corrected: bool = False, checks: DataFrame | None = None) -> DataFrame:
+                  first_run, last_run, corrected: bool | Column = False, checks: DataFrame | None = None,
+                  by: list[str] | None = None) -> DataFrame:
     """Per (company, employee, check date) reported by a run in first_run..last_run:
     run_date, history_lines, matched_lines, foreign_lines, period_hours,
     ytd_hours (before the salaried override), cont_amount and loan_pmt.
 
     `checks` may carry precomputed per-check measures of the chosen mode (for
-    instance kept current by a stream); the date range is then applied to them."""
+    instance kept current by a stream); the date range is then applied to them.
+    Checks in several versions are told apart by the columns `by`, and `corrected`
+    may then be a condition on them."""
     first, last = _range(first_run, last_run, settings)
     lo, hi, weekday = first.year_start, last.window_end, first.run_date.weekday()
     cont, loan = settings.contribution_codes, settings.loan_codes
-    if corrected:
-        if checks is None:
-            checks = checks_corrected(history, deductions, settings, lo, hi, first.window_start)
-        else:
-            checks = checks.where(F.col("check_date").between(F.lit(lo), F.lit(hi)))
-        ytd_term = F.col("check_hours")
-        period = F.nullif(F.col("check_hours"), F.lit(0))
-        money = F.lit(1)
-        keep = F.col("matched_lines") > 0
-        own = F.col("matched_lines")
+    if checks is not None:
+        checks = checks.where(F.col("check_date").between(F.lit(lo), F.lit(hi)))
+    elif corrected:
+        checks = checks_corrected(history, deductions, settings, lo, hi, first.window_start)
     else:
-        if checks is None:
-            checks = checks_as_written(history, deductions, settings, lo, hi)
-        else:
-            checks = checks.where(F.col("check_date").between(F.lit(lo), F.lit(hi)))
-        ytd_term = F.col("check_hours") * F.col("matched_lines")
-        period = F.nullif(F.greatest(*[F.when(F.col(f"n_{k}") > 0, F.col(f"n_{k}") * F.col("check_hours"))
-                                       for k in settings.feed_codes]), F.lit(0))
-        money = F.col("history_lines")
-        keep = F.lit(True)
-        own = F.col("own_lines")
+        checks = checks_as_written(history, deductions, settings, lo, hi)
+
+    def choose(fixed: Column, written: Column) -> Column:
+        if isinstance(corrected, bool):
+            return fixed if corrected else written
+        return F.when(corrected, fixed).otherwise(written)
+
+    hours, matched = F.col("check_hours"), F.col("matched_lines")
+    ytd_term = choose(hours, hours * matched)
+    most = F.greatest(*[F.when(F.col(f"n_{k}") > 0, F.col(f"n_{k}") * hours) for k in settings.feed_codes])
+    period = F.nullif(choose(hours, most), F.lit(0))
+    money = choose(F.lit(1), F.col("history_lines"))
+    keep = choose(matched > 0, F.lit(True))
+    own = matched if corrected is True else F.col("own_lines")
     rows = (_with_run(checks, settings, weekday)
             .repartition(*KEY)
-            .withColumn("ytd_hours", F.sum(ytd_term).over(_ytd_window(settings, weekday)))
+            .withColumn("ytd_hours", F.sum(ytd_term).over(_ytd_window(settings, weekday, by or [])))
             .where(F.col("run_date").between(F.lit(first.run_date), F.lit(last.run_date)) & keep))
     return rows.select(
-        *KEY, "check_date", "run_date", "history_lines", "matched_lines",
+        *KEY, *(by or []), "check_date", "run_date", "history_lines", "matched_lines",
         (F.col("matched_lines") - own).alias("foreign_lines"),
         from_cents(period).alias("period_hours"), from_cents("ytd_hours").alias("ytd_hours"),
         from_cents(money * _sum_codes("d", cont)).alias("cont_amount"),

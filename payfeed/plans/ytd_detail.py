@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 
 from payfeed.functions.calendar import ReportCalendar, date_key
 from payfeed.functions.scalars import from_cents, line_hours, to_cents
-from payfeed.operators.aggregates import agg_contribution_totals, agg_loan_totals
-from payfeed.operators.joins import EMPLOYEE_KEY, join_hours_totals
+from payfeed.operators.aggregates import agg_deduction_totals
 from payfeed.plans.header import header_with_keys
 from payfeed.settings import FeedSettings
 
+EMPLOYEE_KEY = ["company_no", "employee_no"]
 MONEY = T.DecimalType(18, 2)
 AMOUNT = T.DecimalType(10, 2)
 
@@ -58,38 +58,37 @@ _HEADER_RENAMES = {
 }
 
 
+def group_pairs(deductions: DataFrame, cal: ReportCalendar, settings: FeedSettings) -> DataFrame:
+    """Every contribution total of an employee in the window with every loan total, at most window_days x codes of each."""
+    totals = agg_deduction_totals(deductions, settings.companies, settings.feed_codes, cal.window_start, cal.window_end)
+    amounts = lambda codes: F.collect_list(F.when(F.col("ded_no").isin(list(codes)), F.struct("amount")))
+    return (totals.groupBy(*EMPLOYEE_KEY)
+            .agg(amounts(settings.contribution_codes).alias("cont"), amounts(settings.loan_codes).alias("loan"))
+            .select(*EMPLOYEE_KEY, "loan", F.inline("cont").alias("cont_amount"))
+            .select(*EMPLOYEE_KEY, "cont_amount", F.inline("loan").alias("loan_pmt")))
+
+
 def feed_ytd_detail(master: DataFrame, history: DataFrame, deductions: DataFrame, settings: FeedSettings,
                     run_date) -> DataFrame:
     cal = ReportCalendar.for_run(run_date, settings)
     comps = settings.companies
-    # Year-to-date and trailing-year totals from one scan: the year-to-date
-    # range lies inside the trailing year, so conditional sums give both.
+    # The year-to-date range lies inside the trailing year, so one aggregate gives both totals.
     hours, in_ytd = to_cents(line_hours()), F.col("check_date") >= F.lit(cal.year_start)
     totals = (history
               .where(F.col("company_no").isin(list(comps))
                      & F.col("check_date").between(F.lit(cal.trailing_start), F.lit(cal.window_end)))
               .groupBy(*EMPLOYEE_KEY)
-              .agg(F.sum(F.when(in_ytd, hours)).alias("ytd_hours"), F.count(F.when(in_ytd, F.lit(1))).alias("n"),
-                   F.sum(hours).alias("annual_hours"))
-              .where(F.col("n") > 0))
-    ytd = totals.select(*EMPLOYEE_KEY, from_cents("ytd_hours").alias("ytd_hours"))
-    annual = totals.select(*EMPLOYEE_KEY, from_cents("annual_hours").alias("annual_hours"))
-    cont = agg_contribution_totals(deductions, cal, settings).select(*EMPLOYEE_KEY,
-                                                                     F.col("amount").alias("cont_amount"))
-    loan = agg_loan_totals(deductions, cal, settings).select(*EMPLOYEE_KEY, F.col("amount").alias("loan_pmt"))
-    # Contribution and loan groups pair up per employee first (at most
-    # window_days x codes of each), then meet the history lines.
-    groups = cont.join(loan, EMPLOYEE_KEY, "inner")
+              .agg(from_cents(F.sum(F.when(in_ytd, hours))).alias("ytd_hours"), from_cents(F.sum(hours)).alias("annual_hours")))
     lines = (history
              .where(F.col("company_no").isin(list(comps))
                     & F.col("check_date").between(F.lit(cal.year_start), F.lit(cal.window_end)))
              .select(*EMPLOYEE_KEY, "check_date", line_hours().alias("period_hours")))
-    header = header_with_keys(master, settings, ssn="raw")
     # The selective side first: only employees with both a contribution and a
     # loan group in the window, with their totals and header. The year-to-date
     # lines then meet one small side, which AQE can broadcast when it measures
-    # it small, instead of passing through four shuffled joins.
-    per_employee = join_hours_totals(groups, ytd, annual).join(header, EMPLOYEE_KEY, "inner")
+    # it small.
+    per_employee = (group_pairs(deductions, cal, settings).join(totals, EMPLOYEE_KEY)
+                    .join(header_with_keys(master, settings, ssn="raw"), EMPLOYEE_KEY))
     rows = lines.join(per_employee, EMPLOYEE_KEY, "inner")
     values = {_HEADER_RENAMES[c]: F.col(c) for c in _HEADER_RENAMES}
     values.update({

@@ -9,7 +9,7 @@ import pytest
 from payfeed import jobs
 
 BATCH_JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-                    if fn.__module__ == jobs.__name__ and not name.startswith(("_", "stream_"))
+                    if fn.__module__ == jobs.__name__ and "spark" in inspect.signature(fn).parameters and not name.startswith(("_", "stream_"))
                     and name not in {"identity_clusters", "person_ytd_totals", "hours_forecast"})
 
 
