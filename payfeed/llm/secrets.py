@@ -10,6 +10,8 @@ literal is reported when one of its names is that of a credential.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +78,12 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if ("=" in text or ":" in text) and any(hint in low for hint in NAME_HINTS):
-        known = list(spans)
-        spans += [("literal", s, e) for s, e in assigned_literals(text)
-                  if not any(a < e and s < b for _, a, b in known)]
+        known = sorted((start, end) for _, start, end in spans)
+        starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
+        for start, end in assigned_literals(text):
+            before = bisect_left(starts, end)  # spans that start before this literal ends
+            if not before or reach[before - 1] <= start:
+                spans.append(("literal", start, end))
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
