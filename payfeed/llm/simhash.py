@@ -58,7 +58,7 @@ def add_fingerprints(docs: DataFrame, text_col: str = "text", shingle: int = 4)
 
 
 def _near_cells(cell: Column, segments: int, radius: int) -> Column:
-    """The cell and all cells within the Manhattan distance `radius`."""
+    """The cell and the greater ones within the Manhattan distance `radius`: of two cells, the lower looks for the other."""
     def steps(cells: Column, at: int) -> list[Column]:
         """The cells with one segment's count raised, and lowered, where it can be."""
         digit = lambda c: F.shiftright(c, 2 * at).bitwiseAND(F.lit(3))
@@ -68,7 +68,7 @@ def _near_cells(cell: Column, segments: int, radius: int) -> Column:
     cells = F.array(cell)
     for _ in range(radius):
         cells = F.array_distinct(F.concat(cells, *[x for i in range(segments) for x in steps(cells, i)]))
-    return cells
+    return F.filter(cells, lambda c: c >= cell)
 
 
 def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
@@ -86,8 +86,9 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         _near_cells(F.col("at.cell"), 11, max_bits // 3))
     left = sides.select(F.col("simhash").alias("a"), F.col("at.block").alias("block"), F.explode(probes).alias("cell"))
     right = sides.select(F.col("simhash").alias("b"), "at.block", "at.cell")
-    close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return left.join(right, ["block", "cell"]).where(close).select("a", "b").distinct()
+    close = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    return left.join(right, ["block", "cell"]).where(close).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
