@@ -37,8 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of each document in the mix."""
-    return queries.token_digests(docs)
+    """Token ids of each document in the mix, with their count and digests."""
+    return queries.token_ids(docs)
 
 
 STAGES = [
