@@ -4,13 +4,14 @@ Three fixed patterns find assigned passwords and tokens, cloud access keys and
 long hexadecimal strings. Beside them, text is read as name-literal pairs
 (`name = "literal"`, `name: literal`, `"name": "literal"`), a literal given to
 a constant is followed to the names the constant is later assigned to, and a
-literal is reported when one of its names is that of a credential.
+literal is reported when one of its names is that of a credential. Under names
+such as `pwd` any quoted literal will do, also a phrase of several words.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,14 @@ SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3,
              "credentials": 3, "apikey": 3, "key": 1, "api": 1, "private": 1, "access": 1, "auth": 1, "encryption": 1}
 NAME_HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "auth")
 LOWEST_SCORE = 3
+# Names with one of these parts are credentials by themselves, and the values of some may be phrases.
+ITSELF = {part for part, weight in SENSITIVE.items() if weight == 3}
+PHRASES = {"password", "passwd", "pwd", "passphrase"}
+# Unless another part says that the value only tells about the credential.
+ABOUT = {"description", "error", "field", "file", "format", "help", "hint", "label", "message", "name", "path", "pattern",
+         "placeholder", "policy", "prompt", "text", "title", "type", "url"}
+# Modes of a web request, which are given under the name "credentials".
+MODES = ("include", "same-origin")
 
 
 def name_score(name: str) -> int:
@@ -40,14 +49,27 @@ def name_score(name: str) -> int:
     return sum(SENSITIVE.get(part.lower(), 0) for part in PARTS.findall(name))
 
 
-def literal_score(literal: str) -> int:
-    """1 for digits mixed with letters, 1 for 12 characters or more; -9 for placeholders and short values."""
-    if len(literal) < 6 or len(set(literal)) < 4 or literal[0] in "$<{%" or " " in literal:
+def literal_score(literal: str, phrase: bool = False) -> int:
+    """1 for digits mixed with letters, 1 for 12 characters or more; -9 for placeholders, short values and,
+    unless it may be a `phrase`, values with spaces."""
+    if len(literal) < 6 or len(set(literal)) < 4 or literal[0] in "$<{%" or literal in MODES or " " in literal and not phrase:
         return -9
     mixed = any(c.isdigit() for c in literal) and any(c.isalpha() for c in literal)
     return int(mixed) + int(len(literal) >= 12)
 
 
+def is_secret(name: str, literal: str, quoted: bool) -> bool:
+    """Whether name and literal together look like a credential. A literal without quotes may
+    be code or a path, so it needs more than a telling name."""
+    score = name_score(name)
+    if score < 2:
+        return False
+    parts = {part.lower() for part in PARTS.findall(name)}
+    plain = quoted and not parts & ABOUT
+    value = literal_score(literal, plain and bool(parts & PHRASES))
+    return score + value > LOWEST_SCORE or plain and bool(parts & ITSELF) and score + value == LOWEST_SCORE
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals whose own name, or a name their constant is passed on to, is sensitive."""
     literals: dict[str, tuple[int, int]] = {}
@@ -60,15 +82,14 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
         elif kind == 4 and value.isidentifier() and not any(c.isdigit() for c in value):
             continue
         literals[m[1]] = span
-        score = name_score(m[1])
-        if score >= 2 and score + literal_score(text[slice(*span)]) > LOWEST_SCORE:
+        if is_secret(m[1], text[slice(*span)], text[span[0] - 1] in "\"'"):
             found.add(span)
     return sorted(found)
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, end exclusive, by start and kind. A
-    literal inside a span of the three patterns isn't reported again."""
+    literal wholly inside a span of the three patterns isn't reported again."""
     text = text or ""
     low = text.lower()
     spans = []
@@ -81,8 +102,8 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
         known = sorted((start, end) for _, start, end in spans)
         starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
         for start, end in assigned_literals(text):
-            before = bisect_left(starts, end)  # spans that start before this literal ends
-            if not before or reach[before - 1] <= start:
+            before = bisect_right(starts, start)  # spans that start no later than this literal
+            if not before or reach[before - 1] < end:
                 spans.append(("literal", start, end))
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0])))
 
