@@ -2,20 +2,50 @@
 
 Four neighbouring words are an anchor when the smallest of their four hashes
 stands first or last. That depends on these words alone, so an edit elsewhere
-moves no anchor. A fingerprint holds the smallest hashes of a document's
-distinct anchors, and two fingerprints estimate the share of anchors in common.
+moves no anchor. A fingerprint holds all anchors of a document in the order of
+the text, and two fingerprints are alike as far as their anchors match in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SIZE = 64
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def run_starts(items: Column, breaks: Callable[[Column, Column], Column]) -> Column:
+    """Places in `items` (not empty) where a run starts: the first, and each that `breaks` with the item before it."""
+    return F.filter(F.sequence(F.lit(0), F.size(items) - 1),
+                    lambda i: F.coalesce(breaks(F.get(items, i - 1), F.get(items, i)), F.lit(True)))
+
+
+def placed(items: Column) -> Column:
+    """(item, place) in the order of the items."""
+    return F.sort_array(F.transform(items, lambda x, i: F.struct(x.alias("item"), i.alias("place"))))
+
+
+def numbered(anchors: Column) -> Column:
+    """The anchors in their order, each repeat hashed with its number, so that all differ."""
+    def of_sorted(s: Column) -> Column:
+        def of_starts(starts: Column) -> Column:
+            run = lambda at, j: F.transform(
+                F.slice(s, at + 1, F.coalesce(F.get(starts, j + 1), F.size(s)) - at),
+                lambda x, n: F.struct(x["place"], F.when(n == 0, x["item"]).otherwise(F.xxhash64(x["item"], n)).alias("item")))
+            return F.transform(F.sort_array(F.flatten(F.transform(starts, run))), lambda x: x["item"])
 
-def anchors(text: Column) -> Column:
-    """Distinct hashes of a text's anchors; the hash of the whole text if it has none."""
+        return once(run_starts(s, lambda x, y: x["item"] != y["item"]), of_starts)
+
+    return once(placed(anchors), of_sorted)
+
+
+def fingerprint(text: Column) -> Column:
+    """Hashes of all anchors of a text, in order; the hash of the whole text if it has none."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
     def of_hashes(h: Column) -> Column:
@@ -24,25 +54,42 @@ def anchors(text: Column) -> Column:
             return F.when(F.least(a, d) <= F.least(b, c), F.xxhash64(a, b, c, d))
 
         places = F.when(F.size(h) >= 4, F.sequence(F.lit(0), F.size(h) - 4)).otherwise(F.array().cast("array<int>"))
-        return F.array_distinct(F.array_compact(F.transform(places, anchor)))
+        return F.array_compact(F.transform(places, anchor))
 
-    found = F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), of_hashes)
     whole = F.array(F.xxhash64(F.coalesce(text, F.lit(""))))
-    return F.transform(found, lambda x: F.when(F.size(x) > 0, x).otherwise(whole))[0]
+    return once(once(F.transform(words, lambda w: F.xxhash64(w)), of_hashes), lambda x: F.when(F.size(x) == 0, whole).when(
+        F.size(F.array_distinct(x)) == F.size(x), x).otherwise(numbered(x)))
+
+
+def longest_in_order(x: Column, y: Column) -> Column:
+    """How many items at most stand in the same order in `x` and `y`, two orders of the same distinct items.
+
+    Items that follow each other in both are taken as one block. Anchors overlap, so
+    there are about as many blocks as moved passages, and each is compared with those before it."""
+    def of_places(to: Column) -> Column:
+        def of_starts(starts: Column) -> Column:
+            blocks = F.transform(starts, lambda at, j: F.struct(
+                F.get(to, at).alias("first"), (F.coalesce(F.get(starts, j + 1), F.size(to)) - at).alias("n")))
+
+            def add(chains: Column, block: Column) -> Column:
+                before = F.transform(F.filter(chains, lambda c: c["first"] < block["first"]), lambda c: c["n"])
+                longest = block["n"] + F.coalesce(F.array_max(before), F.lit(0))
+                return F.concat(chains, F.array(F.struct(block["first"].alias("first"), longest.alias("n"))))
 
+            none = F.array().cast("array<struct<first:int,n:int>>")
+            return F.aggregate(blocks, none, add, lambda chains: F.array_max(F.transform(chains, lambda c: c["n"])))
 
-def fingerprint(text: Column, size: int = SIZE) -> Column:
-    """The `size` smallest anchors, ascending."""
-    return F.slice(F.sort_array(anchors(text)), 1, size)
+        return once(run_starts(to, lambda p, q: q != p + 1), of_starts)
 
+    pairs = F.zip_with(placed(x), placed(y), lambda p, q: F.struct(p["place"].alias("at"), q["place"].alias("to")))
+    return once(F.transform(F.sort_array(pairs), lambda p: p["to"]), of_places)
 
-def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
-    """Estimated share (0 to 1) of the anchors of two texts that both have: 1 for equal fingerprints."""
-    def share(smallest: Column) -> Column:
-        both = F.size(F.array_intersect(F.array_intersect(smallest, a), b))
-        return 2.0 * both / (F.size(smallest) + both)
 
-    return F.transform(F.array(F.slice(F.sort_array(F.array_union(a, b)), 1, size)), share)[0]
+def likeness(a: Column, b: Column) -> Column:
+    """Share (0 to 1) of the anchors of two texts that match in order: 1 for equal fingerprints only."""
+    common = F.struct(F.array_intersect(a, b).alias("x"), F.array_intersect(b, a).alias("y"))
+    matched = once(common, lambda c: F.when(c["x"] == c["y"], F.size(c["x"])).otherwise(longest_in_order(c["x"], c["y"])))
+    return 2.0 * matched / (F.size(a) + F.size(b))
 
 
 def as_text(print_: Column) -> Column:
@@ -77,12 +124,13 @@ def edited_likeness(docs: DataFrame, parts: int) -> DataFrame:
     The edited copy has its last third replaced by the start of the next
     document. Null texts count as empty; equal texts have equal fingerprints."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(rows.withColumn("print", fingerprint(F.col("text"))), ["text", "print"], parts)
+    rows = with_next(rows, ["text"], parts)
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next_text", F.lit(1), third))
-    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", "next_print", edited.alias("edited"))
-    rows = rows.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "print",
-                       "next_print", fingerprint(F.col("edited")).alias("edited_print"))
+    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    rows = rows.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                       *[fingerprint(F.col(text)).alias(name) for text, name in (
+                           ("text", "print"), ("next_text", "next_print"), ("edited", "edited_print"))])
     a, b, c = F.col("print"), F.col("edited_print"), F.col("next_print")
     return rows.select("doc_id", "n_chars", "edited_sha256", as_text(a).alias("fingerprint"),
                        as_text(b).alias("edited_fingerprint"), likeness(a, b).alias("near_edited"),
