@@ -1,45 +1,95 @@
 """Licences of files, by their notices or by the nearest licence file above them.
 
-Lines that speak of a licence are compared with short templates by the cosine
-of their TF-IDF vectors. Files without a notice take the licence of the
+Whole licence files, headers and single sentences are compared with licence
+texts and usual notices by the cosine of their TF-IDF vectors, with document
+frequencies over all files. Files without a notice take the licence of the
 licence file in the nearest directory above.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge",
-    "GPL": "This work is licensed under the GNU General Public License, version 3",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification. BSD License",
-    "CC-BY-NC": "Licensed under CC BY-NC 4.0. Creative Commons Attribution NonCommercial license",
-}
+GPL_TITLE = r"(?is)\A(?!.{0,400}gnu\s+(lesser|library|affero)).{0,400}gnu\s+general\s+public\s+license"
+GPL_NAME = r"(?is)\A(?!.*\b(lesser|library|affero)\b).*\b(gnu|gpl)"
+NC_NAME = r"(?is)\A(?!.*(share-?alike|no-?deriv|nc-(sa|nd))).*(by-nc|non-?commercial)"
+# Licence, what a text under it must say (other licences use much the same words), and a file or notice to compare with.
+TEMPLATES = [
+    ("Apache-2.0", r"(?i)apache\s+license", Path("Apache-2.0.txt")),
+    ("Apache-2.0", r"(?i)\bapache\b", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", r"(?i)\bapache\b", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+        in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+        "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+        specific language governing permissions and limitations under the License."""),
+    ("MIT", r"(?i)permission\W+is\W+hereby\W+granted,\W+free\W+of\W+charge", Path("MIT.txt")),
+    ("MIT", r"\bMIT\b", "Released under the MIT License"),
+    ("GPL", GPL_TITLE, Path("GPL-2.txt")),
+    ("GPL", GPL_TITLE, Path("GPL-3.txt")),
+    ("GPL", GPL_NAME, "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL", GPL_NAME, """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+        later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+        details. You should have received a copy of the GNU General Public License along with this program."""),
+    ("BSD", r"(?i)redistribution\W+and\W+use\W+in\W+source\W+and\W+binary", Path("BSD.txt")),
+    ("BSD", r"(?i)redistribution\W+and\W+use\W+in\W+source\W+and\W+binary",
+     "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD", r"\bBSD\b", "Licensed under the BSD License"),
+    ("CC-BY-NC", NC_NAME, "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC", NC_NAME, "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"),
+]
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
+# Every text that a template's pattern accepts has one of these words.
+CUE = r"(?i)apache|hereby|\bmit\b|\bgnu|\bgpl|redistribution|\bbsd\b|by-nc|non-?commercial"
 LOWEST = 0.5
+RARE = 1000
+
+
+def words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), "[^a-z]+"), lambda w: F.length(w) > 1)
+
+
+def passages(path: Column, text: Column) -> Column:
+    """The whole text of a licence file, and blocks between blank lines, sentences and grants that may be notices."""
+    # Grants are also read from their verb on, for notices in the middle of long lines without full stops.
+    grants = F.regexp_extract_all(text, F.lit(r"(?i)\b(?:licen[sc]ed|released|distributed|available)\s+under\b[^\n.;]{0,80}"), F.lit(0))
+    parts = F.concat(F.split(text, r"\n[\x20\t\r]*\n"), F.split(text, r"\n|(?<=[.;])\s"), grants)
+    whole = F.when(path.rlike(LICENCE_FILE), F.array(text)).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(whole, F.filter(parts, lambda part: part.rlike(CUE))))
 
 
 def notice_licences(files: DataFrame, lowest: float = LOWEST) -> DataFrame:
     """(path, licence, cosine): the best template of each file that has a notice."""
-    spark = files.sparkSession
-    words = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]{2,}"), F.lit(0)))
-    templates = spark.createDataFrame(list(TEMPLATES.items()), "licence string, body string").select(
-        "licence", F.explode(words(F.col("body"))).alias("term"))
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike("(?i)licen[sc]e"))
-    # The notice is the part around the word "licence"; its fixed reach keeps the search fast in very long lines.
-    notice = F.regexp_extract("line", "(?i).{0,60}licen[sc]e.{0,60}", 0)
-    terms = lines.select("path", F.explode(words(notice)).alias("term")).distinct().join(
-        F.broadcast(templates.select("term").distinct()), "term", "left_semi")
-    # Rare terms tell licences apart: weights from how many templates share a term.
-    shown = templates.groupBy("term").agg((F.log(1 + len(TEMPLATES) / F.count(F.lit(1)))).alias("weight"))
-    weighted = templates.join(shown, "term")
-    norms = weighted.groupBy("licence").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    pairs = terms.join(F.broadcast(weighted.join(norms, "licence")), "term")
-    own = terms.join(F.broadcast(shown), "term").groupBy("path").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("own"))
-    cosines = pairs.groupBy("path", "licence").agg((F.sum(F.col("weight") ** 2) / F.first("norm")).alias("dot")).join(own, "path")
-    best = cosines.select("path", F.struct((F.col("dot") / F.col("own")).alias("cosine"), "licence").alias("match"))
+    spark, n_files = files.sparkSession, files.count()
+    texts = [(i, (Path(__file__).parent / "licence_texts" / body).read_text() if isinstance(body, Path) else body)
+             for i, (_, _, body) in enumerate(TEMPLATES)]
+    templates = spark.createDataFrame(texts, "template int, body string").select(
+        "template", F.explode(words(F.col("body"))).alias("term")).groupBy("template", "term").agg(F.count("*").alias("n"))
+    # Terms in fewer than one of RARE files weigh alike, so the table of the others stays small however many files there are.
+    shown = files.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("files")).where(F.col("files") >= n_files / RARE)
+    often = F.greatest(F.coalesce("files", F.lit(0)), F.lit(n_files / RARE))
+    weight = (1 + F.log(F.col("n"))) * (1 + F.log((1 + n_files) / (1 + often)))
+    weighted = templates.join(shown, "term", "left").select("template", "term", weight.alias("weight"))
+    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    shares = weighted.join(F.broadcast(norms), "template").groupBy("term").pivot("template", list(range(len(TEMPLATES)))).agg(
+        F.first(F.col("weight") / F.col("norm")))
+    known = shown.join(shares, "term", "full")
+
+    fits = F.array(*[F.col("passage").rlike(says) for _, says, _ in TEMPLATES])
+    found = files.where(F.col("text").rlike(CUE)).select("path", F.explode(passages(F.col("path"), F.col("text"))).alias("passage"))
+    found = found.select("path", F.xxhash64("passage").alias("id"), fits.alias("fits"), words(F.col("passage")).alias("terms"))
+    terms = found.where(F.exists("fits", lambda fit: fit)).select("path", "id", "fits", F.explode("terms").alias("term")).groupBy(
+        "path", "id", "fits", "term").agg(F.count("*").alias("n")).join(F.broadcast(known), "term", "left")
+    dots = [F.sum(F.col("weight") * F.col(str(i))).alias(f"dot{i}") for i in range(len(TEMPLATES))]
+    sums = terms.withColumn("weight", weight).groupBy("path", "id", "fits").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), *dots)
+    matches = [F.struct(F.when(F.col("fits")[i], F.coalesce(f"dot{i}", F.lit(0.0)) / F.col("norm")).alias("cosine"),
+                        F.lit(licence).alias("licence")) for i, (licence, _, _) in enumerate(TEMPLATES)]
+    best = sums.select("path", F.array_max(F.array(*matches)).alias("match"))
     return best.groupBy("path").agg(F.max("match").alias("match")).where(F.col("match.cosine") >= lowest).select(
         "path", "match.licence", "match.cosine")
 
