@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payfeed.llm import bpe, chat, mixing, quality_neighbours, quality_rules, secrets, simhash, syncmers, toxicity
+from payfeed.llm import bpe, chat, collocations, contamination, mixing, quality_neighbours, quality_rules, secrets, simhash, syncmers, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -85,3 +85,14 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def chats(spark: SparkSession, folder: str) -> DataFrame:
     return chat.chat_transcripts(read(spark, folder, "conversations"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of benchmark passages per document, and a digest of the items they come from."""
+    found = contamination.find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return collocations.mine_collocations(read(spark, folder, "documents"))
