@@ -1,12 +1,13 @@
 """Phrases whose words keep company, mined exactly from the whole corpus.
 
 Phrases of up to four words are counted by Toivonen's method. A sample of the
-documents proposes the phrases that look frequent. The first full pass counts
-exactly those and their negative border: the phrases that weren't proposed though
-both phrases one word shorter were. Whatever is frequent outside the border
-contains a border phrase that is frequent too. So if none is, the counts are
-complete; otherwise another pass counts all extensions of the found ones that can
-still be frequent, which closes the border.
+documents proposes the phrases that look frequent. A full pass counts exactly
+those and their negative border: the phrases that weren't proposed though both
+phrases one word shorter were. The border is large and hardly any of it is frequent,
+so it is counted by 64-bit codes. Whatever is frequent outside both contains a border
+phrase that is frequent too. So if none is, the counts are complete; otherwise an
+expansion pass counts the frequent border phrases, and all that can be frequent
+beyond them, word by word, which closes the border.
 
 Every frequent phrase is then scored at its loosest joint: the cut whose parts
 occur most often without each other.
@@ -23,14 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payfeed.llm.phrase_codes import bitmap_of, perhaps_in, sequence_codes
+from payfeed.llm.phrase_codes import PLACES, bitmap_of, perhaps_in, sequence_codes
 from payfeed.session import scratch_path
 
 # A-Z in lower case, tabs as spaces, and marks between pieces as a byte that no UTF-8 text has.
 MARK = 0xFF
 PIECES = bytes(MARK if c in b".,;:!?" or 10 <= c <= 13 else c + 32 if 65 <= c <= 90 else 32 if c == 9 else c for c in range(256))
 LONGEST = 4
-AT_ONCE = 1 << 21  # words that a task counts together
+AT_ONCE = 1 << 20  # words that a task counts together
 SLICE = 1 << 22  # bytes of a text that are split into words at once
 
 
@@ -75,63 +76,78 @@ def _slices(text: str | None) -> Iterator[list[bytes]]:
 
 
 class Border:
-    """Which phrases a pass counts, given the bitmaps of the proposed and, later, of the frequent phrases.
+    """What a pass counts, given bitmaps of the proposed and, later, of the frequent phrases.
 
-    The first pass takes the words and every phrase whose parts one word shorter
-    are both proposed. Once the frequent ones of these are known, the second takes
-    what the first left out, unless some part of it was counted and isn't frequent."""
+    Without any, everything by its code. The first full pass takes the words and every phrase
+    whose parts one word shorter are both proposed: the proposed ones as words, the negative
+    border by its codes. Once the frequent codes are known, the second takes, as words, the
+    frequent part of the border and what the border hid, unless a part of it isn't frequent."""
 
     def __init__(self, proposed: np.ndarray | None = None, frequent: np.ndarray | None = None):
         self.proposed, self.frequent = proposed, frequent
 
-    def to_count(self, codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-        """For phrases of one word, two words and so on: whether the one at each place is to be counted."""
+    def to_count(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For phrases of one word, two words and so on: their codes, and whether the one at each place is counted as words, or by its code."""
         both = lambda x: x[:-1] & x[1:]
-        first_pass = possible = np.ones(len(codes), bool)
-        for n in range(1, min(longest, len(codes)) + 1):
-            if n > 1:
-                possible = both(possible)
-                if self.proposed is not None:
-                    first_pass = both(perhaps_in(self.proposed, sequence_codes(codes, n - 1)))
-                else:
-                    first_pass = possible
+        reached = possible = np.ones(len(codes) + 1, bool)
+        for n in range(1, min(LONGEST, len(codes)) + 1):
+            own = sequence_codes(codes, n)
+            if self.proposed is None:
+                yield own, np.zeros(len(own), bool), np.ones(len(own), bool)
+                continue
+            reached, proposed = both(reached), perhaps_in(self.proposed, own)
             if self.frequent is None:
-                yield first_pass
+                yield own, reached & proposed, reached & ~proposed
             else:
-                yield possible & ~first_pass
-                possible = possible & (~first_pass | perhaps_in(self.frequent, sequence_codes(codes, n)))
+                possible = both(possible) & (~reached | perhaps_in(self.frequent, own))
+                yield own, possible & ~(reached & proposed), np.zeros(len(own), bool)
+            reached = proposed
 
 
-def _same_phrase(numbers: np.ndarray, places: np.ndarray, n: int, size: int) -> np.ndarray:
-    """A number for each place, equal for equal phrases only."""
-    keys, top = numbers[places], size
+def _distinct(numbers: np.ndarray, places: np.ndarray, n: int, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different phrases of n words at these places, as an array of numbers for each of their words, and their counts."""
+    if size ** n >= 1 << 63:
+        rows, counts = np.unique(np.stack([numbers[places + j] for j in range(n)], axis=1), axis=0, return_counts=True)
+        return list(rows.T), counts
+    keys = numbers[places]
     for j in range(1, n):
-        if top * size >= 1 << 63:
-            keys, top = np.unique(keys, return_inverse=True)[1], len(places)
-        keys, top = keys * size + numbers[places + j], top * size
-    return keys
+        keys = keys * size + numbers[places + j]
+    keys, counts = np.unique(keys, return_counts=True)
+    return [keys // size ** (n - 1 - j) % size for j in range(n)], counts
 
 
-def _count(held: list[int], starts: int, words: _Words, border: Border, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that begin at one of the first `starts` places."""
-    numbers = np.array(held, np.int64)
-    codes = np.array(words.codes, np.uint64)[numbers]
+COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("code", pa.int64()), ("count", pa.int64())])
+
+
+def _count(held: list[int], starts: int, words: _Words, border: Border) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that begin at one of the first `starts` places, and of all words there by language."""
+    numbers, word_codes = np.array(held, np.int64), np.array(words.codes, np.uint64)
     texts, langs = pa.array(words.words, pa.binary()), pa.array(words.langs, pa.string())
+    rows = lambda lang, phrase, n, code, count: pa.RecordBatch.from_arrays(
+        [lang, phrase, pa.array(np.full(len(count), n, np.int32)), pa.array(code.view(np.int64)), pa.array(count.astype(np.int64))], schema=COUNTED)
     inside = numbers > 0
-    for n, wanted in enumerate(border.to_count(codes, longest), 1):
+    if border.proposed is not None and border.frequent is None:
+        every = pc.value_counts(langs.take(pa.array(numbers[:starts][inside[:starts]])))
+        yield rows(every.field(0), pa.nulls(len(every), pa.string()), 0, np.zeros(len(every), np.int64), every.field(1).to_numpy())
+    for n, (codes, as_words, by_code) in enumerate(border.to_count(word_codes[numbers]), 1):
         if n > 1:
             inside = inside[:-1] & (numbers[n - 1:] > 0)
-        places = np.flatnonzero(inside[:starts] & wanted[:starts])
-        _, first, counts = np.unique(_same_phrase(numbers, places, n, len(words.words)), return_index=True, return_counts=True)
-        at = places[first]
-        parts = [texts.take(pa.array(numbers[at + j])) for j in range(n)]
-        phrase = pc.binary_join_element_wise(*parts, b" ") if n > 1 else parts[0]
-        yield pa.RecordBatch.from_arrays([langs.take(pa.array(numbers[at])), phrase.cast(pa.string()), pa.array(np.full(len(at), n, np.int32)),
-                                          pa.array(counts.astype(np.int64))], ["lang", "phrase", "words", "count"])
-
-
-def phrase_counts(docs: DataFrame, border: Border, longest: int = LONGEST) -> DataFrame:
-    """(lang, phrase, words, count) of the phrases of up to `longest` words in `docs` (lang, text) that `border` picks."""
+        if by_code.any():
+            codes, counts = np.unique(codes[:starts][(inside & by_code)[:starts]], return_counts=True)
+            yield rows(pa.nulls(len(codes), pa.string()), pa.nulls(len(codes), pa.string()), n, codes, counts)
+        found, counts = _distinct(numbers, np.flatnonzero((inside & as_words)[:starts]), n, len(words.words))
+        phrase = pc.binary_join_element_wise(*[texts.take(pa.array(x)) for x in found], b" ").cast(pa.string())
+        codes = np.full(len(counts), n, np.uint64)
+        for j, x in enumerate(found):
+            codes += word_codes[x] * PLACES[j]
+        yield rows(langs.take(pa.array(found[0])), phrase, n, codes, counts)
+
+
+def phrase_counts(docs: DataFrame, border: Border) -> DataFrame:
+    """(lang, phrase, words, code, count) of what `border` picks in `docs` (lang, text).
+
+    Lang and phrase are null where it counts by code. The first full pass also has the
+    number of all words of each language, with `words` 0."""
     shared = docs.sparkSession.sparkContext.broadcast(border)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,50 +158,32 @@ def phrase_counts(docs: DataFrame, border: Border, longest: int = LONGEST) -> Da
                     held += words.number(lang.as_py(), part)
                     if len(held) >= AT_ONCE:
                         # Phrases that begin at the last words may go on, so these wait.
-                        yield from _count(held, len(held) + 1 - LONGEST, words, shared.value, longest)
+                        yield from _count(held, len(held) + 1 - LONGEST, words, shared.value)
                         last = [(words.langs[i], words.words[i] or b"\xff") for i in held[1 - LONGEST:]]
                         words = _Words()
                         held = [words.number(its_lang, [word])[0] for its_lang, word in last]
         if held:
-            yield from _count(held, len(held), words, shared.value, longest)
-
-    found = docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, count long")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-
-
-def _codes_outside(phrases: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Codes of the phrases (lang, phrase), without those in the bitmap."""
-    shared = phrases.sparkSession.sparkContext.broadcast(bitmap)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = [np.zeros(0, np.uint64)]
-            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seed = zlib.crc32(lang.encode("utf-8", "surrogatepass"))
-                words = phrase.encode("utf-8", "surrogatepass").split(b" ")
-                codes.append(sequence_codes(np.array([zlib.crc32(w, seed) for w in words], np.uint64), len(words)))
-            codes = np.concatenate(codes)
-            if shared.value is not None:
-                codes = codes[~perhaps_in(shared.value, codes)]
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64))], ["code"])
+            yield from _count(held, len(held), words, shared.value)
 
-    return phrases.select("lang", "phrase").mapInArrow(run, "code long")
+    found = docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, code long, count long")
+    return found.groupBy("lang", "phrase", "words", "code").agg(F.sum("count").alias("count"))
 
 
 def frequent_phrases(docs: DataFrame, fewest: int, sample: float = 0.1) -> DataFrame:
-    """(lang, phrase, words, count) of all words and of all phrases with at least `fewest` occurrences.
+    """(lang, phrase, words, count) of all phrases with at least `fewest` occurrences, and of all words together with `words` 0.
 
-    `sample` only decides how many passes are needed, never the result."""
+    `sample` only decides how much each pass has to count, never the result."""
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "phrases")
-    likely = phrase_counts(docs.sample(sample, seed=3), Border(), LONGEST - 1).where(F.col("count") >= max(2, int(fewest * sample / 2)))
-    proposed = bitmap_of(_codes_outside(likely), F.col("code"))
-    phrase_counts(docs, Border(proposed)).where((F.col("count") >= fewest) | (F.col("words") == 1)).write.parquet(f"{folder}/pass=1")
+    likely = phrase_counts(docs.sample(sample, seed=3), Border()).where(F.col("count") >= max(2, int(fewest * sample / 2)))
+    proposed = bitmap_of(likely, F.col("code"))
 
-    frequent = spark.read.parquet(f"{folder}/pass=1").where((F.col("count") >= fewest) & (F.col("words") < LONGEST))
-    if not _codes_outside(frequent, proposed).isEmpty():
-        border = Border(proposed, bitmap_of(_codes_outside(frequent), F.col("code")))
-        phrase_counts(docs, border).where(F.col("count") >= fewest).write.parquet(f"{folder}/pass=2")
-    return spark.read.parquet(folder).drop("pass")
+    enough = (F.col("count") >= fewest) | (F.col("words") == 0)
+    phrase_counts(docs, Border(proposed)).where(enough).write.parquet(f"{folder}/pass=1")
+    frequent = spark.read.parquet(f"{folder}/pass=1")
+    if not frequent.where("words > 0 and phrase is null").isEmpty():
+        border = Border(proposed, bitmap_of(frequent.where("words > 0"), F.col("code")))
+        phrase_counts(docs, border).where(enough).write.parquet(f"{folder}/pass=2")
+    return spark.read.parquet(folder).where("words = 0 or phrase is not null").select("lang", "phrase", "words", "count")
 
 
 def mine_collocations(docs: DataFrame, fewest: int = 30, most: int = 2000) -> DataFrame:
@@ -199,8 +197,8 @@ def mine_collocations(docs: DataFrame, fewest: int = 30, most: int = 2000) -> Da
     empty texts have no words, repeated rows count again, and no documents give no rows."""
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counts = frequent_phrases(rows, fewest)
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("count").alias("n"))
-    frequent = counts.where(F.col("count") >= fewest)
+    totals = counts.where("words = 0").select("lang", F.col("count").alias("n"))
+    frequent = counts.where("words > 0")
 
     words = F.split("phrase", " ")
     part = lambda first, length: F.array_join(F.slice(words, first, length), " ")

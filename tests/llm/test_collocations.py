@@ -56,7 +56,7 @@ def test_equals_plain_counting(spark):
 
 def test_counts_do_not_depend_on_the_sample_or_on_where_texts_are_cut(spark, monkeypatch):
     table = spark.createDataFrame(made_up_rows(), ROWS).na.fill("und", "lang").coalesce(1)
-    counts = lambda sample: {(r.lang, r.phrase): r["count"] for r in frequent_phrases(table, 5, sample).where("count >= 5").collect()}
+    counts = lambda sample: {(r.lang, r.phrase): r["count"] for r in frequent_phrases(table, 5, sample).collect()}
     whole = counts(1.0)
     assert counts(0.0) == counts(0.02) == whole and len(whole) > 500
     # Workers get the function with its module's settings by value only if they are read when it is made, so count here.
