@@ -128,10 +128,8 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) ->
         shared, F.col("kept_id").eqNullSafe(F.col("shared_id")), "left").write.parquet(folder)
     kept = spark.read.parquet(folder)
 
-    alone = docs.join(kept.where("rows is null"), docs["doc_id"] == kept["kept_id"], "left_semi")
-    several = kept.where("rows is not null")
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), "doc_id", "text").join(
-        several, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("simhash") == F.col("kept_print"))
-    once = add_fingerprints(rows, "text", shingle).join(several, same, "left_semi").dropDuplicates(["doc_id", "simhash"])
-    return alone.union(once.select("row.*"))
+    # One join serves both cases, so each text moves once.
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")).join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")))
+    several = add_fingerprints(rows.where("rows is not null").select("row", "kept_id", "kept_print", F.col("row.text").alias("text")), "text", shingle)
+    once = several.where("simhash = kept_print").dropDuplicates(["kept_id", "simhash"])
+    return rows.where("rows is null").select("row.*").union(once.select("row.*"))
