@@ -12,6 +12,7 @@ which training reads them.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import struct
 
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from payfeed.llm.arrow import append_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 SHORT = 64
 NEVER = 1 << 62
 
@@ -100,23 +101,49 @@ class _Words(dict):
         return packed
 
 
+def _encoder(ranks: dict[bytes, int]):
+    words, split = _Words(ranks), regex.compile(PATTERN).findall
+    return lambda text: b"".join(map(words.__getitem__, split(text or "")))
+
+
+def _decoder(ranks: dict[bytes, int]):
+    pieces = {rank: token for token, rank in ranks.items()}
+    return lambda tokens: b"".join(map(pieces.__getitem__, np.frombuffer(tokens or b"", "<u4").tolist()))
+
+
+TOKENS, DECODED = T.StructField("tokens", T.BinaryType()), T.StructField("decoded", T.BinaryType())
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
     """`docs` with a binary column `tokens`; empty for null and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def encoder():
-        words, split = _Words(shared.value), regex.compile(PATTERN).findall
-        return lambda text: (b"".join(map(words.__getitem__, split(text or ""))),)
+    def make():
+        tokens = _encoder(shared.value)
+        return lambda text: (tokens(text),)
 
-    return append_columns(docs, text_col, T.StructType([T.StructField("tokens", T.BinaryType())]), encoder)
+    return append_columns(docs, text_col, T.StructType([TOKENS]), make)
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], tokens_col: str = "tokens") -> DataFrame:
     """`docs` with a binary column `decoded`, the UTF-8 text that the tokens stand for."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def decoder():
-        pieces = {rank: token for token, rank in shared.value.items()}
-        return lambda tokens: (b"".join(map(pieces.__getitem__, np.frombuffer(tokens or b"", "<u4").tolist())),)
+    def make():
+        decoded = _decoder(shared.value)
+        return lambda tokens: (decoded(tokens),)
+
+    return append_columns(docs, tokens_col, T.StructType([DECODED]), make)
+
+
+def encode_with_digest(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """`docs` with `tokens`, and with `decoded_sha256`, the digest of the text decoded from them.
+
+    One worker does both, so a text crosses to Python once and the decoded one never comes back."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def make():
+        tokens, decoded = _encoder(shared.value), _decoder(shared.value)
+        return lambda text: (ids := tokens(text), hashlib.sha256(decoded(ids)).hexdigest())
 
-    return append_columns(docs, tokens_col, T.StructType([T.StructField("decoded", T.BinaryType())]), decoder)
+    return append_columns(docs, text_col, T.StructType([TOKENS, T.StructField("decoded_sha256", T.StringType())]), make)

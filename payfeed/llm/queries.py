@@ -45,10 +45,8 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 def token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed token ids of each document, their count, and digests of the ids and of the text decoded from them."""
     ranks = bpe.read_ranks(docs.sparkSession, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = bpe.encode(docs.select("doc_id", "text"), ranks).drop("text")
-    return bpe.decode(encoded, ranks).select(
-        "doc_id", "tokens", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.encode_with_digest(docs.select("doc_id", "text"), ranks).select(
+        "doc_id", "tokens", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
