@@ -27,7 +27,8 @@ YOU = frozenset(["you", "your", "yours", "u", "du", "dich", "dir", "dein", "tu",
 # Signs and digits that stand for letters.
 LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"})
 WORD = re.compile(r"[^\W\d_]+")
-OBFUSCATED = re.compile(r"[^\W\d_]+[0134578@$!*]+[^\W\d_]+")
+# Starts at a whole run of letters and never gives letters back, so it takes linear time.
+OBFUSCATED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0134578@$!*]++[^\W\d_]++")
 CAPITAL = re.compile(r"[A-Z]")
 PUNCTUATION = re.compile(r"[!?.,;:]")
 STEMS = (4, 5)
