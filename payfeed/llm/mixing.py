@@ -114,5 +114,5 @@ def repeat_by_copies(docs: DataFrame, **options) -> DataFrame:
     Rows with a null id, or whose id repeats, are all taken as often as the most of them."""
     copies = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("its_id")).agg(
         F.max("copies").alias("its_copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["its_id"]))
-    return taken.withColumn("its_copy", F.explode(F.sequence(F.lit(1), "its_copies"))).select(*[docs[c] for c in docs.columns])
+    taken = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("its_id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "its_copies"))).select("row.*")

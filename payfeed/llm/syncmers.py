@@ -64,8 +64,9 @@ def fingerprint(text: Column) -> Column:
 def longest_in_order(x: Column, y: Column) -> Column:
     """How many items at most stand in the same order in `x` and `y`, two orders of the same distinct items.
 
-    Items that follow each other in both are taken as one block. Anchors overlap, so
-    there are about as many blocks as moved passages, and each is compared with those before it."""
+    Items that follow each other in both are taken as one block. Each block extends the longest
+    chain that ends before it. A chain that ends later than another and isn't longer is dropped,
+    so even shuffled texts of many thousand words keep few."""
     def of_places(to: Column) -> Column:
         def of_starts(starts: Column) -> Column:
             blocks = F.transform(starts, lambda at, j: F.struct(
@@ -74,7 +75,8 @@ def longest_in_order(x: Column, y: Column) -> Column:
             def add(chains: Column, block: Column) -> Column:
                 before = F.transform(F.filter(chains, lambda c: c["first"] < block["first"]), lambda c: c["n"])
                 longest = block["n"] + F.coalesce(F.array_max(before), F.lit(0))
-                return F.concat(chains, F.array(F.struct(block["first"].alias("first"), longest.alias("n"))))
+                return once(longest, lambda n: F.concat(F.filter(chains, lambda c: (c["first"] < block["first"]) | (c["n"] > n)),
+                                                        F.array(F.struct(block["first"].alias("first"), n.alias("n")))))
 
             none = F.array().cast("array<struct<first:int,n:int>>")
             return F.aggregate(blocks, none, add, lambda chains: F.array_max(F.transform(chains, lambda c: c["n"])))
