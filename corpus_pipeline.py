@@ -7,6 +7,7 @@ or a later stage never repeats earlier ones."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payfeed.llm import mixing, quality_neighbours, queries, secrets, simhash
 from payfeed.session import scratch_path
@@ -18,7 +19,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality score of 0.3 or more, by a model fitted on the folder's labels."""
     labels = queries.read(spark, sf_dir, "labels").where(~queries.held_out())
     model = quality_neighbours.fit_quality(docs, labels)
-    return quality_neighbours.score_quality(docs, model).where(f"quality_score >= {LOWEST_QUALITY}").drop("quality_score")
+    rows = docs.select("text", F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    return quality_neighbours.score_quality(rows, model).where(F.col("quality_score") >= LOWEST_QUALITY).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payfeed.plans import (deductions as ded_plans, feed_text, header, hours, identity, models, quality, reporting,
+from payfeed.plans import (deductions as ded_plans, feed_text, header, hours, identity, masking, models, quality, reporting,
                            weekly_feed, ytd_detail)
 from payfeed.session import scratch_path
 from payfeed.sources.schemas import DEDUCTIONS
@@ -26,6 +26,7 @@ FIRST_RUN = "2021-01-04"
 LAST_RUN = "2021-12-27"
 # A made-up key for demonstrations and tests only; pass your own 32-byte key.
 DEMO_RECORD_KEY = bytes(range(32))
+DEMO_MASKING_SECRET = "made-up secret for demonstrations"
 
 
 def feed_settings(record_type: str | None, employer_id: int | None) -> FeedSettings:
@@ -122,6 +123,10 @@ def employee_header(spark: SparkSession, source_dir: str, record_type=None, empl
                                   feed_settings(record_type, employer_id))
 
 
+def masked_employee_master(spark: SparkSession, source_dir: str, secret: str = DEMO_MASKING_SECRET) -> DataFrame:
+    return masking.masked_employee_master(read_table(spark, source_dir, "employee_master"), secret)
+
+
 def report_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return reporting.report_calendar(read_table(spark, source_dir, "pay_history"), default_settings())
 
@@ -418,8 +423,8 @@ def contribution_outlier_model(spark: SparkSession, source_dir: str, train_until
                                              train_until, threshold)
 
 
-def hours_forecast(spark: SparkSession, source_dir: str, horizon: int = 4, history_weeks: int = 26,
-                   train_until=None) -> DataFrame:
+def hours_forecast(spark: SparkSession, source_dir: str, horizon: int = 4,
+                   history_weeks: int | None = None, train_until=None) -> DataFrame:
     return models.hours_forecast(read_table(spark, source_dir, "employee_master"),
                                  read_table(spark, source_dir, "pay_history"), default_settings(), horizon,
                                  history_weeks, train_until)

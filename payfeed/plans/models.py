@@ -104,25 +104,20 @@ def hours_forecast(master: DataFrame, history: DataFrame, settings: FeedSettings
     if last_week is None:
         return spark.createDataFrame([], "company_no int, dept_no int, week_end date, weeks_ahead int, "
                                          "forecast_hours double")
-    if history_weeks is None:
-        history_weeks = (last_week - first_week).days // 7 + 1
-    back = F.explode(F.sequence(F.lit(0), F.lit(history_weeks - 1))).alias("back")
-    grid = (weekly.select("company_no", "dept_no").distinct()
-            .select("company_no", "dept_no", back)
-            .select("company_no", "dept_no", F.lit(last_week).alias("last_week"),
-                    F.date_sub(F.lit(last_week), F.col("back") * 7).alias("week_end"),
-                    (-F.col("back")).cast("double").alias("t")))
-    paid = weekly.select(*[F.col(c).alias(f"paid_{c}") for c in ("company_no", "dept_no", "week_end")], "hours")
-    same = [F.col(c).eqNullSafe(F.col(f"paid_{c}")) for c in ("company_no", "dept_no", "week_end")]
-    train = (grid.join(paid, same, "left")
-             .withColumn("hours", F.coalesce("hours", F.lit(0.0))))
-    fit = (train.groupBy("company_no", "dept_no", "last_week")
-           .agg(F.regr_slope("hours", "t").alias("slope"), F.regr_intercept("hours", "t").alias("intercept"),
-                F.avg("hours").alias("mean")))
+    weeks = history_weeks or (last_week - first_week).days // 7 + 1
+    # Least squares over t = 1 - weeks .. 0. Weeks without hours add nothing to the sums of hours,
+    # and the sums of t are known, so one aggregate over the paid weeks is the whole fit.
+    t = F.datediff("week_end", F.lit(last_week)) / 7
+    paid = F.when(t > -weeks, F.col("hours"))
+    sum_t, sum_tt = -weeks * (weeks - 1) / 2, (weeks - 1) * weeks * (2 * weeks - 1) / 6
+    sums = weekly.groupBy("company_no", "dept_no").agg(F.coalesce(F.sum(paid), F.lit(0.0)).alias("sum_h"),
+                                                       F.coalesce(F.sum(t * paid), F.lit(0.0)).alias("sum_th"))
+    slope = (weeks * F.col("sum_th") - sum_t * F.col("sum_h")) / (weeks * sum_tt - sum_t ** 2) if weeks > 1 else F.lit(0.0)
+    fit = sums.select("company_no", "dept_no", F.lit(last_week).alias("last_week"), slope.alias("slope"),
+                      ((F.col("sum_h") - slope * sum_t) / weeks).alias("intercept"))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")
-    return (fit.select("company_no", "dept_no", "last_week", "slope", "intercept", "mean", ahead)
+    return (fit.select("company_no", "dept_no", "last_week", "slope", "intercept", ahead)
             .select("company_no", "dept_no", F.date_add("last_week", F.col("ahead") * 7).alias("week_end"),
                     F.col("ahead").cast("int").alias("weeks_ahead"),
-                    F.greatest(F.coalesce(F.col("intercept") + F.col("slope") * F.col("ahead"), F.col("mean")),
-                               F.lit(0.0)).alias("forecast_hours")))
+                    F.greatest(F.col("intercept") + F.col("slope") * F.col("ahead"), F.lit(0.0)).alias("forecast_hours")))
 

@@ -4,6 +4,7 @@ held-out accuracy."""
 import datetime as dt
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from payfeed import jobs
@@ -96,3 +97,19 @@ def test_hours_forecast_beats_zero_on_held_out_weeks(spark, data_dir):
     err = sum(abs(r.forecast_hours - r.hours) for r in rows)
     base = sum(abs(r.hours) for r in rows)
     assert err < 0.5 * base
+
+
+def test_registered_forecast_is_a_trend_over_all_weeks(spark, data_dir):
+    source = f"{data_dir}/sf0.01"
+    weekly = models.weekly_department_hours(spark.read.parquet(f"{source}/employee_master.parquet"),
+                                            spark.read.parquet(f"{source}/pay_history.parquet"), default_settings()).collect()
+    last = max(r.week_end for r in weekly)
+    weeks = (last - min(r.week_end for r in weekly)).days // 7 + 1
+    hours = {}
+    for r in weekly:
+        hours.setdefault((r.company_no, r.dept_no), [0.0] * weeks)[(r.week_end - last).days // 7 - 1] += r.hours
+    rows = jobs.hours_forecast(spark, source).collect()
+    assert len(rows) == 4 * len(hours) and weeks > 100
+    for r in rows:
+        slope, intercept = np.polyfit(np.arange(1 - weeks, 1), hours[r.company_no, r.dept_no], 1)
+        assert abs(r.forecast_hours - max(0.0, intercept + slope * r.weeks_ahead)) < 1e-4
