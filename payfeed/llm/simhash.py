@@ -5,16 +5,20 @@ Two documents are linked when their fingerprints differ in few bits, and links
 are followed to any depth.
 
 Links are searched on distinct fingerprints, so any number of copies counts
-once. Each fingerprint is cut into 32 segments of two bits; the numbers of set
-bits per segment are a point in a grid, and the Manhattan distance of two
-points is never above the number of differing bits. If the whole distance is
-at most `max_bits`, one of three blocks of segments has a distance of at most
-`max_bits // 3`. So a block's cell is joined with the cells within that
-distance, and the differing bits of each pair met are counted exactly.
+once. A fingerprint is cut into segments of two neighbouring bits, at even and at
+odd places, and the numbers of set bits per segment are a point in a grid. One
+differing bit moves a point by one step in either half, so the distance of two
+points never tells more than the bits do. Of `max_bits + 3` blocks of bits, three
+at least hold no differing bit, and there the points agree. So fingerprints meet
+when they agree in three blocks, and the differing bits of each pair are then
+counted exactly. Three blocks fix some 27 bits, which keeps chance meetings rare
+among hundreds of millions of fingerprints.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -27,8 +31,6 @@ from payfeed.session import scratch_path
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 CHUNK = 1 << 16
-# Segments 0-10, 11-21 and 22-31, each two bits wide.
-BLOCKS = ((0, 11), (11, 11), (22, 10))
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -57,38 +59,39 @@ def add_fingerprints(docs: DataFrame, text_col: str = "text", shingle: int = 4)
     return append_columns(docs, text_col, field, lambda: lambda text: (fingerprint(text, shingle),))
 
 
-def _near_cells(cell: Column, segments: int, radius: int) -> Column:
-    """The cell and the greater ones within the Manhattan distance `radius`: of two cells, the lower looks for the other."""
-    def steps(cells: Column, at: int) -> list[Column]:
-        """The cells with one segment's count raised, and lowered, where it can be."""
-        digit = lambda c: F.shiftright(c, 2 * at).bitwiseAND(F.lit(3))
-        return [F.transform(F.filter(cells, lambda c: digit(c) < 2), lambda c: c + F.lit(1 << 2 * at)),
-                F.transform(F.filter(cells, lambda c: digit(c) > 0), lambda c: c - F.lit(1 << 2 * at))]
+def _block_masks(count: int) -> list[int]:
+    """64 bits in `count` blocks of about equal size."""
+    ends = [64 * i // count for i in range(count + 1)]
+    return [(1 << end) - (1 << start) for start, end in itertools.pairwise(ends)]
+
 
-    cells = F.array(cell)
-    for _ in range(radius):
-        cells = F.array_distinct(F.concat(cells, *[x for i in range(segments) for x in steps(cells, i)]))
-    return F.filter(cells, lambda c: c >= cell)
+def _long(bits: int) -> Column:
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("long")
 
 
 def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints `simhash` that differ in at most `max_bits` bits."""
-    def cell(first: int, count: int) -> Column:
-        """Bits set in each two-bit segment of a block, side by side."""
-        bits = F.shiftrightunsigned("simhash", 2 * first).bitwiseAND(F.lit((1 << 2 * count) - 1))
-        odd = F.lit(0x55555555)
-        return bits.bitwiseAND(odd) + F.shiftright(bits, 1).bitwiseAND(odd)
-
-    sides = prints.select("simhash", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("block"), cell(first, count).alias("cell"))
-        for n, (first, count) in enumerate(BLOCKS)])).alias("at"))
-    probes = F.when(F.col("at.block") == 2, _near_cells(F.col("at.cell"), 10, max_bits // 3)).otherwise(
-        _near_cells(F.col("at.cell"), 11, max_bits // 3))
-    left = sides.select(F.col("simhash").alias("a"), F.col("at.block").alias("block"), F.explode(probes).alias("cell"))
-    right = sides.select(F.col("simhash").alias("b"), "at.block", "at.cell")
-    close = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return left.join(right, ["block", "cell"]).where(close).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    """Pairs (a, b) of distinct fingerprints `simhash`, a < b, that differ in at most `max_bits` bits."""
+    masks = _block_masks(max_bits + 3)
+    chosen = list(itertools.combinations(range(len(masks)), 3))
+    even_bits = _long(0x5555555555555555)
+
+    def cell(blocks: tuple[int, ...]) -> Column:
+        """Bits set in each segment of these blocks, by even and by odd places, as one number."""
+        bits = F.col("simhash").bitwiseAND(_long(sum(masks[i] for i in blocks)))
+        place = lambda n: F.shiftrightunsigned(bits, n).bitwiseAND(even_bits)
+        # A segment's count, 0 to 2, as its two binary digits.
+        count = lambda x, y: (x.bitwiseXOR(y), x.bitwiseAND(y))
+        return F.xxhash64(*count(place(0), place(1)), *count(place(1), place(2)))
+
+    sides = prints.select("simhash", F.posexplode(F.array(*[cell(blocks) for blocks in chosen])).alias("choice", "cell"))
+    left, right = sides.withColumnRenamed("simhash", "a"), sides.withColumnRenamed("simhash", "b")
+    # A pair may agree in more than three blocks; it counts where it meets in the first three.
+    differing = F.col("a").bitwiseXOR(F.col("b"))
+    touched = sum((F.when(differing.bitwiseAND(_long(mask)) != 0, 1 << i).otherwise(0) for i, mask in enumerate(masks)), F.lit(0))
+    free = [tuple(i for i in range(len(masks)) if not t >> i & 1)[:3] for t in range(1 << len(masks))]
+    first = F.get(F.lit([chosen.index(f) if len(f) == 3 else -1 for f in free]), touched)
+    return left.join(right, ["choice", "cell"]).where(
+        (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits) & (first == F.col("choice"))).select("a", "b")
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
