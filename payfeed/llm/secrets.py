@@ -1,10 +1,11 @@
 """Secrets in source code, configuration and text.
 
 Three fixed patterns find assigned passwords and tokens, cloud access keys and
-long hexadecimal strings. Beside them, text is read as name-literal pairs
-(`name = "literal"`, `name: literal`, `"name": "literal"`), a literal given to
-a constant is followed to the names the constant is later assigned to, and a
-literal is reported when one of its names is that of a credential. Under names
+long hexadecimal strings. Beside them, text is read as name-literal pairs, as
+source code, JSON, YAML, XML and settings files write them: strings of any
+quotes and prefix, strings joined from parts, block values and bare words. A
+literal given to a constant is followed to the names that the constant is
+assigned to, before or after. A literal is reported when one of its names is that of a credential. Under names
 such as `pwd` any quoted literal will do, also a phrase of several words.
 """
 
@@ -26,14 +27,22 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-# name, then "=", ":", ":=" or "=>", then a quoted literal, a bare value or another name.
-PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]{0,79}+)["']?[\x20\t]{0,8}+(?::=|=>|[:=](?!=))[\x20\t]{0,8}+(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]+))""")
+# A name, in quotes or brackets or with a type after it, and the sign that gives it a value.
+TARGET = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?\]?[\x20\t]*+(?::[\x20\t]*+[A-Za-z_][\w.\[\]|,\x20]{0,60}?(?==(?!=)))?(?::=|=>|=(?!=)|:(?![:=]))[\x20\t]*+(?:\(\s*+)?""")
+# A string: in three quotes, or in one with escapes, or in one as it stands.
+STRING = re.compile(r'''[rbuRBUfF]{0,2}(?:"""(.*?)"""|\'\'\'(.*?)\'\'\'|"((?:[^"\\\n]|\\.)*+)"|\'((?:[^\'\\\n]|\\.)*+)\'|"([^"\n]*+)"|\'([^\'\n]*+)\')''', re.S)
+JOIN = re.compile(r"""[\x20\t]*+(?:(?:\+|\\)[\x20\t]*+)?(?:\n[\x20\t]*+)?(?:\+[\x20\t]*+)?(?=[rbuRBUfF]{0,2}["'])""")
+BLOCK = re.compile(r"[|>][+-]?\d?[\x20\t]*+\n([\x20\t]++)([^\n]++(?:\n\1[^\n]++)*+)")
+INDENT = re.compile(r"\n([\x20\t]++)")
+BARE = re.compile(r"""[^\s"',;(){}\[\]<>]++""")
+ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)[^<>]*+>([^<>]++)</")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 # How strongly a part of a name says that the value is a credential.
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 2, "credential": 3,
              "credentials": 3, "apikey": 3, "key": 1, "api": 1, "private": 1, "access": 1, "auth": 1, "encryption": 1}
 NAME_HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "auth")
 LOWEST_SCORE = 3
+LONGEST_CHAIN = 100  # constants given to constants
 # Names with one of these parts are credentials by themselves, and the values of some may be phrases.
 ITSELF = {part for part, weight in SENSITIVE.items() if weight == 3}
 PHRASES = {"password", "passwd", "pwd", "passphrase"}
@@ -70,20 +79,50 @@ def is_secret(name: str, literal: str, quoted: bool) -> bool:
     return score + value > LOWEST_SCORE or plain and bool(parts & ITSELF) and score + value == LOWEST_SCORE
 
 
+def read_value(text: str, at: int) -> tuple[int, int, bool] | None:
+    """Start and end of the literal or name that begins at `at`, and whether it is a string or block. Joined strings count as one."""
+    first = m = STRING.match(text, at)
+    if m:
+        while (joined := JOIN.match(text, m.end())) and (more := STRING.match(text, joined.end())):
+            m = more
+        return first.start(first.lastindex), m.end(m.lastindex), True
+    if text[at:at + 1] in ("|", ">") and (inner := INDENT.search(text, at, at + 200)):
+        line = text.rfind("\n", 0, at) + 1
+        deeper = text[line:line + len(inner[1])].strip(" \t-")  # else the lines below aren't part of this value
+        if deeper and (m := BLOCK.match(text, at)):
+            return *m.span(2), True
+    m = BARE.match(text, at)
+    return (*m.span(), False) if m else None
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals whose own name, or a name their constant is passed on to, is sensitive."""
-    literals: dict[str, tuple[int, int]] = {}
-    found = set()
-    for m in PAIR.finditer(text):
-        kind = m.lastindex
-        value, span = m[kind], m.span(kind)
-        if kind == 4 and value in literals:  # another name's constant
-            span = literals[value]
-        elif kind == 4 and value.isidentifier() and not any(c.isdigit() for c in value):
-            continue
-        literals[m[1]] = span
-        if is_secret(m[1], text[slice(*span)], text[span[0] - 1] in "\"'"):
-            found.add(span)
+    given: dict[str, list[tuple[int, int, bool]]] = {}  # literals by name, in order
+    passed = []  # (name, place, the constant it is given)
+    for m in TARGET.finditer(text):
+        value = read_value(text, m.end())
+        if value:
+            start, end, quoted = value
+            word = text[start:end]
+            if not quoted and word.isidentifier():
+                passed.append((m[1], start, word))
+            if quoted or not word.isidentifier() or any(c.isdigit() for c in word):
+                given.setdefault(m[1], []).append(value)
+    for m in ELEMENT.finditer(text):
+        given.setdefault(m[1], []).append((*m.span(2), True))
+
+    found = {(start, end) for name, values in given.items() for start, end, quoted in values if is_secret(name, text[start:end], quoted)}
+    constants = {name: other for name, _, other in passed}
+    for name, place, other in passed:
+        seen = {name}
+        while other not in given and other in constants and other not in seen and len(seen) < LONGEST_CHAIN:
+            seen.add(other)
+            other = constants[other]
+        if other in given:  # its last value before this place, or else its first
+            values = given[other]
+            start, end, quoted = values[max(0, bisect_right(values, (place,)) - 1)]
+            if is_secret(name, text[start:end], quoted):
+                found.add((start, end))
     return sorted(found)
 
 
@@ -98,7 +137,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if ("=" in text or ":" in text) and any(hint in low for hint in NAME_HINTS):
+    if ("=" in text or ":" in text or "</" in text) and any(hint in low for hint in NAME_HINTS):
         known = sorted((start, end) for _, start, end in spans)
         starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
         for start, end in assigned_literals(text):
