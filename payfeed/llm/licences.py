@@ -3,7 +3,8 @@
 Whole licence files, headers and single sentences are compared with licence
 texts and usual notices by the cosine of their TF-IDF vectors, with document
 frequencies over all files. Files without a notice take the licence of the
-licence file in the nearest directory above.
+licence file in the nearest directory above. A licence file with another text, and
+a notice that names another licence, count as "other": nothing is inherited past them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payfeed.session import scratch_path
+
 GPL_TITLE = r"(?is)\A(?!.{0,400}gnu\s+(lesser|library|affero)).{0,400}gnu\s+general\s+public\s+license"
 GPL_NAME = r"(?is)\A(?!.*\b(lesser|library|affero)\b).*\b(gnu|gpl)"
 NC_NAME = r"(?is)\A(?!.*(share-?alike|no-?deriv|nc-(sa|nd))).*(by-nc|non-?commercial)"
@@ -45,6 +48,10 @@ TEMPLATES = [
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
 # Every text that a template's pattern accepts has one of these words.
 CUE = r"(?i)apache|hereby|\bmit\b|\bgnu|\bgpl|redistribution|\bbsd\b|by-nc|non-?commercial"
+# A grant under a licence that has a name, such as "subject to the terms of the Mozilla Public License".
+NAMED = (r"(?i:\b(?:licen[sc]ed|released|distributed|available|subject|governed|covered)\b[^\n.;]{0,60}?\b(?:under|to|by)\s+(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+)?)"
+         r"(?:(?!Licen[sc]e)[A-Z][\w.+-]*,?\s+(?:v?\d[\d.]*\s+)?){1,7}(?i:licen[sc]e)\b|SPDX-License-Identifier:\s*\w")
+OTHER = "other"
 LOWEST = 0.5
 RARE = 1000
 
@@ -63,8 +70,10 @@ def passages(path: Column, text: Column) -> Column:
 
 
 def notice_licences(files: DataFrame, lowest: float = LOWEST) -> DataFrame:
-    """(path, licence, cosine): the best template of each file that has a notice."""
-    spark, n_files = files.sparkSession, files.count()
+    """(path, licence, cosine): the best template of each file that has a notice, or "other" and 0.
+
+    Texts are read twice: for their terms, and for passages that may be notices."""
+    spark, n_files, folder = files.sparkSession, files.count(), scratch_path(files.sparkSession, "licences")
     texts = [(i, (Path(__file__).parent / "licence_texts" / body).read_text() if isinstance(body, Path) else body)
              for i, (_, _, body) in enumerate(TEMPLATES)]
     templates = spark.createDataFrame(texts, "template int, body string").select(
@@ -72,6 +81,8 @@ def notice_licences(files: DataFrame, lowest: float = LOWEST) -> DataFrame:
     # Terms in fewer than one of RARE files weigh alike, so the table of the others stays small however many files there are.
     shown = files.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").agg(
         F.count("*").alias("files")).where(F.col("files") >= n_files / RARE)
+    shown.write.parquet(f"{folder}/terms")
+    shown = spark.read.parquet(f"{folder}/terms")
     often = F.greatest(F.coalesce("files", F.lit(0)), F.lit(n_files / RARE))
     weight = (1 + F.log(F.col("n"))) * (1 + F.log((1 + n_files) / (1 + often)))
     weighted = templates.join(shown, "term", "left").select("template", "term", weight.alias("weight"))
@@ -81,8 +92,12 @@ def notice_licences(files: DataFrame, lowest: float = LOWEST) -> DataFrame:
     known = shown.join(shares, "term", "full")
 
     fits = F.array(*[F.col("passage").rlike(says) for _, says, _ in TEMPLATES])
-    found = files.where(F.col("text").rlike(CUE)).select("path", F.explode(passages(F.col("path"), F.col("text"))).alias("passage"))
-    found = found.select("path", F.xxhash64("passage").alias("id"), fits.alias("fits"), words(F.col("passage")).alias("terms"))
+    whole, text = F.col("path").rlike(LICENCE_FILE), F.col("text")
+    foreign = (whole & text.rlike(r"\S")) | text.rlike(NAMED)
+    cued = files.select("path", foreign.alias("foreign"), F.when(text.rlike(CUE), passages(F.col("path"), text)).alias("passages"))
+    cued.where("foreign or passages is not null").select("path", "foreign", F.explode_outer("passages").alias("passage")).select(
+        "path", "foreign", F.xxhash64("passage").alias("id"), fits.alias("fits"), words(F.col("passage")).alias("terms")).write.parquet(f"{folder}/passages")
+    found = spark.read.parquet(f"{folder}/passages")
     terms = found.where(F.exists("fits", lambda fit: fit)).select("path", "id", "fits", F.explode("terms").alias("term")).groupBy(
         "path", "id", "fits", "term").agg(F.count("*").alias("n")).join(F.broadcast(known), "term", "left")
     dots = [F.sum(F.col("weight") * F.col(str(i))).alias(f"dot{i}") for i in range(len(TEMPLATES))]
@@ -90,15 +105,21 @@ def notice_licences(files: DataFrame, lowest: float = LOWEST) -> DataFrame:
     matches = [F.struct(F.when(F.col("fits")[i], F.coalesce(f"dot{i}", F.lit(0.0)) / F.col("norm")).alias("cosine"),
                         F.lit(licence).alias("licence")) for i, (licence, _, _) in enumerate(TEMPLATES)]
     best = sums.select("path", F.array_max(F.array(*matches)).alias("match"))
-    return best.groupBy("path").agg(F.max("match").alias("match")).where(F.col("match.cosine") >= lowest).select(
+    known = best.groupBy("path").agg(F.max("match").alias("match")).where(F.col("match.cosine") >= lowest).select(
         "path", "match.licence", "match.cosine")
+    other = found.where("foreign").select("path").distinct().select("path", F.lit(OTHER).alias("licence"), F.lit(0.0).alias("cosine"))
+    known.union(other).groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("best")).select(
+        "path", "best.licence", "best.cosine").write.parquet(f"{folder}/notices")
+    return spark.read.parquet(f"{folder}/notices")
 
 
 def file_licences(files: DataFrame) -> DataFrame:
     """(path, licence, found_in) of every distinct path in `files` (path, text).
 
     `found_in` is the file itself, the licence file it inherits from, or null
-    with a null licence. Files with a null path are left out; null texts have no notice."""
+    with a null licence. Files with a null path are left out; null and blank texts have no
+    notice. Of rows that share a path, the notice most like a template counts, and of licence
+    files in one folder the first by name. No files give no rows."""
     rows = files.where("path is not null").select("path", "text")
     notices = notice_licences(rows)
     folder = lambda path: F.regexp_extract(path, "^(.*)/[^/]*$", 1)
