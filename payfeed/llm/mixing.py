@@ -9,6 +9,9 @@ id and a seed, so reruns agree.
 The cut in each source's order is found from sums over 4,096 ranges of the order and a
 sort of the one range that holds the cut, so a source with most of the
 documents is never sorted as a whole.
+
+A document's inclusion odds are in proportion to its weight. By default that is
+its length up to 256 words: very short texts teach little, so they are repeated less.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 from payfeed.session import scratch_path
 
 RANGES = 4096
+FULL_WEIGHT = 256  # words
+STEPS = 8  # of weights between a number and its double
 
 
 def word_count(text: Column) -> Column:
@@ -28,14 +33,13 @@ def word_count(text: Column) -> Column:
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                    most: float = 2.0) -> DataFrame:
-    """(source, source_size, weighted_size, target) from rows (source, size, weight).
+    """(source, source_size, target) from rows (source, size).
 
     Sources in code point order, null last, take `weights` in turn and share
     `share` times all words; none gets above `most` times its own words, and
     what it can't take goes to the others by weight."""
     every = Window.partitionBy()
-    ranked = sizes.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("weight")).alias("weighted_size")).withColumn(
+    ranked = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
         "turn", F.row_number().over(every.orderBy(F.col("source").asc_nulls_last())) - 1)
     share_of = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("turn") % len(weights) + 1).cast("int"))
     ranked = ranked.withColumn("share", share_of).withColumn("limit", F.lit(float(most)) * F.col("source_size"))
@@ -46,16 +50,33 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
              - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("share").over(after)
     ranked = ranked.withColumn("level", level)
     level = F.max(F.when(F.col("level") * F.col("share") <= F.col("limit"), F.col("level"))).over(every)
-    return ranked.select("source", "source_size", "weighted_size",
+    return ranked.select("source", "source_size",
                          F.least("limit", F.coalesce(level * F.col("share"), F.col("limit"))).alias("target"))
 
 
+def copies_per_weight(sizes: DataFrame, sources: DataFrame, most: int) -> DataFrame:
+    """`sources` with `rate`: a document's expected copies are its weight times the rate, or `most` if that is more.
+
+    The rate is such that a source's expected words meet its target. Its heaviest documents
+    reach `most` first: for every weight, the rate is worked out as if exactly the heavier ones
+    had. The highest rate that leaves its own weight below `most` is the right one; if none does, all
+    documents are at `most`."""
+    levels = sizes.groupBy("source", "weight").agg(F.sum("size").alias("size"))
+    target = sources.select(F.col("source").alias("its_source"), "source_size", "target")
+    levels = levels.join(target, levels["source"].eqNullSafe(target["its_source"]))
+    heavy_first = Window.partitionBy("source").orderBy(F.desc("weight"))
+    heavier = F.coalesce(F.sum("size").over(heavy_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum(F.col("size") * F.col("weight")).over(heavy_first.rowsBetween(0, Window.unboundedFollowing))
+    levels = levels.withColumn("rate", F.try_divide(F.col("target") - most * heavier, others))
+    return levels.groupBy("source", "source_size", "target").agg(
+        F.max(F.when(F.col("rate") * F.col("weight") <= most, F.col("rate"))).alias("rate"))
+
+
 def _ordered(sized: DataFrame, sources: DataFrame, seed: int, most: int) -> DataFrame:
     """Adds each document's certain copies `whole` and its place `odds` in the Pareto order, from 0 to 1."""
     other = sources.withColumnRenamed("source", "its_source")
     rows = sized.join(other, sized["source"].eqNullSafe(other["its_source"])).drop("its_source")
-    wanted = F.when(F.col("weighted_size") > 0,
-                    F.least(F.col("target") * F.col("weight") / F.col("weighted_size"), F.lit(float(most)))).otherwise(0.0)
+    wanted = F.when(F.col("weight") <= 0, 0.0).otherwise(F.least(F.coalesce(F.col("rate") * F.col("weight"), F.lit(float(most))), F.lit(float(most))))
     whole = F.floor("wanted")
     chance = F.col("wanted") - whole
     random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
@@ -70,17 +91,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     """Per document of `docs` (doc_id, text, source): size, source_size, target, copies and taken words.
 
     A document's expected copies are its source's target over the source's
-    words, times `weight_col` (by default all alike) over its mean. Each source's words differ from its target by
-    half a document at most, unless documents at `most` copies leave it short.
+    words, times its weight over their mean, up to `most`. Weights are `weight_col`, to the nearest of eight steps between
+    a number and its double, or by default rise with the words. Each source's words differ from its target by
+    half a document at most, unless weights of zero leave it short.
     Null and empty texts have size 0 and take no words; a null source is a
     source of its own; rows that repeat an id share its random number and are
     taken apart by size. No documents give no rows."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "mixing")
-    weight = F.lit(1.0) if weight_col is None else F.greatest(F.coalesce(F.col(weight_col).cast("double"), F.lit(0.0)), F.lit(0.0))
-    docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("weight")).write.parquet(f"{folder}/sizes")
+    given = F.least("size", F.lit(FULL_WEIGHT)) if weight_col is None else F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+    weight = F.when(given > 0, F.pow(F.lit(2.0), F.round(F.log2(given) * STEPS) / STEPS)).otherwise(0.0)
+    docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (F.lit(None) if weight_col is None else F.col(weight_col)).alias("weight")).withColumn(
+        "weight", weight).write.parquet(f"{folder}/sizes")
     sized = spark.read.parquet(f"{folder}/sizes")
-    source_targets(sized, weights, share, most).write.parquet(f"{folder}/sources")
+    copies_per_weight(sized, source_targets(sized, weights, share, most), most).write.parquet(f"{folder}/sources")
     rows = _ordered(sized, spark.read.parquet(f"{folder}/sources"), seed, most).withColumn(
         "range", F.when(F.col("odds") <= 1, F.least(F.floor(F.col("odds") * RANGES), F.lit(RANGES - 1))))
 
