@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from payfeed.llm.arrow import append_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 SHORT = 64
 NEVER = 1 << 62
 
