@@ -31,7 +31,7 @@ from payfeed.session import scratch_path
 MARK = 0xFF
 PIECES = bytes(MARK if c in b".,;:!?" or 10 <= c <= 13 else c + 32 if 65 <= c <= 90 else 32 if c == 9 else c for c in range(256))
 LONGEST = 4
-AT_ONCE = 1 << 20  # words that a task counts together
+AT_ONCE = 1 << 19  # words that a task counts together
 SLICE = 1 << 22  # bytes of a text that are split into words at once
 
 
@@ -174,7 +174,7 @@ def frequent_phrases(docs: DataFrame, fewest: int, sample: float = 0.1) -> DataF
 
     `sample` only decides how much each pass has to count, never the result."""
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "phrases")
-    likely = phrase_counts(docs.sample(sample, seed=3), Border()).where(F.col("count") >= max(2, int(fewest * sample / 2)))
+    likely = phrase_counts(docs.sample(sample, seed=3), Border()).where(F.col("count") >= max(2, round(fewest * sample)))
     proposed = bitmap_of(likely, F.col("code"))
 
     enough = (F.col("count") >= fewest) | (F.col("words") == 0)
