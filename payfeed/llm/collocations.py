@@ -44,22 +44,23 @@ class _Words:
 
     def number(self, lang: str, words: list[bytes]) -> list[int]:
         if lang not in self.known:
-            self.known[lang] = _Numbers(self, lang)
+            self.known[lang] = _Numbers(lang, self.words, self.langs, self.codes)
         return list(map(self.known[lang].__getitem__, words))
 
 
 class _Numbers(dict):
-    """Numbers by word for one language."""
+    """Numbers by word for one language. It shares the lists, not their owner, so that memory is free at once when a count ends."""
 
-    def __init__(self, every: _Words, lang: str):
+    def __init__(self, lang: str, words: list[bytes], langs: list[str], codes: list[int]):
         super().__init__({b"\xff": 0})
-        self.every, self.lang, self.seed = every, lang, zlib.crc32(lang.encode("utf-8", "surrogatepass"))
+        self.words, self.langs, self.codes = words, langs, codes
+        self.lang, self.seed = lang, zlib.crc32(lang.encode("utf-8", "surrogatepass"))
 
     def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self.every.words)
-        self.every.words.append(word)
-        self.every.langs.append(self.lang)
-        self.every.codes.append(zlib.crc32(word, self.seed))
+        number = self[word] = len(self.words)
+        self.words.append(word)
+        self.langs.append(self.lang)
+        self.codes.append(zlib.crc32(word, self.seed))
         return number
 
 
