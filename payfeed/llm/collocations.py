@@ -4,7 +4,7 @@ Phrases of up to four words are counted by Toivonen's method. A sample of the
 documents proposes the phrases that look frequent. A full pass counts exactly
 those and their negative border: the phrases that weren't proposed though both
 phrases one word shorter were. The border is large and hardly any of it is frequent,
-so it is counted by 64-bit codes. Whatever is frequent outside both contains a border
+so it is counted by codes, which can only make a phrase look more frequent than it is. Whatever is frequent outside both contains a border
 phrase that is frequent too. So if none is, the counts are complete; otherwise an
 expansion pass counts the frequent border phrases, and all that can be frequent
 beyond them, word by word, which closes the border.
@@ -32,6 +32,7 @@ MARK = 0xFF
 PIECES = bytes(MARK if c in b".,;:!?" or 10 <= c <= 13 else c + 32 if 65 <= c <= 90 else 32 if c == 9 else c for c in range(256))
 LONGEST = 4
 AT_ONCE = 1 << 19  # words that a task counts together
+CODE_BITS = np.uint64(-1 << 24 & (1 << 64) - 1)  # of a code that are shuffled; the rest only tell few phrases apart
 SLICE = 1 << 22  # bytes of a text that are split into words at once
 
 
@@ -125,11 +126,11 @@ def _count(held: list[int], starts: int, words: _Words, border: Border) -> Itera
     numbers, word_codes = np.array(held, np.int64), np.array(words.codes, np.uint64)
     texts, langs = pa.array(words.words, pa.binary()), pa.array(words.langs, pa.string())
     rows = lambda lang, phrase, n, code, count: pa.RecordBatch.from_arrays(
-        [lang, phrase, pa.array(np.full(len(count), n, np.int32)), pa.array(code.view(np.int64)), pa.array(count.astype(np.int64))], schema=COUNTED)
+        [lang, phrase, pa.array(np.full(len(count), n, np.int32)), pa.array((code & CODE_BITS).view(np.int64)), pa.array(count.astype(np.int64))], schema=COUNTED)
     inside = numbers > 0
     if border.proposed is not None and border.frequent is None:
         every = pc.value_counts(langs.take(pa.array(numbers[:starts][inside[:starts]])))
-        yield rows(every.field(0), pa.nulls(len(every), pa.string()), 0, np.zeros(len(every), np.int64), every.field(1).to_numpy())
+        yield rows(every.field(0), pa.nulls(len(every), pa.string()), 0, np.zeros(len(every), np.uint64), every.field(1).to_numpy())
     for n, (codes, as_words, by_code) in enumerate(border.to_count(word_codes[numbers]), 1):
         if n > 1:
             inside = inside[:-1] & (numbers[n - 1:] > 0)
