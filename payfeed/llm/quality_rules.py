@@ -1,7 +1,7 @@
 """Rules on repetition and symbols, and likeness to trusted text.
 
-Words and word pairs are hashed to 65,536 slots. Their counts in a trusted
-sample and in the whole corpus give two multinomials, and a document's score
+Words and word pairs are hashed to 65,536 slots. Their counts in all trusted
+documents and in the whole corpus give two multinomials, and a document's score
 is the mean log-likelihood ratio of its n-grams. A document is kept if it
 passes the fixed rules and its score reaches a threshold.
 """
@@ -92,16 +92,14 @@ def log_ratios(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def apply_rules(docs: DataFrame, trusted_texts: list[str | None], text_col: str = "text",
+def apply_rules(docs: DataFrame, trusted: DataFrame, text_col: str = "text",
                 lowest: float = LOWEST_RATIO) -> DataFrame:
     """`docs` with the five measures, `likeness`, `base_failed` and `kept`.
 
+    `trusted` holds the target texts, in a column of the same name; without any, every likeness is 0.
     Null and empty texts have no words, likeness 0, and fail the rules, as does
     every text of fewer than 20 words or with over 30 % of its words in repeated windows."""
-    trusted = np.zeros(SLOTS, np.int64)
-    for text in trusted_texts:
-        trusted += np.bincount(ngram_slots(words_of(text)), minlength=SLOTS)
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(trusted, corpus_counts(docs, text_col)))
+    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(corpus_counts(trusted, text_col), corpus_counts(docs, text_col)))
 
     def judge(text: str | None) -> tuple:
         words = words_of(text)

@@ -61,11 +61,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(read(spark, folder, "documents"))
 
 
-def rule_verdicts(spark: SparkSession, folder: str, trusted: int = 4000) -> DataFrame:
-    """Quality rules, with documents labelled as good for trusted text."""
-    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-    sample = quality_neighbours.labelled_sample(docs, labels.where("quality = 1"), "quality", trusted)
-    return quality_rules.apply_rules(docs.select("doc_id", "text"), [r["text"] for r in sample]).select(
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality rules, with all documents labelled as good for trusted text."""
+    docs, labels = read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels")
+    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    return quality_rules.apply_rules(docs, trusted).select(
         "doc_id", *quality_rules.MEASURES, "base_failed", "kept", "likeness")
 
 
