@@ -64,7 +64,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality rules, with all documents labelled as good for trusted text."""
     docs, labels = read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels")
-    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    # Labels grow with the documents, so they are shuffled, never broadcast.
+    trusted = docs.join(labels.where("quality = 1").hint("merge"), "doc_id", "left_semi")
     return quality_rules.apply_rules(docs, trusted).select(
         "doc_id", *quality_rules.MEASURES, "base_failed", "kept", "likeness")
 
