@@ -4,7 +4,7 @@ posted too late for the run that should have reported them.
 
 Matching against master keys uses aggregated key sets (one row per key) and
 anti or left joins, which AQE may broadcast when small and can split when a key
-is skewed; line-level data is pre-aggregated per check before any join.
+is skewed; line-level data is pre-aggregated per key or check before any join.
 """
 
 from __future__ import annotations
@@ -50,24 +50,36 @@ def flag_master(master: DataFrame) -> DataFrame:
             .drop("master_rows"))
 
 
+BROADCAST_KEYS = 1_000_000
+
+
+def mark_no_master(lines: DataFrame, master: DataFrame, most_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """`lines` (not a stream) with `no_master`, true where the master lacks their key or the key is null.
+
+    Distinct keys are compared with the master first. Up to `most_keys` missing ones are
+    broadcast, so no line moves, whatever share of them one account holds; more are joined by a shuffle."""
+    missing = lines.select(*KEY).distinct().join(master_keys(master), KEY, "left_anti")
+    few = missing.limit(most_keys + 1).count() <= most_keys
+    missing = missing.select(*[F.col(c).alias(f"missing_{c}") for c in KEY], F.lit(True).alias("is_missing"))
+    same_key = [F.col(c).eqNullSafe(F.col(f"missing_{c}")) for c in KEY]
+    return (lines.join(F.broadcast(missing) if few else missing, same_key, "left")
+            .select(*lines.columns, F.col("is_missing").isNotNull().alias("no_master")))
+
+
 def flag_history(history: DataFrame, master: DataFrame) -> DataFrame:
-    keys = master_keys(master).select(*KEY, F.lit(True).alias("has_master"))
-    return (history.join(keys, KEY, "left")
-            .withColumn("rules", _fired([
-                ("null_hours", line_hours().isNull()),
-                ("no_master", F.col("has_master").isNull())]))
-            .drop("has_master"))
+    return (mark_no_master(history, master)
+            .withColumn("rules", _fired([("null_hours", line_hours().isNull()), ("no_master", F.col("no_master"))]))
+            .drop("no_master"))
 
 
 def flag_deductions(deductions: DataFrame, master: DataFrame, codes: DataFrame) -> DataFrame:
-    keys = master_keys(master).select(*KEY, F.lit(True).alias("has_master"))
-    known = codes.select("ded_no", F.lit(True).alias("known_code"))
-    return (deductions.join(keys, KEY, "left").join(known, "ded_no", "left")
+    known = codes.groupBy("ded_no").agg(F.lit(True).alias("known_code"))
+    return (mark_no_master(deductions, master).join(known, "ded_no", "left")
             .withColumn("rules", _fired([
                 ("null_amount", F.col("ded_amount").isNull()),
                 ("unknown_code", F.col("known_code").isNull()),
-                ("no_master", F.col("has_master").isNull())]))
-            .drop("has_master", "known_code"))
+                ("no_master", F.col("no_master"))]))
+            .select(*deductions.columns, "rules"))
 
 
 def quarantine_rows(flagged: DataFrame, table_name: str) -> DataFrame:
@@ -87,14 +99,28 @@ def rule_counts(quarantine: DataFrame, rules: list[tuple[str, str]]) -> DataFram
             .select("table_name", "rule", F.coalesce(F.col("bad_rows"), F.lit(0)).cast("long").alias("bad_rows")))
 
 
-def source_quarantine(master: DataFrame, history: DataFrame, deductions: DataFrame, codes: DataFrame) -> DataFrame:
-    return (quarantine_rows(flag_master(master), "employee_master")
-            .unionByName(quarantine_rows(flag_history(history, master), "pay_history"))
-            .unionByName(quarantine_rows(flag_deductions(deductions, master, codes), "deductions")))
-
-
 def source_validation(master: DataFrame, history: DataFrame, deductions: DataFrame, codes: DataFrame) -> DataFrame:
-    return rule_counts(source_quarantine(master, history, deductions, codes), VALIDATION_RULES)
+    """bad_rows per (table, rule). Lines are counted per key before they meet the
+    master or the codes, so an account with many lines is one row in every shuffle."""
+    keys = master_keys(master).select(*KEY, F.lit(True).alias("has_master"))
+    known = codes.groupBy("ded_no").agg(F.lit(True).alias("known_code"))
+    lines, bad = F.count(F.lit(1)).alias("lines"), lambda cond: F.count_if(cond).alias("bad")
+    total = lambda cond, c="lines": F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0))
+    no_master, always = F.col("has_master").isNull(), F.lit(True)
+    ssn_ok = F.coalesce(F.trim("ssn").rlike("^[0-9]{9}$"), F.lit(False))
+    shared = (F.col("lines") > 1) & F.col("company_no").isNotNull() & F.col("employee_no").isNotNull()
+    counted = [
+        ("employee_master", master.groupBy(*KEY).agg(lines, bad(~ssn_ok)),
+         {"bad_ssn": total(always, "bad"), "duplicate_employee": total(shared)}),
+        ("pay_history", history.groupBy(*KEY).agg(lines, bad(line_hours().isNull())).join(keys, KEY, "left"),
+         {"null_hours": total(always, "bad"), "no_master": total(no_master)}),
+        ("deductions", deductions.groupBy(*KEY, "ded_no").agg(lines, bad(F.col("ded_amount").isNull()))
+         .join(keys, KEY, "left").join(known, "ded_no", "left"),
+         {"null_amount": total(always, "bad"), "unknown_code": total(F.col("known_code").isNull()), "no_master": total(no_master)}),
+    ]
+    parts = [per_key.agg(F.array(*[F.struct(F.lit(rule).alias("rule"), n.cast("long").alias("bad_rows")) for rule, n in rules.items()]).alias("r"))
+             .select(F.lit(table).alias("table_name"), F.inline("r")) for table, per_key, rules in counted]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def write_validated(master: DataFrame, history: DataFrame, deductions: DataFrame, codes: DataFrame,

@@ -88,20 +88,20 @@ def start_source_validation(history: DataFrame, deductions: DataFrame, master: D
                             out: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
     """Quarantine each offending line as it arrives (`<out>/quarantine`) and pass
     clean lines on (`<out>/validated/<table>`). The master and the code
-    catalogue are read whole and joined to each micro-batch."""
+    catalogue are read whole for each micro-batch."""
     queries = []
-    for name, flagged in (("pay_history", quality.flag_history(history, master)),
-                          ("deductions", quality.flag_deductions(deductions, master, codes))):
-        def write(batch: DataFrame, batch_id: int, table=name) -> None:
-            batch = batch.persist()
+    for name, lines, flag in (("pay_history", history, lambda batch: quality.flag_history(batch, master)),
+                              ("deductions", deductions, lambda batch: quality.flag_deductions(batch, master, codes))):
+        def write(batch: DataFrame, batch_id: int, table=name, flag=flag) -> None:
+            flagged = flag(batch).persist()
             try:
-                (quality.quarantine_rows(batch, table).drop("table_name").write.mode("overwrite")
+                (quality.quarantine_rows(flagged, table).drop("table_name").write.mode("overwrite")
                  .parquet(f"{out}/quarantine/table_name={table}/batch_id={batch_id}"))
-                (batch.where(F.size("rules") == 0).drop("rules").write.mode("overwrite")
+                (flagged.where(F.size("rules") == 0).drop("rules").write.mode("overwrite")
                  .parquet(f"{out}/validated/{table}/batch_id={batch_id}"))
             finally:
-                batch.unpersist()
-        queries.append(start(flagged, f"{checkpoint}/{name}", foreach_batch=write, available_now=available_now))
+                flagged.unpersist()
+        queries.append(start(lines, f"{checkpoint}/{name}", foreach_batch=write, available_now=available_now))
     return queries
 
 

@@ -28,6 +28,16 @@ def test_validation_quarantine_and_clean_rows(spark, data_dir, work_dir):
     assert bad_history > 0
 
 
+def test_lines_without_a_master_are_marked_alike_by_both_joins(spark):
+    # Made-up keys: one account with most lines, one repeated master key, and null keys.
+    lines = spark.createDataFrame([(1, 0)] * 50 + [(1, 7), (2, 7), (None, 7), (1, None), (None, None)], "company_no int, employee_no long")
+    master = spark.createDataFrame([(1, 0), (1, 0), (2, 8), (None, 7)], "company_no int, employee_no long")
+    for most in (100, 0):
+        marked = quality.mark_no_master(lines, master, most)
+        assert marked.count() == 55 and marked.columns == [*lines.columns, "no_master"]
+        assert marked.where("no_master").count() == 5 and marked.where("employee_no = 0 and no_master").count() == 0
+
+
 def test_person_totals_count_each_line_once(spark, data_dir):
     source = f"{data_dir}/odd"
     totals = jobs.person_ytd_totals(spark, source)
