@@ -90,7 +90,8 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     touched = sum((F.when(differing.bitwiseAND(_long(mask)) != 0, 1 << i).otherwise(0) for i, mask in enumerate(masks)), F.lit(0))
     free = [tuple(i for i in range(len(masks)) if not t >> i & 1)[:3] for t in range(1 << len(masks))]
     first = F.get(F.lit([chosen.index(f) if len(f) == 3 else -1 for f in free]), touched)
-    return left.join(right, ["choice", "cell"]).where(
+    # Spark takes a side for as small as the fingerprints, not 35 times as large, and would broadcast it.
+    return left.join(right.hint("merge"), ["choice", "cell"]).where(
         (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits) & (first == F.col("choice"))).select("a", "b")
 
 
