@@ -133,7 +133,9 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) ->
     kept = spark.read.parquet(folder)
 
     # One join serves both cases, so each text moves once.
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")).join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")))
+    # Its table grows with the documents and packs well on disk, so it is shuffled, never broadcast.
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")).join(
+        kept.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("kept_id")))
     several = add_fingerprints(rows.where("rows is not null").select("row", "kept_id", "kept_print", F.col("row.text").alias("text")), "text", shingle)
     once = several.where("simhash = kept_print").dropDuplicates(["kept_id", "simhash"])
     return rows.where("rows is null").select("row.*").union(once.select("row.*"))
