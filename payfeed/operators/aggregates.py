@@ -11,6 +11,19 @@ from pyspark.sql import functions as F
 
 from payfeed.functions.scalars import line_hours
 
+ROWS_PER_TASK = 1_000_000
+
+
+def deal(table: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """`table` partitioned by `keys`, for work on about `rows` rows.
+
+    With more rows come more partitions, so the memory of one task stays the
+    same. What fits one task is left to Spark, which merges small partitions."""
+    if rows <= ROWS_PER_TASK:
+        return table.repartition(*keys)
+    usual = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(max(usual, -(-rows // ROWS_PER_TASK)), *keys)
+
 
 def agg_hours(history: DataFrame, companies: Iterable[int], lo, hi,
               name: str = "hours") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from payfeed.functions.calendar import ReportCalendar, reporting_run
 from payfeed.functions.scalars import line_hours
-from payfeed.operators.aggregates import agg_contribution_totals, agg_loan_totals, code_sum
+from payfeed.operators.aggregates import agg_contribution_totals, agg_loan_totals, code_sum, deal
 from payfeed.functions.scalars import eligibility, sum_cents
 from payfeed.plans.catalogue import with_category
 from payfeed.settings import FeedSettings
@@ -116,9 +116,12 @@ def approx_distinct_contributors(deductions: DataFrame, settings: FeedSettings,
 
 
 def reversal_deductions(deductions: DataFrame) -> DataFrame:
-    """Checks with a reversed deduction: gross, reversed and net per code."""
-    amount = F.col("ded_amount")
-    return (deductions.groupBy(*KEY, "check_date", "ded_no")
+    """Checks with a reversed deduction: gross, reversed and net per code.
+
+    Most groups are single lines, so combining them before the shuffle would
+    save no rows and hold a whole file's groups in memory."""
+    amount, group = F.col("ded_amount"), [*KEY, "check_date", "ded_no"]
+    return (deal(deductions, deductions.count(), *group).groupBy(*group)
             .agg(F.coalesce(sum_cents(F.when(amount > 0, amount)), F.lit(0)).alias("gross"),
                  F.coalesce(sum_cents(F.when(amount < 0, amount)), F.lit(0)).alias("reversed"),
                  F.count(F.lit(1)).alias("lines"), F.count(F.when(amount < 0, F.lit(1))).alias("negatives"),

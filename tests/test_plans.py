@@ -7,6 +7,7 @@ import re
 import pytest
 
 from payfeed import jobs
+from payfeed.operators import aggregates
 
 BATCH_JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                     if fn.__module__ == jobs.__name__ and "spark" in inspect.signature(fn).parameters and not name.startswith(("_", "stream_"))
@@ -65,3 +66,10 @@ def test_large_master_shuffles_only_itself(spark, data_dir):
     keys = sorted(re.sub(r"#\d+L?", "", s).rsplit(",", 1)[0] for s in shuffles)
     assert keys == ["company_no, employee_no", "company_no, employee_no", "employee_no, check_date"], plan
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_reversals_are_grouped_by_more_tasks_for_more_rows(spark, data_dir, monkeypatch):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/deductions.parquet").count()
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", lines // 20)
+    shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\)", _plan(jobs.reversal_deductions(spark, f"{data_dir}/sf0.001")))
+    assert shuffles and all(int(n) >= 20 for n in shuffles)
