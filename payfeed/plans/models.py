@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from payfeed.functions.calendar import as_date, week_ending
 from payfeed.functions.scalars import line_hours, sum_cents
+from payfeed.operators.aggregates import deal
 from payfeed.plans.hours import first_master_dept
 from payfeed.settings import FeedSettings
 
@@ -21,34 +22,38 @@ FEATURES = ["contribution", "loan", "other", "hours"]
 MAD_SCALE = 1.4826
 
 
-def check_features(history: DataFrame, deductions: DataFrame, settings: FeedSettings) -> DataFrame:
+def check_features(history: DataFrame, deductions: DataFrame, settings: FeedSettings, rows: int) -> DataFrame:
     """Per (company, employee, check date): plan contribution, loan and other
-    deduction totals and paid hours."""
-    code, amount = F.col("ded_no"), F.col("ded_amount")
-    ded = (deductions.groupBy(*KEY, "check_date")
+    deduction totals and paid hours.
+
+    The lines, `rows` in all, are dealt by check before they are summed, so no
+    task holds the groups of a whole file."""
+    code, amount, check = F.col("ded_no"), F.col("ded_amount"), [*KEY, "check_date"]
+    ded = (deal(deductions, rows, *check).groupBy(*check)
            .agg(F.coalesce(sum_cents(F.when(code.isin(list(settings.contribution_codes)), amount)), F.lit(0))
                 .alias("contribution"),
                 F.coalesce(sum_cents(F.when(code.isin(list(settings.loan_codes)), amount)), F.lit(0)).alias("loan"),
                 F.coalesce(sum_cents(F.when(~code.isin(list(settings.feed_codes)), amount)), F.lit(0))
                 .alias("other")))
-    hist = history.groupBy(*KEY, "check_date").agg(F.coalesce(sum_cents(line_hours()), F.lit(0)).alias("hours"))
-    return (ded.join(hist, [*KEY, "check_date"], "full")
-            .select(*KEY, "check_date", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in FEATURES]))
+    hist = deal(history, rows, *check).groupBy(*check).agg(
+        F.coalesce(sum_cents(line_hours()), F.lit(0)).alias("hours"))
+    return (ded.join(hist, check, "full")
+            .select(*check, *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in FEATURES]))
 
 
-def score_checks(features: DataFrame, train_until=None, min_scale: float = 1.0) -> DataFrame:
+def score_checks(features: DataFrame, rows: int, train_until=None, min_scale: float = 1.0) -> DataFrame:
     """Fit and score in one pass over each employee's checks.
 
     The model of an employee is, per feature, the median and the median
     absolute deviation (MAD) of its training checks (those up to `train_until`,
     or all). A check's score is the largest robust z-score over the features:
     its distance from the median in scaled-MAD units, the scale floored at
-    `min_scale`. The features are hash-partitioned by employee once; both
+    `min_scale`. The features are hash-partitioned by employee once, for `rows` rows; both
     medians are window aggregates over that partitioning, so fitting adds no
     shuffle and never joins the model back."""
     w = Window.partitionBy(*KEY)
     in_train = F.lit(True) if train_until is None else F.col("check_date") <= F.lit(as_date(train_until))
-    rows = features.repartition(*KEY).withColumn("train", in_train)
+    rows = deal(features, rows, *KEY).withColumn("train", in_train)
     rows = rows.withColumns({f"{c}_median": F.median(F.when(F.col("train"), F.col(c))).over(w) for c in FEATURES})
     rows = rows.withColumns({
         f"{c}_mad": F.median(F.when(F.col("train"), F.abs(F.col(c) - F.col(f"{c}_median")))).over(w)
@@ -66,12 +71,14 @@ def contribution_outlier_model(history: DataFrame, deductions: DataFrame, settin
 
     Employees with fewer than `own_checks` training checks are compared with
     their company's checks instead of their own."""
-    features = check_features(history, deductions, settings)
+    rows = history.count() + deductions.count()
+    features = check_features(history, deductions, settings, rows)
     in_train = F.lit(True) if train_until is None else F.col("check_date") <= F.lit(as_date(train_until))
     company = features.where(in_train).groupBy(F.col("company_no").alias("of_company")).agg(
         *[F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"of_{c}") for c in FEATURES])
-    scored = score_checks(features, train_until)
-    scored = scored.join(company, F.col("company_no") == F.col("of_company"), "left")
+    scored = score_checks(features, rows, train_until)
+    # Companies are few; a shuffle by company would sort all checks of one in a single task.
+    scored = scored.join(F.broadcast(company), F.col("company_no") == F.col("of_company"), "left")
     # Half the distance between the quartiles stands for the median deviation.
     z = [F.abs(F.col(c) - F.col(f"of_{c}")[1])
          / F.greatest((F.col(f"of_{c}")[2] - F.col(f"of_{c}")[0]) / 2 * MAD_SCALE, F.lit(1.0)) for c in FEATURES]

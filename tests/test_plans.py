@@ -73,3 +73,16 @@ def test_reversals_are_grouped_by_more_tasks_for_more_rows(spark, data_dir, monk
     monkeypatch.setattr(aggregates, "ROWS_PER_TASK", lines // 20)
     shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\)", _plan(jobs.reversal_deductions(spark, f"{data_dir}/sf0.001")))
     assert shuffles and all(int(n) >= 20 for n in shuffles)
+
+
+def test_outlier_model_never_gathers_a_company_in_one_task(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 100)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.contribution_outlier_model(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # The checks meet their company's row without a shuffle, and are dealt by employee over many tasks.
+    assert "BroadcastHashJoin [company_no" in plan
+    assert all(int(n) > 8 for n in re.findall(r"hashpartitioning\(company_no#\d+, employee_no#\d+L.*, (\d+)\)", plan))
